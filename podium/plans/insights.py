@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.grouping import top_n_per_group
-from podium.plans.kpis import ROWS, medals_per_country_year
+from podium.plans.kpis import medals_per_country_year, row_count
 
 # Relative standard deviation asked of the distinct-count sketch. At 1% the
 # estimate stays well inside a 5% error band for every group.
@@ -84,7 +84,7 @@ def athlete_career_summary(m: DataFrame) -> DataFrame:
         F.max("year").alias("last_year"),
         F.count_distinct("year").alias("games"),
         F.count_distinct("sport").alias("sports"),
-        ROWS.alias("records"),
+        row_count().alias("records"),
         F.sum("gold").alias("gold"),
         F.sum("total").alias("total"),
     )
@@ -104,7 +104,7 @@ def multi_sport_gold_athletes(m: DataFrame) -> DataFrame:
     per_athlete = per_sport.groupBy("athlete").agg(
         F.sort_array(F.collect_list("sport")).alias("sports"),
         F.sum("gold").alias("gold"),
-        ROWS.alias("n_sports"),
+        row_count().alias("n_sports"),
     )
     return per_athlete.where(F.col("n_sports") >= 2).select("athlete", "sports", "gold")
 
@@ -113,14 +113,14 @@ def age_extremes_per_sport(m: DataFrame) -> DataFrame:
     """Youngest and oldest medal-winning age per sport, with the number of medal-winning records."""
     medal = m.where(F.col("total") >= 1)
     return medal.groupBy("sport").agg(
-        F.min("age").alias("min_age"), F.max("age").alias("max_age"), ROWS.alias("medal_rows")
+        F.min("age").alias("min_age"), F.max("age").alias("max_age"), row_count().alias("medal_rows")
     )
 
 
 def medals_by_age(m: DataFrame) -> DataFrame:
     """Records, gold-winning records and medal-winning records at each age."""
     return m.groupBy("age").agg(
-        ROWS.alias("records"),
+        row_count().alias("records"),
         F.count_if(F.col("gold") >= 1).alias("gold_rows"),
         F.count_if(F.col("total") >= 1).alias("medal_rows"),
     )
@@ -129,7 +129,7 @@ def medals_by_age(m: DataFrame) -> DataFrame:
 def sport_participation_by_year(m: DataFrame) -> DataFrame:
     """Records and medal-winning records per (sport, year)."""
     return m.groupBy("sport", "year").agg(
-        ROWS.alias("athlete_count"), F.count_if(F.col("total") >= 1).alias("medal_rows")
+        row_count().alias("athlete_count"), F.count_if(F.col("total") >= 1).alias("medal_rows")
     )
 
 
@@ -170,10 +170,10 @@ def gold_share_by_country_year(m: DataFrame) -> DataFrame:
 
 def sport_name_variants(m: DataFrame) -> DataFrame:
     """Sports delivered under several spellings that differ only in case."""
-    spellings = m.groupBy(F.lower("sport").alias("sport_key"), "sport").agg(ROWS.alias("n"))
+    spellings = m.groupBy(F.lower("sport").alias("sport_key"), "sport").agg(row_count().alias("n"))
     groups = spellings.groupBy("sport_key").agg(
         F.sort_array(F.collect_list("sport")).alias("variants"),
         F.sum("n").alias("records"),
-        ROWS.alias("n_variants"),
+        row_count().alias("n_variants"),
     )
     return groups.where(F.col("n_variants") >= 2).select("sport_key", "variants", "records")

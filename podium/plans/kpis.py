@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from podium.functions.fields import lower_equals
 from podium.operators.grouping import first_per_group_with_ties, top_k
 
-ROWS = F.count(F.lit(1))
+
+def row_count() -> F.Column:
+    """Number of rows in a group."""
+    return F.count(F.lit(1))
 
 
 def _medal_winners(m: DataFrame) -> DataFrame:
@@ -37,12 +40,12 @@ def _young_gold_winners(m: DataFrame, under: int) -> DataFrame:
 
 def athletes_per_sport(m: DataFrame) -> DataFrame:
     """Number of records per exact sport text, ordered by sport."""
-    return m.groupBy("sport").agg(ROWS.alias("athlete_count")).orderBy("sport")
+    return m.groupBy("sport").agg(row_count().alias("athlete_count")).orderBy("sport")
 
 
 def athletes_per_sport_by_count(m: DataFrame) -> DataFrame:
     """Records per sport, largest first, ties by sport."""
-    counts = m.groupBy("sport").agg(ROWS.alias("athlete_count"))
+    counts = m.groupBy("sport").agg(row_count().alias("athlete_count"))
     return counts.orderBy(F.desc("athlete_count"), "sport")
 
 
@@ -80,7 +83,7 @@ def young_gold_athletes(m: DataFrame, under: int = 20) -> DataFrame:
 
 def young_gold_rows(m: DataFrame, under: int = 20) -> DataFrame:
     """Records of gold winners below ``under``; one row, 0 when none."""
-    return _young_gold_winners(m, under).agg(ROWS.alias("athlete_count"))
+    return _young_gold_winners(m, under).agg(row_count().alias("athlete_count"))
 
 
 def young_gold_athlete_ages(m: DataFrame, under: int = 20) -> DataFrame:
@@ -131,7 +134,7 @@ def gold_winners_by_age(m: DataFrame) -> DataFrame:
 
 
 def _medalists_per_country_year_sport(m: DataFrame) -> DataFrame:
-    return _medal_winners(m).groupBy("country", "year", "sport").agg(ROWS.alias("athlete_count"))
+    return _medal_winners(m).groupBy("country", "year", "sport").agg(row_count().alias("athlete_count"))
 
 
 def medalists_count_asc(m: DataFrame) -> DataFrame:
@@ -155,7 +158,7 @@ def medalists_key_order(m: DataFrame) -> DataFrame:
 
 def medalists_per_sport(m: DataFrame) -> DataFrame:
     """Medal-winning records per exact sport over all games, ordered by sport."""
-    return _medal_winners(m).groupBy("sport").agg(ROWS.alias("athlete_count")).orderBy("sport")
+    return _medal_winners(m).groupBy("sport").agg(row_count().alias("athlete_count")).orderBy("sport")
 
 
 # KPI 8: top country in one sport at one games.
@@ -182,5 +185,5 @@ def athlete_name_counts(m: DataFrame) -> DataFrame:
     be read in order without gathering it into a single row. Summing
     ``records`` over a sport gives its ``athletes_per_sport`` count.
     """
-    counts = m.groupBy("sport", "athlete").agg(ROWS.alias("records"))
+    counts = m.groupBy("sport", "athlete").agg(row_count().alias("records"))
     return counts.orderBy("sport", "athlete")

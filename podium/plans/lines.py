@@ -16,7 +16,9 @@ from podium.operators import cleaning
 from podium.operators.grouping import top_k
 from podium.schema import FIELDS, HEADER_FIELDS, REASON_BAD_INTEGER
 
-CLEAN = F.col("reason").isNull()
+
+def _clean() -> F.Column:
+    return F.col("reason").isNull()
 
 
 def row_count_audit(lines: DataFrame) -> DataFrame:
@@ -27,11 +29,11 @@ def row_count_audit(lines: DataFrame) -> DataFrame:
     clean_rows``.
     """
     outcomes = cleaning.line_outcomes(lines, keep=[]).select("reason")
-    nonblank = CLEAN | (F.col("reason") == REASON_BAD_INTEGER)
+    nonblank = _clean() | (F.col("reason") == REASON_BAD_INTEGER)
     return outcomes.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(nonblank).alias("nonblank_rows"),
-        F.count_if(CLEAN).alias("clean_rows"),
+        F.count_if(_clean()).alias("clean_rows"),
     )
 
 
