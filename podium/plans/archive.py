@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.operators.grouping import first_per_group_with_ties, join_side, top_k
 from podium.schema import ARCHIVE_SCHEMA
+from podium.storage import complete_children, latest_complete, numbered
 
 COUNT_FIELDS = ("gold", "silver", "bronze", "total")
 ARCHIVE_COLUMNS = tuple(f.name for f in ARCHIVE_SCHEMA.fields)
@@ -22,6 +23,8 @@ ARCHIVE_COLUMNS = tuple(f.name for f in ARCHIVE_SCHEMA.fields)
 # beyond it the join shuffles both sides by record_id.
 CORRECTIONS_BROADCAST_ROWS = 2_000_000
 
+VERSION_PREFIX = "version="
+
 
 def records_medals_per_country_year(records: DataFrame) -> DataFrame:
     """Sum of non-null ``total`` per (country, year); NULL keys form their own groups."""
@@ -67,22 +70,28 @@ def duplicate_record_keys(records: DataFrame) -> DataFrame:
     return groups.where(F.col("records") >= 2)
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """The winning correction per record: latest ``changed_at``, then largest ``correction_id``.
+def latest_correction() -> Column:
+    """Aggregate picking the winning correction of a group as struct ``w``.
 
     A struct's ordering compares its fields in order, so the maximum of
-    (changed_at, correction_id, ...) is the winner. Taking a maximum also
-    makes repeated identical corrections harmless.
+    (changed_at, correction_id, ...) is the correction with the latest
+    ``changed_at``, ties to the larger ``correction_id``. Taking a maximum
+    also makes repeated identical corrections harmless, and a correction
+    older than the current winner can never replace it.
     """
-    latest = F.max(
+    return F.max(
         F.struct(
             "changed_at",
             "correction_id",
             F.lower(F.trim("action")).alias("action"),
             *COUNT_FIELDS,
         )
-    )
-    return corrections.groupBy("record_id").agg(latest.alias("w")).select("record_id", "w.*")
+    ).alias("w")
+
+
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """The winning correction per record, one row per corrected record_id."""
+    return corrections.groupBy("record_id").agg(latest_correction()).select("record_id", "w.*")
 
 
 def apply_winners(records: DataFrame, winners: DataFrame) -> DataFrame:
@@ -127,27 +136,12 @@ def corrected_medals_per_country_year(records: DataFrame, corrections: DataFrame
     return records_medals_per_country_year(apply_medal_corrections(records, corrections))
 
 
-def _versions(spark: SparkSession, archive_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(archive_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(name)
-    return sorted(done)
-
-
 def current_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The newest completely written version of an archive folder."""
-    versions = _versions(spark, archive_dir)
-    if not versions:
+    path = latest_complete(spark, archive_dir, VERSION_PREFIX)
+    if path is None:
         raise FileNotFoundError(f"no complete archive version under {archive_dir}")
-    return spark.read.parquet(os.path.join(archive_dir, versions[-1]))
+    return spark.read.parquet(path)
 
 
 def write_archive_version(spark: SparkSession, archive: DataFrame, archive_dir: str) -> str:
@@ -157,9 +151,9 @@ def write_archive_version(spark: SparkSession, archive: DataFrame, archive_dir:
     replaces the old one only once it is completely written; an interrupted
     write leaves the previous version current.
     """
-    versions = _versions(spark, archive_dir)
-    number = int(versions[-1].split("=")[1]) + 1 if versions else 1
-    target = os.path.join(archive_dir, f"version={number:06d}")
+    versions = complete_children(spark, archive_dir, VERSION_PREFIX)
+    number = int(versions[-1][len(VERSION_PREFIX) :]) + 1 if versions else 1
+    target = os.path.join(archive_dir, numbered(VERSION_PREFIX, number))
     archive.write.mode("overwrite").parquet(target)
     return target
 

@@ -165,3 +165,10 @@ pre AS (
 LOAD_PRECLEANED = PRECLEANED_CTE + """
 SELECT * FROM pre
 """
+
+FIRST_OCCURRENCE_OF_EACH_LINE = """
+SELECT file_name, line_no, received_at, value
+FROM (SELECT *, row_number() OVER (PARTITION BY value ORDER BY received_at, file_name, line_no) AS rn
+      FROM medal_lines)
+WHERE rn = 1
+"""

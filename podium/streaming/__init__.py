@@ -1,0 +1 @@
+"""Continuous versions of the ingest, audits, KPIs, dedup and corrections."""
