@@ -18,8 +18,16 @@ INT32_MAX = 2**31 - 1
 
 
 def strip_edges(col: Column) -> Column:
-    """Remove characters U+0000..U+0020 from both ends of a string."""
-    return F.btrim(col, F.lit(EDGE_CHARS))
+    """Remove characters U+0000..U+0020 from both ends of a string.
+
+    Most fields carry no padding, so the trim runs only when the first or
+    last character is at most U+0020; a one-character string compares
+    below or equal to a space exactly then (UTF-8 lead bytes of other
+    characters are all above 0x20).
+    """
+    edge = F.lit(" ")
+    padded = (F.substring(col, 1, 1) <= edge) | (F.substring(col, -1, 1) <= edge)
+    return F.when(padded, F.btrim(col, F.lit(EDGE_CHARS))).otherwise(col)
 
 
 def split_commas(col: Column) -> Column:

@@ -53,13 +53,17 @@ def split_records(lines: DataFrame, keep: list[str] | None = None, with_count: b
     U+0000..U+0020 removed from both ends; it is NULL when the line has fewer
     pieces. Pieces after the tenth are dropped. ``keep`` names the input
     columns carried along (by default all but ``value``).
+
+    The trimmed fields are produced by a second one-row generator, so each
+    field is trimmed once per row even when later filters and projections
+    read it several times.
     """
     keep = _passthrough(lines) if keep is None else keep
     pieces = split_pieces(lines, keep)
-    cols = [*keep, *(strip_edges(piece(F.col(PIECES), i)).alias(name) for i, name in enumerate(FIELDS))]
+    trimmed = [strip_edges(piece(F.col(PIECES), i)).alias(name) for i, name in enumerate(FIELDS)]
     if with_count:
-        cols.append(F.size(PIECES).alias(PIECE_COUNT))
-    return pieces.select(*cols)
+        trimmed.append(F.size(PIECES).alias(PIECE_COUNT))
+    return pieces.select(*keep, F.inline(F.array(F.struct(*trimmed))))
 
 
 def all_present(fields: tuple[str, ...] = FIELDS) -> Column:
@@ -96,26 +100,39 @@ def cast_integers(nonblank: DataFrame) -> DataFrame:
     return nonblank.where(all_integers_parse()).select(*typed_fields(nonblank.columns))
 
 
-def reject_reason() -> Column:
+def reject_reason(ints_parse: Column | None = None) -> Column:
     """The first reason a split line is not a clean record, or NULL for a clean one.
 
     Needs the ten fields and ``field_count`` from :func:`split_records`.
+    ``ints_parse`` tells whether the six integer fields parse; by default it
+    is computed from the text fields.
     """
+    ints_parse = all_integers_parse() if ints_parse is None else ints_parse
     return (
         F.when(F.col(PIECE_COUNT) < len(FIELDS), F.lit(REASON_SHORT))
         .when(any_missing(), F.lit(REASON_BLANK))
-        .when(~all_integers_parse(), F.lit(REASON_BAD_INTEGER))
+        .when(~ints_parse, F.lit(REASON_BAD_INTEGER))
     )
 
 
+def _int_name(c: str) -> str:
+    return f"_{c}_int"
+
+
 def line_outcomes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Split lines with the typed fields and a ``reason`` column (NULL when clean).
 
     One row per input line. Integer fields are NULL where they do not parse.
+    Each field is parsed once per row: the typed values come from a one-row
+    generator and the reason reads them.
     """
     split = split_records(lines, keep, with_count=True)
     carried = [c for c in split.columns if c not in FIELDS and c != PIECE_COUNT]
-    return split.select(*carried, *typed_fields(list(FIELDS)), reject_reason().alias("reason"))
+    parsed = F.struct(*(parse_int32(F.col(c)).alias(_int_name(c)) for c in INT_FIELDS))
+    typed = split.select(*split.columns, F.inline(F.array(parsed)))
+    ints_parse = reduce(and_, [F.col(_int_name(c)).isNotNull() for c in INT_FIELDS])
+    fields = [F.col(_int_name(c)).alias(c) if c in INT_FIELDS else F.col(c) for c in FIELDS]
+    return typed.select(*carried, *fields, reject_reason(ints_parse).alias("reason"))
 
 
 def clean_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
