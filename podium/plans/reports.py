@@ -1,8 +1,8 @@
 """The report programs: ingest once, then answer every KPI from the written table.
 
-Each report scans its source once. Delivered lines are split and checked in
-one pass; the clean records are written as a Parquet table partitioned by
-year and the rejected lines to a quarantine table, both in the output folder.
+Each report scans and parses its source once. Delivered lines are split and
+checked in one pass and written once, clean records and rejected lines as
+the two partitions of one table; the clean records are partitioned by year.
 The KPIs then read the written table, so they prune columns and years at
 the scan, the long parsing lineage is cut, and a lost executor only costs
 the re-read of a few files instead of a re-parse of the source.
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,37 +43,57 @@ PRECLEANED_KPIS = {
     "top_country_in_sport_year_precleaned": kpis.top_country_in_sport_year,
 }
 
+# Outcomes of a checked line, the partitions of the checked-lines table.
+CLEAN = "clean"
+REJECTED = "rejected"
 
-def ingest_medal_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
-    """Split, check and type delivered lines; write clean records, quarantine and counts.
 
-    Outputs under ``out_dir``:
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every delivered line with its outcome, shaped for one partitioned write.
 
-    * ``clean_records``: one row per clean line, partitioned by year;
-    * ``quarantine``: rejected lines with file_name, line_no, value and reason;
-    * ``counts``: one row with lines read, non-blank, kept and rejected.
-
-    The checked lines are persisted for the three writes, so the source is
-    scanned and parsed once.
+    Clean lines carry their typed fields; rejected lines carry the raw value
+    and the reason instead. ``outcome`` is ``clean`` or ``rejected``.
     """
     outcomes = cleaning.line_outcomes(lines, keep=["file_name", "line_no", "value"])
-    outcomes = outcomes.persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {name: os.path.join(out_dir, name) for name in ("clean_records", "quarantine", "counts")}
-    try:
-        clean = outcomes.where(F.col("reason").isNull()).select("file_name", "line_no", *FIELDS)
-        clean.write.mode("overwrite").partitionBy("year").parquet(paths["clean_records"])
-        rejected = outcomes.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
-        rejected.write.mode("overwrite").parquet(paths["quarantine"])
-        ok = F.col("reason").isNull()
-        counts = outcomes.agg(
-            F.count(F.lit(1)).alias("lines_read"),
-            F.count_if(ok | (F.col("reason") == REASON_BAD_INTEGER)).alias("nonblank_rows"),
-            F.count_if(ok).alias("lines_kept"),
-            F.count_if(~ok).alias("lines_rejected"),
-        )
-        counts.coalesce(1).write.mode("overwrite").parquet(paths["counts"])
-    finally:
-        outcomes.unpersist()
+    clean = F.col("reason").isNull()
+    typed = [F.when(clean, F.col(c)).alias(c) for c in FIELDS]
+    return outcomes.select(
+        "file_name",
+        "line_no",
+        *typed,
+        F.when(~clean, F.col("value")).alias("value"),
+        "reason",
+        F.when(clean, F.lit(CLEAN)).otherwise(F.lit(REJECTED)).alias("outcome"),
+    )
+
+
+def ingest_medal_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
+    """Split, check and type delivered lines; write clean records, quarantine and counts.
+
+    The lines are parsed once and written once, as the table ``checked``
+    partitioned by outcome and year. Its ``outcome=clean`` partition is the
+    clean-records table (partitioned by year), its ``outcome=rejected``
+    partition the quarantine (file_name, line_no, value, reason). The counts
+    of lines read, non-blank, kept and rejected are then taken from the
+    written table, which reads only its small reason column.
+    """
+    checked = os.path.join(out_dir, "checked")
+    checked_lines(lines).write.mode("overwrite").partitionBy("outcome", "year").parquet(checked)
+    paths = {
+        "checked": checked,
+        "clean_records": os.path.join(checked, f"outcome={CLEAN}"),
+        "quarantine": os.path.join(checked, f"outcome={REJECTED}"),
+        "counts": os.path.join(out_dir, "counts"),
+    }
+    written = spark.read.parquet(checked).select("outcome", "reason")
+    kept = F.col("outcome") == CLEAN
+    counts = written.agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(kept | (F.col("reason") == REASON_BAD_INTEGER)).alias("nonblank_rows"),
+        F.count_if(kept).alias("lines_kept"),
+        F.count_if(~kept).alias("lines_rejected"),
+    )
+    counts.coalesce(1).write.mode("overwrite").parquet(paths["counts"])
     return paths
 
 
@@ -84,6 +103,11 @@ def read_clean_records(spark: SparkSession, path: str, with_line: bool = True) -
     return spark.read.parquet(path).select(*head, *FIELDS)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Read the rejected lines of an ingest: file_name, line_no, value and reason."""
+    return spark.read.parquet(path).select("file_name", "line_no", "value", "reason")
+
+
 def audit_from_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """The before-and-after cleaning audit from an ingest's counts table."""
     counts = spark.read.parquet(counts_path)
