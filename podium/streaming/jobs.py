@@ -33,7 +33,11 @@ BATCH_PREFIX = "batch="
 
 
 def delivered_lines_stream(spark: SparkSession, incoming_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of delivered lines, oldest landing files first."""
+    """Stream of delivered lines, oldest landing files first.
+
+    ``incoming_dir`` is a folder of landing files or a glob such as
+    ``/landing/*`` when each delivery lands in its own folder.
+    """
     return (
         spark.readStream.schema(MEDAL_LINES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
