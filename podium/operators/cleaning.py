@@ -135,14 +135,31 @@ def line_outcomes(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return typed.select(*carried, *fields, reject_reason(ints_parse).alias("reason"))
 
 
-def clean_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+MALFORMED_POLICIES = ("drop", "fail")
+
+
+def clean_records(lines: DataFrame, keep: list[str] | None = None, on_malformed: str = "drop") -> DataFrame:
     """Typed clean records: lines with at least ten fields, none empty, all numbers valid.
 
-    One row per clean line; repeated lines give one row each.
+    One row per clean line; repeated lines give one row each. Lines with a
+    blank field are always dropped. ``on_malformed`` decides what happens to
+    lines that are short or carry a number that does not parse: ``"drop"``
+    leaves them out (see :func:`rejected_lines` for why), ``"fail"`` fails
+    the job on the first one, for deliveries that must be complete.
     """
-    split = split_records(lines, keep)
-    carried = [c for c in split.columns if c not in FIELDS]
-    return cast_integers(drop_blank_rows(split)).select(*carried, *FIELDS)
+    if on_malformed not in MALFORMED_POLICIES:
+        raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
+    split = split_records(lines, keep, with_count=on_malformed == "fail")
+    carried = [c for c in split.columns if c not in FIELDS and c != PIECE_COUNT]
+    if on_malformed == "drop":
+        return cast_integers(drop_blank_rows(split)).select(*carried, *FIELDS)
+    # One CASE expression, so the malformed test runs before any other
+    # condition could drop the row; Catalyst cannot split or reorder it.
+    short = F.col(PIECE_COUNT) < len(FIELDS)
+    bad = short | (all_present() & ~all_integers_parse())
+    failure = F.raise_error(F.lit("malformed medal line: short or with a number that does not parse"))
+    keep_row = F.when(bad, failure.cast("boolean")).otherwise(all_present())
+    return split.where(keep_row).select(*carried, *typed_fields(list(FIELDS)))
 
 
 def rejected_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -66,6 +66,12 @@ def validate_medal_lines(lines: DataFrame) -> DataFrame:
     return cleaning.rejected_lines(lines, keep=["file_name", "line_no"])
 
 
+def quarantine_by_reason(lines: DataFrame) -> DataFrame:
+    """Rejected lines counted per delivered file and reason, to show which deliveries carry which faults."""
+    rejected = cleaning.rejected_lines(lines, keep=["file_name"])
+    return rejected.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines")).orderBy("file_name", "reason")
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Exact line values carried by two or more lines, with how often, in how many files, and when first.
 

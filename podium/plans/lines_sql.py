@@ -172,3 +172,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY value ORDER BY received_at, file
       FROM medal_lines)
 WHERE rn = 1
 """
+
+QUARANTINE_BY_REASON = CLEAN_RECORDS_CTE + """
+SELECT file_name, reason, count(*) AS lines
+FROM line_outcomes WHERE reason IS NOT NULL
+GROUP BY file_name, reason ORDER BY file_name, reason
+"""

@@ -11,6 +11,7 @@ the re-read of a few files instead of a re-parse of the source.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,13 +119,24 @@ def audit_from_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     )
 
 
+# Report outputs written at the same time; each is its own Spark job.
+CONCURRENT_WRITES = 4
+
+
 def _write_all(results: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    written = {}
-    for name, df in results.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
-    return written
+    """Write every result to ``<out_dir>/<name>``, several independent jobs at a time.
+
+    The KPI jobs of a report share no stages, so submitting them together
+    keeps the cluster busy while one job waits on a small final stage.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in results}
+
+    def write(name: str) -> None:
+        results[name].write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        list(pool.map(write, results))
+    return paths
 
 
 def medal_report_dataframe(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, str]]:

@@ -177,6 +177,10 @@ def validate_medal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.validate_medal_lines(medal_lines(spark, tables_dir))
 
 
+def quarantine_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.quarantine_by_reason(medal_lines(spark, tables_dir))
+
+
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.duplicate_lines(medal_lines(spark, tables_dir))
 

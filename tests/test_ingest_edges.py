@@ -77,3 +77,17 @@ def test_precleaned_fails_on_malformed_line(spark, line):
     df = lines_frame(spark, [line]).select("line_no", "value")
     with pytest.raises(Exception, match="malformed pre-cleaned line"):
         load_precleaned(df).select("sport").collect()
+
+
+# Lines that fail the job under the "fail" policy; blank lines are still dropped.
+FAILS = {"short", "bad_integer"}
+
+
+@pytest.mark.parametrize("line,reason", CASES, ids=[repr(c[0]) for c in CASES])
+def test_fail_policy(spark, line, reason):
+    df = cleaning.clean_records(lines_frame(spark, [line]), keep=[], on_malformed="fail")
+    if reason in FAILS:
+        with pytest.raises(Exception, match="malformed medal line"):
+            df.select("sport").collect()
+    else:
+        assert df.count() == (1 if reason is None else 0)

@@ -48,6 +48,7 @@ CASES = [
     (q.row_count_audit, lines_sql.ROW_COUNT_AUDIT, True),
     (q.audit_by_file, lines_sql.AUDIT_BY_FILE, False),
     (q.duplicate_lines, lines_sql.DUPLICATE_LINES, False),
+    (q.quarantine_by_reason, lines_sql.QUARANTINE_BY_REASON, True),
     (q.preview_rows, lines_sql.PREVIEW_ROWS, True),
     (q.total_mismatch_rows, lines_sql.TOTAL_MISMATCH_ROWS, False),
     (q.top_country_per_sport_year, insights_sql.TOP_COUNTRY_PER_SPORT_YEAR, False),
