@@ -4,5 +4,3 @@ Loads delivered medal lines, cleans and types them, and answers questions
 about participation, medal totals, top gold winners and youngest champions
 with DataFrame and SQL plans that run unchanged on a laptop or a cluster.
 """
-
-__all__ = ["schema"]

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # (control characters and the ASCII space). U+00A0 is not among them.
 EDGE_CHARS = "".join(chr(c) for c in range(0x21))
 
-INT32_MIN = -(2**31)
-INT32_MAX = 2**31 - 1
-
 
 def strip_edges(col: Column) -> Column:
     """Remove characters U+0000..U+0020 from both ends of a string.

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from podium import queries as q
-from podium.plans import reports
+from podium.plans import kpis, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 READS_TABLES = [
@@ -62,8 +62,6 @@ def test_report_reads_prune_years_and_columns(spark, tables, scratch):
     lines = q.medal_lines(spark, tables)
     paths = reports.ingest_medal_lines(spark, lines, scratch)
     m = reports.read_clean_records(spark, paths["clean_records"], with_line=False)
-    from podium.plans import kpis
-
     text = plan(kpis.top_country_in_sport_year(m))
     assert "PartitionFilters: [isnotnull(year" in text and "(year" in text and "= 2012)" in text
     assert "ReadSchema: struct<country:string,sport:string,total:int>" in text
