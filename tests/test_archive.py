@@ -9,6 +9,7 @@ import pytest
 from podium.plans import archive
 from tests.frames import archive_frame, corrections_frame
 
+# Archive rows and corrections made up for the test.
 RECORDS = [
     (1, "Ana", 15, "Arland", 2008, "Swimming", 2, 0, 0, 2),
     (2, "Bo", 24, "Borvia", 2008, "Swimming", 4, 0, 0, 4),

@@ -8,7 +8,7 @@ from podium.operators import cleaning
 from podium.plans.precleaned import load_precleaned
 from tests.frames import lines_frame
 
-# (line, reason it is rejected or None when clean)
+# Delivered lines made up for the test: (line, reason it is rejected or None when clean).
 CASES = [
     (" A , 20 ,X,2012,d,\tS\t,1,0,0,1", None),
     ("A,,X,2012,d,S,1,0,0,1", "blank"),
