@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from podium.session import checkpoint_dir
 
-# Largest number of rows a computed side table may have for it to be broadcast.
+# Largest computed side table that is broadcast: at most this many rows and
+# about this many bytes (rows times the schema's default row width).
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def top_k(df: DataFrame, order: list[Column | str], k: int) -> DataFrame:
@@ -21,21 +23,32 @@ def top_k(df: DataFrame, order: list[Column | str], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def bounded_side(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row from the schema (Spark's default size of each column type)."""
+    return max(1, int(df._jdf.schema().defaultSize()))
+
+
+def bounded_side(
+    side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> tuple[DataFrame, bool]:
     """Materialize a computed side table and tell whether it is small enough to broadcast.
 
     The table is checkpointed to the shared checkpoint folder (so it is
     computed once and survives executor loss), then its rows are counted up
-    to ``max_rows + 1``.
+    to the bound: ``max_rows``, lowered so that rows times the schema's row
+    width stays within ``max_bytes``.
     """
     checkpoint_dir(side.sparkSession)
     stored = side.checkpoint(eager=True)
-    return stored, stored.limit(max_rows + 1).count() <= max_rows
+    limit = min(max_rows, max_bytes // row_width(side))
+    return stored, stored.limit(limit + 1).count() <= limit
 
 
-def join_side(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_side(
+    side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
     """``side`` marked for broadcast when its checked size allows, else as is (shuffle join)."""
-    stored, small = bounded_side(side, max_rows)
+    stored, small = bounded_side(side, max_rows, max_bytes)
     return F.broadcast(stored) if small else stored
 
 

@@ -15,11 +15,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.operators import cleaning
 from podium.plans import kpis, sql_report
 from podium.plans.precleaned import load_precleaned
-from podium.schema import FIELDS, REASON_BAD_INTEGER
+from podium.schema import FIELDS, MEDAL_LINES_SCHEMA, REASON_BAD_INTEGER
 
 # The eight KPIs of the DataFrame program, in their DataFrame readings.
 DATAFRAME_KPIS = {
@@ -68,25 +69,35 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_schema(spark: SparkSession) -> T.StructType:
+    """Schema of the checked-lines table, partition columns included."""
+    return checked_lines(spark.createDataFrame([], MEDAL_LINES_SCHEMA)).schema
+
+
+def read_checked(spark: SparkSession, checked_path: str, outcome: str | None = None) -> DataFrame:
+    """The checked-lines table, optionally one outcome; partition pruning skips the other.
+
+    The schema is given, so an outcome with no lines reads as an empty table.
+    """
+    df = spark.read.schema(checked_schema(spark)).parquet(checked_path)
+    return df if outcome is None else df.where(F.col("outcome") == outcome)
+
+
 def ingest_medal_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Split, check and type delivered lines; write clean records, quarantine and counts.
 
     The lines are parsed once and written once, as the table ``checked``
     partitioned by outcome and year. Its ``outcome=clean`` partition is the
     clean-records table (partitioned by year), its ``outcome=rejected``
-    partition the quarantine (file_name, line_no, value, reason). The counts
+    partition the quarantine (file_name, line_no, value, reason); read them
+    with :func:`read_clean_records` and :func:`read_quarantine`. The counts
     of lines read, non-blank, kept and rejected are then taken from the
     written table, which reads only its small reason column.
     """
     checked = os.path.join(out_dir, "checked")
     checked_lines(lines).write.mode("overwrite").partitionBy("outcome", "year").parquet(checked)
-    paths = {
-        "checked": checked,
-        "clean_records": os.path.join(checked, f"outcome={CLEAN}"),
-        "quarantine": os.path.join(checked, f"outcome={REJECTED}"),
-        "counts": os.path.join(out_dir, "counts"),
-    }
-    written = spark.read.parquet(checked).select("outcome", "reason")
+    paths = {"checked": checked, "counts": os.path.join(out_dir, "counts")}
+    written = read_checked(spark, checked).select("outcome", "reason")
     kept = F.col("outcome") == CLEAN
     counts = written.agg(
         F.count(F.lit(1)).alias("lines_read"),
@@ -98,15 +109,15 @@ def ingest_medal_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> d
     return paths
 
 
-def read_clean_records(spark: SparkSession, path: str, with_line: bool = True) -> DataFrame:
-    """Read a written clean-records table back with its columns in file order."""
+def read_clean_records(spark: SparkSession, checked_path: str, with_line: bool = True) -> DataFrame:
+    """The clean records of an ingest, with their columns in file order."""
     head = ["file_name", "line_no"] if with_line else []
-    return spark.read.parquet(path).select(*head, *FIELDS)
+    return read_checked(spark, checked_path, CLEAN).select(*head, *FIELDS)
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Read the rejected lines of an ingest: file_name, line_no, value and reason."""
-    return spark.read.parquet(path).select("file_name", "line_no", "value", "reason")
+def read_quarantine(spark: SparkSession, checked_path: str) -> DataFrame:
+    """The rejected lines of an ingest: file_name, line_no, value and reason."""
+    return read_checked(spark, checked_path, REJECTED).select("file_name", "line_no", "value", "reason")
 
 
 def audit_from_counts(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -146,7 +157,7 @@ def medal_report_dataframe(spark: SparkSession, lines: DataFrame, out_dir: str)
     of every written output, including ``row_count_audit``.
     """
     ingest = ingest_medal_lines(spark, lines, os.path.join(out_dir, "ingest"))
-    m = read_clean_records(spark, ingest["clean_records"], with_line=False)
+    m = read_clean_records(spark, ingest["checked"], with_line=False)
     results = {"row_count_audit": audit_from_counts(spark, ingest["counts"])}
     results.update({name: kpi(m) for name, kpi in DATAFRAME_KPIS.items()})
     written = _write_all(results, os.path.join(out_dir, "kpis"))
@@ -158,7 +169,7 @@ def medal_report_sql(
 ) -> tuple[DataFrame, dict[str, str]]:
     """The SQL report: clean and type the lines, register them as a view, answer the KPIs in SQL."""
     ingest = ingest_medal_lines(spark, lines, os.path.join(out_dir, "ingest"))
-    sql_report.register_view(read_clean_records(spark, ingest["clean_records"], with_line=False), view)
+    sql_report.register_view(read_clean_records(spark, ingest["checked"], with_line=False), view)
     results = {"row_count_audit": audit_from_counts(spark, ingest["counts"])}
     results.update(sql_report.sql_kpis(spark))
     written = _write_all(results, os.path.join(out_dir, "kpis"))

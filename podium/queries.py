@@ -311,7 +311,7 @@ def corrected_medals_per_country_year(spark: SparkSession, tables_dir: str) -> D
 def ingest_medal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest job into a fresh folder and return the written clean records."""
     paths = reports.ingest_medal_lines(spark, medal_lines(spark, tables_dir), work_dir(spark, "medal-ingest"))
-    return reports.read_clean_records(spark, paths["clean_records"])
+    return reports.read_clean_records(spark, paths["checked"])
 
 
 def medal_report_dataframe(spark: SparkSession, tables_dir: str) -> DataFrame:

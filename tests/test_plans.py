@@ -61,7 +61,8 @@ def test_youngest_per_year_needs_no_window(spark, tables):
 def test_report_reads_prune_years_and_columns(spark, tables, scratch):
     lines = q.medal_lines(spark, tables)
     paths = reports.ingest_medal_lines(spark, lines, scratch)
-    m = reports.read_clean_records(spark, paths["clean_records"], with_line=False)
+    m = reports.read_clean_records(spark, paths["checked"], with_line=False)
     text = plan(kpis.top_country_in_sport_year(m))
-    assert "PartitionFilters: [isnotnull(year" in text and "(year" in text and "= 2012)" in text
+    partition_filters = text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "= 2012)" in partition_filters and "= clean)" in partition_filters
     assert "ReadSchema: struct<country:string,sport:string,total:int>" in text

@@ -30,13 +30,22 @@ def same(df):
 
 def test_ingest_writes_clean_quarantine_and_counts(spark, delivered, scratch):
     paths = reports.ingest_medal_lines(spark, delivered, scratch)
-    clean = reports.read_clean_records(spark, paths["clean_records"])
+    clean = reports.read_clean_records(spark, paths["checked"])
     assert same(clean) == same(cleaning.clean_records(delivered, keep=["file_name", "line_no"]))
-    quarantine = reports.read_quarantine(spark, paths["quarantine"])
+    quarantine = reports.read_quarantine(spark, paths["checked"])
     assert sorted(r.reason for r in quarantine.collect()) == ["bad_integer", "bad_integer", "blank", "blank", "short", "short"]
     assert all(r.value is not None for r in quarantine.collect())
     assert table(spark, paths["counts"]) == [(20, 16, 14, 6)]
-    assert os.path.isdir(os.path.join(paths["clean_records"], "year=2008"))
+    assert os.path.isdir(os.path.join(paths["checked"], "outcome=clean", "year=2008"))
+
+
+def test_ingest_with_no_rejects_or_no_lines(spark, scratch):
+    all_clean = reports.ingest_medal_lines(spark, lines_frame(spark, GOLDEN_LINES[:3]), os.path.join(scratch, "a"))
+    assert reports.read_quarantine(spark, all_clean["checked"]).count() == 0
+    assert reports.read_clean_records(spark, all_clean["checked"]).count() == 3
+    empty = reports.ingest_medal_lines(spark, lines_frame(spark, []), os.path.join(scratch, "b"))
+    assert reports.read_clean_records(spark, empty["checked"]).count() == 0
+    assert table(spark, empty["counts"]) == [(0, 0, 0, 0)]
 
 
 def test_dataframe_report_outputs(spark, delivered, scratch):
