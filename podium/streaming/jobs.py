@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from podium.functions.fields import lower_equals
 from podium.operators import cleaning
-from podium.plans import archive, kpis, lines
+from podium.plans import archive, kpis, lines, reports
 from podium.schema import CORRECTIONS_SCHEMA, FIELDS, MEDAL_LINES_SCHEMA
 from podium.storage import complete_children, latest_complete, numbered
 
@@ -85,22 +85,40 @@ def _read_latest(spark: SparkSession, base: str) -> DataFrame | None:
 
 # Continuous ingest: clean records appended, rejected lines quarantined.
 
+CHECKED = "checked"
 
-def _ingest_batch(batch: DataFrame) -> dict[str, DataFrame]:
-    outcomes = cleaning.line_outcomes(batch, keep=["file_name", "line_no", "value"])
-    return {
-        "clean_records": outcomes.where(F.col("reason").isNull()).select("file_name", "line_no", *FIELDS),
-        "quarantine": outcomes.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason"),
-    }
+
+def _write_checked(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    target = os.path.join(out_dir, CHECKED, numbered(BATCH_PREFIX, batch_id))
+    reports.checked_lines(batch).write.mode("overwrite").partitionBy("outcome", "year").parquet(target)
 
 
 def start_ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append the clean records of each arriving file and quarantine its rejected lines."""
-    return _start(stream, _batch_writer(out_dir, _ingest_batch), checkpoint, "append", available_now, "ingest_medal_lines")
+    """Append the clean records of each arriving file and quarantine its rejected lines.
+
+    Each micro-batch is parsed once and written once, as checked lines
+    partitioned by outcome (clean or rejected) and year, into its own
+    ``checked/batch=N`` folder.
+    """
+    writer = lambda batch, batch_id: _write_checked(batch, batch_id, out_dir)
+    return _start(stream, writer, checkpoint, "append", available_now, "ingest_medal_lines")
 
 
-def read_ingested(spark: SparkSession, out_dir: str, output: str = "clean_records") -> DataFrame | None:
-    return _read_batches(spark, os.path.join(out_dir, output))
+def read_ingested(spark: SparkSession, out_dir: str, output: str = "clean_records") -> DataFrame:
+    """Clean records (``output="clean_records"``) or quarantined lines (``"quarantine"``) ingested so far."""
+    base = os.path.join(out_dir, CHECKED)
+    names = complete_children(spark, base, BATCH_PREFIX)
+    schema = reports.checked_schema(spark).add("batch", "long")
+    if not names:
+        checked = spark.createDataFrame([], schema)
+    else:
+        paths = [os.path.join(base, n) for n in names]
+        checked = spark.read.schema(schema).option("basePath", base).parquet(*paths)
+    if output == "clean_records":
+        return checked.where(F.col("outcome") == reports.CLEAN).select("file_name", "line_no", *FIELDS)
+    if output == "quarantine":
+        return checked.where(F.col("outcome") == reports.REJECTED).select("file_name", "line_no", "value", "reason")
+    raise ValueError(f"unknown ingest output {output!r}")
 
 
 # Per-file audit, final once the file is processed.

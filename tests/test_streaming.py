@@ -43,10 +43,10 @@ def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
 
 def test_replayed_batch_overwrites_its_output(spark, scratch):
     batch = lines_frame(spark, GOLDEN_LINES)
-    write = jobs._batch_writer(scratch, jobs._ingest_batch)
-    write(batch, 0)
-    write(batch, 0)
+    jobs._write_checked(batch, 0, scratch)
+    jobs._write_checked(batch, 0, scratch)
     assert jobs.read_ingested(spark, scratch).count() == 14
+    assert jobs.read_ingested(spark, scratch, "quarantine").count() == 2
 
 
 def test_running_kpi_and_dedup_match_batch(spark, scratch):
