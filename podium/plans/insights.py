@@ -78,12 +78,19 @@ def medal_table_by_country(m: DataFrame) -> DataFrame:
 
 
 def athlete_career_summary(m: DataFrame) -> DataFrame:
-    """Per athlete name: first and last games, games and sports entered, records, golds and medals."""
+    """Per athlete name: first and last games, games and sports entered, records, golds and medals.
+
+    Distinct games and sports are counted as the sizes of per-athlete sets.
+    A name's sets hold at most one entry per games year or sport, and they
+    merge map-side, so a name shared by many records stays small before the
+    shuffle; two exact distinct counts would instead expand every row into
+    one copy per distinct column.
+    """
     return m.groupBy("athlete").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.count_distinct("year").alias("games"),
-        F.count_distinct("sport").alias("sports"),
+        F.size(F.collect_set("year")).cast("long").alias("games"),
+        F.size(F.collect_set("sport")).cast("long").alias("sports"),
         row_count().alias("records"),
         F.sum("gold").alias("gold"),
         F.sum("total").alias("total"),
