@@ -64,10 +64,11 @@ def _batch_writer(out_dir: str, build: Callable[[DataFrame], dict[str, DataFrame
     return write
 
 
-def _start(stream: DataFrame, writer, checkpoint: str, output_mode: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(stream: DataFrame, writer, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
+    """Start a foreachBatch query; ``available_now`` processes what has landed and stops."""
     w = stream.writeStream.foreachBatch(writer).outputMode(output_mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.queryName(name).start()
+    return w.start()
 
 
 def _read_batches(spark: SparkSession, base: str) -> DataFrame | None:
@@ -101,7 +102,7 @@ def start_ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now
     ``checked/batch=N`` folder.
     """
     writer = lambda batch, batch_id: _write_checked(batch, batch_id, out_dir)
-    return _start(stream, writer, checkpoint, "append", available_now, "ingest_medal_lines")
+    return _start(stream, writer, checkpoint, "append", available_now)
 
 
 def read_ingested(spark: SparkSession, out_dir: str, output: str = "clean_records") -> DataFrame:
@@ -127,7 +128,7 @@ def read_ingested(spark: SparkSession, out_dir: str, output: str = "clean_record
 def start_file_audit(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """One audit row per arriving file: lines read, kept and rejected, and the header flag."""
     writer = _batch_writer(out_dir, lambda batch: {"audit": lines.audit_by_file(batch)})
-    return _start(stream, writer, checkpoint, "append", available_now, "audit_by_file")
+    return _start(stream, writer, checkpoint, "append", available_now)
 
 
 def read_file_audit(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -187,7 +188,7 @@ def start_running_kpi(
         finish = _top_country
     else:
         raise ValueError(f"unknown running KPI {kpi!r}")
-    return _start(agg, _snapshot_writer(out_dir, finish), checkpoint, "complete", available_now, kpi)
+    return _start(agg, _snapshot_writer(out_dir, finish), checkpoint, "complete", available_now)
 
 
 def read_running_kpi(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -209,7 +210,7 @@ def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str, available_now:
     """
     first = F.min(F.struct("received_at", "file_name", "line_no")).alias("first")
     agg = stream.groupBy("value").agg(first)
-    return _start(agg, _snapshot_writer(out_dir), checkpoint, "update", available_now, "dedup_lines")
+    return _start(agg, _snapshot_writer(out_dir), checkpoint, "update", available_now)
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -232,7 +233,7 @@ def start_corrections(stream: DataFrame, out_dir: str, checkpoint: str, availabl
     repeated correction changes nothing.
     """
     winners = stream.groupBy("record_id").agg(archive.latest_correction())
-    return _start(winners, _snapshot_writer(out_dir), checkpoint, "update", available_now, "apply_corrections")
+    return _start(winners, _snapshot_writer(out_dir), checkpoint, "update", available_now)
 
 
 def read_corrected_archive(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
