@@ -75,3 +75,23 @@ def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= n)
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """``rank()`` over the whole frame in ``order`` (ties share a rank), without a one-partition window.
+
+    The rows are range-partitioned by ``order``, so equal keys land in the
+    same partition and ties never straddle a boundary. Each partition ranks
+    its own rows; the global rank adds the number of rows in all earlier
+    partitions. That offset table has one row per partition, so
+    broadcasting it is bounded by the partition count, not by the data.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    part = "_range_part"
+    ranged = df.repartitionByRange(n, *order).withColumn(part, F.spark_partition_id())
+    local = ranged.withColumn(name, F.rank().over(Window.partitionBy(part).orderBy(*order)))
+    sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(part, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    ranked = local.join(F.broadcast(offsets), part)
+    return ranked.withColumn(name, (F.col(name) + F.col("_offset")).cast("int")).drop(part, "_offset")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.operators.grouping import top_n_per_group
+from podium.operators.grouping import global_rank, top_n_per_group
 from podium.plans.kpis import medals_per_country_year, row_count
 
 # Relative standard deviation asked of the distinct-count sketch. At 1% the
@@ -64,8 +64,9 @@ def top_country_per_sport_year(m: DataFrame) -> DataFrame:
 def medal_table_by_country(m: DataFrame) -> DataFrame:
     """All-time gold, silver, bronze and total per country, placed by gold, then silver, then bronze.
 
-    Countries equal in all three share a place. The place is a rank over the
-    per-country table, which has one row per country.
+    Countries equal in all three share a place. The place is a global rank
+    computed range partition by range partition, so no single task has to
+    hold the whole table.
     """
     sums = m.groupBy("country").agg(
         F.sum("gold").alias("gold"),
@@ -73,8 +74,9 @@ def medal_table_by_country(m: DataFrame) -> DataFrame:
         F.sum("bronze").alias("bronze"),
         F.sum("total").alias("total"),
     )
-    standing = Window.orderBy(F.desc("gold"), F.desc("silver"), F.desc("bronze"))
-    return sums.withColumn("place", F.rank().over(standing)).orderBy("place", "country")
+    standing = [F.desc("gold"), F.desc("silver"), F.desc("bronze")]
+    placed = global_rank(sums, standing, "place")
+    return placed.select("country", "gold", "silver", "bronze", "total", "place").orderBy("place", "country")
 
 
 def athlete_career_summary(m: DataFrame) -> DataFrame:

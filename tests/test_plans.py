@@ -6,8 +6,11 @@ import inspect
 import os
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from podium import queries as q
+from podium.operators.grouping import global_rank
 from podium.plans import kpis, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -66,3 +69,14 @@ def test_report_reads_prune_years_and_columns(spark, tables, scratch):
     partition_filters = text.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "= 2012)" in partition_filters and "= clean)" in partition_filters
     assert "ReadSchema: struct<country:string,sport:string,total:int>" in text
+
+
+def test_global_rank_matches_a_single_window(spark):
+    # Scores made up for the test, with ties inside and across range boundaries.
+    df = spark.createDataFrame([(i, (i * 7) % 13, (i * 3) % 5) for i in range(300)], "id int, a int, b int")
+    order = [F.desc("a"), F.asc("b")]
+    expected = {r.id: r.r for r in df.withColumn("r", F.rank().over(Window.orderBy(*order))).collect()}
+    for parts in (1, 3, 8):
+        got = {r.id: r.r for r in global_rank(df, order, "r", parts).collect()}
+        assert got == expected
+    assert "rangepartitioning" in plan(global_rank(df, order, "r", 4))
