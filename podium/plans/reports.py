@@ -69,6 +69,18 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_checked(checked: DataFrame, path: str) -> None:
+    """Write checked lines partitioned by outcome and year.
+
+    The rows are first rebalanced on the partition columns, so each output
+    folder gets a few well-sized files rather than one small file from every
+    input task; adaptive execution splits a year that holds a large share
+    of the rows across several tasks.
+    """
+    balanced = checked.hint("rebalance", "outcome", "year")
+    balanced.write.mode("overwrite").partitionBy("outcome", "year").parquet(path)
+
+
 def checked_schema(spark: SparkSession) -> T.StructType:
     """Schema of the checked-lines table, partition columns included."""
     return checked_lines(spark.createDataFrame([], MEDAL_LINES_SCHEMA)).schema
@@ -95,7 +107,7 @@ def ingest_medal_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> d
     written table, which reads only its small reason column.
     """
     checked = os.path.join(out_dir, "checked")
-    checked_lines(lines).write.mode("overwrite").partitionBy("outcome", "year").parquet(checked)
+    write_checked(checked_lines(lines), checked)
     paths = {"checked": checked, "counts": os.path.join(out_dir, "counts")}
     written = read_checked(spark, checked).select("outcome", "reason")
     kept = F.col("outcome") == CLEAN

@@ -91,7 +91,7 @@ CHECKED = "checked"
 
 def _write_checked(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     target = os.path.join(out_dir, CHECKED, numbered(BATCH_PREFIX, batch_id))
-    reports.checked_lines(batch).write.mode("overwrite").partitionBy("outcome", "year").parquet(target)
+    reports.write_checked(reports.checked_lines(batch), target)
 
 
 def start_ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
