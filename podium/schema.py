@@ -39,9 +39,6 @@ HEADER_FIELDS = (
     "Total",
 )
 
-# Identity of a delivered line.
-LINE_KEY = ("file_name", "line_no")
-
 # Reasons a delivered line yields no clean record, in the order they are tested.
 REASON_SHORT = "short"
 REASON_BLANK = "blank"

@@ -1,6 +1,6 @@
 """Readers for medal tables and delivered text files."""
 
-from podium.sources.tables import read_table, tables_reader
+from podium.sources.tables import read_table
 from podium.sources.text import scan_lines
 
-__all__ = ["read_table", "tables_reader", "scan_lines"]
+__all__ = ["read_table", "scan_lines"]

@@ -8,7 +8,6 @@ pushdown reach the scan.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +19,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def tables_reader(spark: SparkSession, tables_dir: str) -> Callable[[str], DataFrame]:
-    """A function that reads any table of ``tables_dir`` by name."""
-    return lambda name: read_table(spark, tables_dir, name)
