@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from podium import queries as q
 from podium.operators import cleaning
-from podium.plans import insights, kpis, lines
+from podium.plans import insights, kpis, lines, sql_report
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -107,3 +107,21 @@ def test_preview_is_first_twenty_clean_lines(spark, tables):
 def test_duplicate_lines_counts(spark, tables):
     dup = lines.duplicate_lines(q.medal_lines(spark, tables))
     assert dup.where("occurrences < 2 OR files < 1 OR files > occurrences").count() == 0
+
+
+def test_sql_readings_agree_with_dataframe_readings(spark, tables):
+    m = q.clean(spark, tables)
+    sql_report.register_view(m)
+    results = sql_report.sql_kpis(spark)
+    pairs = {
+        "athletes_per_sport_by_count": kpis.athletes_per_sport_by_count(m),
+        "medals_per_country_year": kpis.medals_per_country_year(m),
+        "top_gold_athletes": kpis.top_gold_athletes(m),
+        "young_gold_rows": kpis.young_gold_rows(m),
+        "youngest_gold_overall": kpis.youngest_gold_overall(m),
+        "medalists_count_desc": kpis.medalists_count_desc(m),
+        "medalists_per_sport": kpis.medalists_per_sport(m),
+        "top_country_in_sport_year": kpis.top_country_in_sport_year(m),
+    }
+    for name, df in pairs.items():
+        assert results[name].collect() == df.collect(), name
