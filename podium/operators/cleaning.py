@@ -3,7 +3,10 @@
 Every delivered line goes through :func:`split_records` once. The split runs
 inside a one-element ``explode`` so that the optimizer cannot copy it into
 each of the later filter predicates: filters on the generated column stay
-above the generator, and every row is split exactly once.
+above the generator, and every row is split exactly once. The ten trimmed
+fields come from a second one-row generator and, in :func:`line_outcomes`,
+the six parsed integers from a third, for the same reason: each field is
+trimmed and parsed once however many predicates and projections read it.
 
 From the split rows the other operators derive, without another split:
 
@@ -144,8 +147,9 @@ def clean_records(lines: DataFrame, keep: list[str] | None = None, on_malformed:
     One row per clean line; repeated lines give one row each. Lines with a
     blank field are always dropped. ``on_malformed`` decides what happens to
     lines that are short or carry a number that does not parse: ``"drop"``
-    leaves them out (see :func:`rejected_lines` for why), ``"fail"`` fails
-    the job on the first one, for deliveries that must be complete.
+    leaves them out (:func:`rejected_lines` lists them with their reason),
+    ``"fail"`` fails the job on the first one, for deliveries that must be
+    complete.
     """
     if on_malformed not in MALFORMED_POLICIES:
         raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
