@@ -64,11 +64,36 @@ def _batch_writer(out_dir: str, build: Callable[[DataFrame], dict[str, DataFrame
     return write
 
 
-def _start(stream: DataFrame, writer, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
-    """Start a foreachBatch query; ``available_now`` processes what has landed and stops."""
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(
+    stream: DataFrame,
+    writer,
+    checkpoint: str,
+    output_mode: str,
+    available_now: bool,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a foreachBatch query; ``available_now`` processes what has landed and stops.
+
+    A stateful query keeps its number of state partitions for its whole
+    life (it is recorded in the checkpoint on the first run), and adaptive
+    execution cannot coalesce them. ``state_partitions`` sets that number for
+    this query only: the stream copies the session settings when it starts,
+    so the session's own setting is restored right after.
+    """
     w = stream.writeStream.foreachBatch(writer).outputMode(output_mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    if state_partitions is None:
+        return w.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def _read_batches(spark: SparkSession, base: str) -> DataFrame | None:
@@ -166,13 +191,16 @@ def start_running_kpi(
     available_now: bool = True,
     sport: str = "wrestling",
     year: int = 2012,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep one KPI current as files arrive.
 
     ``kpi`` is one of ``athletes_per_sport``, ``medals_per_country_year``,
     ``medalists_per_sport`` or ``top_country_in_sport_year``. The aggregate
     is kept in the streaming state (complete output mode); each batch writes
-    the whole, small result table as a new snapshot.
+    the whole, small result table as a new snapshot. The state holds one row
+    per sport or per (country, year), so by default it is spread over as many
+    partitions as the cluster has cores.
     """
     m = _clean_stream(stream)
     finish = _as_is
@@ -188,7 +216,8 @@ def start_running_kpi(
         finish = _top_country
     else:
         raise ValueError(f"unknown running KPI {kpi!r}")
-    return _start(agg, _snapshot_writer(out_dir, finish), checkpoint, "complete", available_now)
+    partitions = state_partitions or stream.sparkSession.sparkContext.defaultParallelism
+    return _start(agg, _snapshot_writer(out_dir, finish), checkpoint, "complete", available_now, partitions)
 
 
 def read_running_kpi(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
@@ -200,17 +229,21 @@ def read_running_kpi(spark: SparkSession, out_dir: str, schema: str) -> DataFram
 # Dedup of repeated lines: the state keeps each value's first occurrence.
 
 
-def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_dedup(
+    stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Remember the first occurrence (received_at, file_name, line_no) of every exact value.
 
     A streaming aggregation keeps, per value, the smallest (received_at,
     file_name, line_no) seen so far; each batch writes the values it touched
     with their current first occurrence. The state survives restarts in the
-    checkpoint, so a value received again later is never taken as new.
+    checkpoint, so a value received again later is never taken as new. The
+    state grows with the distinct lines, so ``state_partitions`` defaults to
+    the session's shuffle partitions.
     """
     first = F.min(F.struct("received_at", "file_name", "line_no")).alias("first")
     agg = stream.groupBy("value").agg(first)
-    return _start(agg, _snapshot_writer(out_dir), checkpoint, "update", available_now)
+    return _start(agg, _snapshot_writer(out_dir), checkpoint, "update", available_now, state_partitions)
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -225,7 +258,9 @@ def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame | None:
 # Corrections applied continuously: the state keeps each record's winning correction.
 
 
-def start_corrections(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_corrections(
+    stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the winning correction per record as corrections arrive in any order, possibly twice.
 
     The winner is the largest (changed_at, correction_id, ...) struct, so a
@@ -233,7 +268,7 @@ def start_corrections(stream: DataFrame, out_dir: str, checkpoint: str, availabl
     repeated correction changes nothing.
     """
     winners = stream.groupBy("record_id").agg(archive.latest_correction())
-    return _start(winners, _snapshot_writer(out_dir), checkpoint, "update", available_now)
+    return _start(winners, _snapshot_writer(out_dir), checkpoint, "update", available_now, state_partitions)
 
 
 def read_corrected_archive(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
