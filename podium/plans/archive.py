@@ -70,6 +70,41 @@ def duplicate_record_keys(records: DataFrame) -> DataFrame:
     return groups.where(F.col("records") >= 2)
 
 
+def archive_reconciliation(records: DataFrame, clean: DataFrame) -> DataFrame:
+    """Compare delivered clean records with the archive per exact (athlete, year, sport).
+
+    Each side is aggregated to one row per key before the full outer join,
+    so a key carried by a large share of the rows is reduced map-side and
+    the join sees one row per key and side. ``status`` says where a key
+    occurs (``both``, ``lines_only``, ``archive_only``); ``totals_match``
+    compares the summed recorded totals, NULLs counting as equal.
+    Archive records with a NULL athlete, year or sport are left out.
+    """
+    keys = ["athlete", "year", "sport"]
+    delivered = clean.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("line_rows"), F.sum("total").alias("line_total")
+    )
+    keyed = records.where(F.col("athlete").isNotNull() & F.col("year").isNotNull() & F.col("sport").isNotNull())
+    archived = keyed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("record_rows"), F.sum("total").alias("record_total")
+    )
+    joined = delivered.join(archived, keys, "full_outer")
+    status = (
+        F.when(F.col("line_rows").isNull(), F.lit("archive_only"))
+        .when(F.col("record_rows").isNull(), F.lit("lines_only"))
+        .otherwise(F.lit("both"))
+    )
+    return joined.select(
+        *keys,
+        F.coalesce("line_rows", F.lit(0).cast("long")).alias("line_rows"),
+        F.coalesce("record_rows", F.lit(0).cast("long")).alias("record_rows"),
+        "line_total",
+        "record_total",
+        status.alias("status"),
+        F.col("line_total").eqNullSafe(F.col("record_total")).alias("totals_match"),
+    )
+
+
 def latest_correction() -> Column:
     """Aggregate picking the winning correction of a group as struct ``w``.
 

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the typed archive and its corrections."""
 
+from podium.plans.lines_sql import CLEAN_RECORDS_CTE
+
 DROP_NULL_ROWS = """
 SELECT * FROM medal_records
 WHERE record_id IS NOT NULL AND athlete IS NOT NULL AND age IS NOT NULL AND country IS NOT NULL
@@ -71,3 +73,25 @@ SELECT country, year, CAST(sum(total) AS BIGINT) AS total_medals
 FROM corrected GROUP BY country, year
 ORDER BY total_medals NULLS FIRST, country NULLS FIRST, year NULLS FIRST
 """
+
+ARCHIVE_RECONCILIATION = CLEAN_RECORDS_CTE + """,
+delivered AS (
+  SELECT athlete, year, sport, count(*) AS line_rows, CAST(sum(total) AS BIGINT) AS line_total
+  FROM clean GROUP BY athlete, year, sport
+),
+archived AS (
+  SELECT athlete, year, sport, count(*) AS record_rows, CAST(sum(total) AS BIGINT) AS record_total
+  FROM medal_records
+  WHERE athlete IS NOT NULL AND year IS NOT NULL AND sport IS NOT NULL
+  GROUP BY athlete, year, sport
+)
+SELECT coalesce(d.athlete, a.athlete) AS athlete, coalesce(d.year, a.year) AS year,
+       coalesce(d.sport, a.sport) AS sport,
+       coalesce(d.line_rows, 0) AS line_rows, coalesce(a.record_rows, 0) AS record_rows,
+       d.line_total, a.record_total,
+       CASE WHEN d.line_rows IS NULL THEN 'archive_only'
+            WHEN a.record_rows IS NULL THEN 'lines_only' ELSE 'both' END AS status,
+       d.line_total IS NOT DISTINCT FROM a.record_total AS totals_match
+FROM delivered d FULL OUTER JOIN archived a
+  ON d.athlete = a.athlete AND d.year = a.year AND d.sport = a.sport
+"""

@@ -361,6 +361,11 @@ def apply_medal_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(result["archive"])
 
 
+def archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered clean records against the archive per (athlete, year, sport)."""
+    return archive.archive_reconciliation(records_table(spark, tables_dir), clean(spark, tables_dir))
+
+
 def corrected_medals_per_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI 2 over the archive with the correction feed applied."""
     return archive.corrected_medals_per_country_year(records_table(spark, tables_dir), corrections_table(spark, tables_dir))
