@@ -80,3 +80,10 @@ def test_global_rank_matches_a_single_window(spark):
         got = {r.id: r.r for r in global_rank(df, order, "r", parts).collect()}
         assert got == expected
     assert "rangepartitioning" in plan(global_rank(df, order, "r", 4))
+
+
+def test_reconciliation_aggregates_both_sides_before_the_join(spark, tables):
+    text = plan(q.archive_reconciliation(spark, tables))
+    assert "FullOuter" in text
+    join_at = text.index("FullOuter")
+    assert text.count("partial_count", join_at) == 2
