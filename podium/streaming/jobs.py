@@ -156,8 +156,15 @@ def start_file_audit(stream: DataFrame, out_dir: str, checkpoint: str, available
     return _start(stream, writer, checkpoint, "append", available_now)
 
 
-def read_file_audit(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return _read_batches(spark, os.path.join(out_dir, "audit"))
+AUDIT_SCHEMA = (
+    "file_name string, received_at timestamp, lines bigint, clean_rows bigint, rejected_rows bigint, has_header boolean"
+)
+
+
+def read_file_audit(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The audit rows of every file processed so far; empty before the first batch."""
+    audits = _read_batches(spark, os.path.join(out_dir, "audit"))
+    return audits if audits is not None else spark.createDataFrame([], AUDIT_SCHEMA)
 
 
 # Running KPIs: the state store keeps the aggregates, each batch writes a snapshot.
@@ -246,11 +253,14 @@ def start_dedup(
     return _start(agg, _snapshot_writer(out_dir), checkpoint, "update", available_now, state_partitions)
 
 
-def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """One row per distinct value, taken from its first occurrence."""
+DEDUP_SCHEMA = "file_name string, line_no int, received_at timestamp, value string"
+
+
+def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per distinct value, taken from its first occurrence; empty before the first batch."""
     touched = _read_batches(spark, out_dir)
     if touched is None:
-        return None
+        return spark.createDataFrame([], DEDUP_SCHEMA)
     firsts = touched.groupBy("value").agg(F.min("first").alias("first"))
     return firsts.select("first.file_name", "first.line_no", "first.received_at", "value")
 

@@ -80,3 +80,12 @@ def test_corrections_in_any_order(spark, scratch):
     expected = archive.apply_medal_corrections(records, newer.unionByName(older))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert [(r.record_id, r.gold) for r in got.collect()] == [(1, 4)]
+
+
+def test_readers_before_the_first_batch(spark, scratch):
+    assert jobs.read_ingested(spark, scratch).count() == 0
+    assert jobs.read_file_audit(spark, scratch).columns == [
+        "file_name", "received_at", "lines", "clean_rows", "rejected_rows", "has_header"
+    ]
+    assert jobs.read_dedup(spark, scratch).count() == 0
+    assert jobs.read_running_kpi(spark, scratch, "sport string, athlete_count bigint").count() == 0
