@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 16_000
+SAMPLE_ROWS = 8_000
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -69,7 +69,7 @@ def _hinge(rows: list[np.ndarray], values: np.ndarray, signs: np.ndarray, cost:
 
 
 def _calibrate(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the logistic curve through held-back margins, by Newton steps."""
+    """Slope and shift of the logistic curve through margins of unseen texts, by Newton steps."""
     n1, n0 = truth.sum(), len(truth) - truth.sum()
     goal = np.where(truth, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
     x = np.stack((margins, np.ones(len(margins))), 1)
@@ -84,12 +84,14 @@ def _calibrate(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     return float(max(best[0], 1e-3)), float(best[1])
 
 
-def fit(rows: list[np.ndarray], truth: np.ndarray, cost: float = 1.0, passes: int = 12, smoothing: float = 1.0, seed: int = 7) -> LinearModel:
+def fit(rows: list[np.ndarray], truth: np.ndarray, cost: float = 1.0, passes: int = 12, folds: int = 4, seed: int = 7) -> LinearModel:
     """Fit on the distinct feature numbers of each text and its 0/1 label.
 
-    Every indicator is scaled by the log ratio of its (smoothed) frequencies in
-    the two classes. A fifth of the rows is held back for the calibration. With
-    no rows at all, or of one class only, the model answers that class's share.
+    Every indicator is scaled by the log ratio of its (smoothed) shares in the
+    two classes. The calibration uses the margins that each text gets from a
+    model fitted without its fold, so it holds for unseen texts even when
+    labels are few. With no rows at all, or of one class only, the model answers
+    that class's share.
     """
     truth = np.asarray(truth, bool)
     if not truth.any() or truth.all():
@@ -98,20 +100,23 @@ def fit(rows: list[np.ndarray], truth: np.ndarray, cost: float = 1.0, passes: in
     sizes = np.array([len(r) for r in rows])
     features, compact = np.unique(np.concatenate(rows), return_inverse=True)
     rows = np.split(compact, np.cumsum(sizes)[:-1])
-    held = np.random.default_rng(seed).random(len(rows)) < 0.2
-    if len(np.unique(truth[~held])) < 2 or len(np.unique(truth[held])) < 2:
-        held[:] = False
-    own = np.repeat(truth, sizes)
-    used = np.repeat(~held, sizes)
-    yes = np.bincount(compact[own & used], minlength=len(features)) + smoothing
-    no = np.bincount(compact[~own & used], minlength=len(features)) + smoothing
-    ratio = np.log(yes / yes.sum()) - np.log(no / no.sum())
     signs = np.where(truth, 1.0, -1.0)
-    train = np.flatnonzero(~held)
-    weights, bias = _hinge([rows[i] for i in train], ratio, signs[train], cost, passes, seed)
-    weights *= ratio
-    test = np.flatnonzero(held) if held.any() else train
-    margins = np.array([weights[rows[i]].sum() + bias for i in test])
-    slope, shift = _calibrate(margins, truth[test])
+
+    def scaled_weights(used: np.ndarray) -> tuple[np.ndarray, float]:
+        yes = np.bincount(compact[np.repeat(used & truth, sizes)], minlength=len(features)) + 1
+        no = np.bincount(compact[np.repeat(used & ~truth, sizes)], minlength=len(features)) + 1
+        ratio = np.log(yes / yes.sum()) - np.log(no / no.sum())
+        train = np.flatnonzero(used)
+        weights, bias = _hinge([rows[i] for i in train], ratio, signs[train], cost, passes, seed)
+        return weights * ratio, bias
+
+    fold = np.random.default_rng(seed).integers(0, folds, len(rows))
+    margins = np.zeros(len(rows))
+    for k in range(folds):
+        weights, bias = scaled_weights(fold != k)
+        for i in np.flatnonzero(fold == k):
+            margins[i] = weights[rows[i]].sum() + bias
+    slope, shift = _calibrate(margins, truth)
+    weights, bias = scaled_weights(np.ones(len(rows), bool))
     kept = weights != 0
     return LinearModel(features[kept], weights[kept].astype(np.float32), bias, slope, shift)

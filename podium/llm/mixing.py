@@ -67,7 +67,9 @@ def _counted(rows: DataFrame, number: Column, name: str) -> DataFrame:
     chunks = chunks.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_n - 1) div {_CHUNK}"))))
     first = F.col("_chunk") * _CHUNK
     last = F.least(first + _CHUNK, "_n") - 1
-    return chunks.repartition("source_key", "_chunk").withColumn(name, F.explode(F.sequence(first, last))).drop("_n", "_chunk")
+    # A given number keeps adaptive execution from joining the few small chunks into one task.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(parts, "source_key", "_chunk").withColumn(name, F.explode(F.sequence(first, last))).drop("_n", "_chunk")
 
 
 def output_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 0) -> DataFrame:
@@ -90,7 +92,7 @@ def output_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots
     left = F.when(F.col("pass") < F.col("whole"), words).otherwise(F.col("rest")) - F.col("slot") * block
     return slots.select(
         "source_key", taken.alias("block"), F.pmod(F.xxhash64(key, F.lit("shard"), "slot"), "shards").alias("shard"),
-        "pass", "slot", F.least(left, block).alias("length"))
+        "pass", "slot", F.least(left, block).alias("length")).repartition("source_key", "block")
 
 
 def place_documents(docs: DataFrame, weights: Sequence[float], share: float, repeats: float, id_col: str, source_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:

@@ -7,10 +7,12 @@ per document unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, exact, mixing, quality, simhash
+from podium.llm import decontamination, exact, language, lines, mixing, pii, quality, simhash, tokens, toxicity
 from podium.sources.tables import read_table
 
 
@@ -47,10 +49,9 @@ def _held_out(parts: int, part: int) -> Column:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is of good quality; a fifth of the labels is held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    held = F.coalesce(_held_out(5, 0), F.lit(False))
     model = quality.fit_quality(docs, read_table(spark, tables_dir, "labels").where(~_held_out(5, 0)))
     return quality.with_quality(docs, model, "score").select(
-        "doc_id", held.alias("held_out"), "score", (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
+        "doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +64,55 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     """For each document the copy of its text that stays, the one with the largest id."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return exact.with_owner(docs, keep="largest").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document; a fifth of the documents is held out of the dictionaries."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    dictionaries = language.learn_dictionaries(docs.where(~_held_out(5, 0)))
+    found = language.with_language(docs.drop("lang"), dictionaries, "found")
+    return found.select(
+        "doc_id", _held_out(5, 0).alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"),
+        F.col("found.accepted").alias("accepted"))
+
+
+def token_length_table(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Documents and tokens by encoded length, with totals for every context limit.
+
+    ``ranks_path`` names the rank file of a byte-pair encoding; by default it is
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as ranks:
+        return tokens.length_table(read_table(spark, tables_dir, "documents"), ranks.read())
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic; a quarter of the labels is held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    trigrams = toxicity.count_trigrams(docs)
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~_held_out(4, 2)), trigrams)
+    return toxicity.with_toxicity(docs, model, trigrams, "score").select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= toxicity.ACCEPT).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in each document: counts, positions and a digest of them.
+
+    ``spans`` also has what the random field adds to the fixed patterns.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = pii.with_personal_data(docs, pii.learn_field(docs))
+    of_kind = lambda spans, kind: F.filter(spans, lambda s: s["kind"] == kind)
+    count = lambda kind: F.size(of_kind("pattern_spans", kind)).cast("bigint")
+    every = F.concat("pattern_spans", "added_spans")
+    by_start = lambda spans: F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    ordered = F.concat(*(by_start(of_kind(every, kind)) for kind in pii.KINDS))
+    return found.select(
+        "doc_id", *(count(k).alias(f"n_{k}") for k in pii.KINDS), F.sha2(pii.span_text(F.col("pattern_spans")), 256).alias("base_sha256"),
+        pii.span_text(ordered).alias("spans"), F.size("added_spans").alias("n_added"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document that stand, equal or but for one word, in an earlier place of the corpus."""
+    return lines.dropped_lines(read_table(spark, tables_dir, "documents"))
