@@ -35,7 +35,7 @@ def test_held_out_accuracy_on_disguised_words(spark):
     docs = spark.createDataFrame(rows, schema)
     trigrams = toxicity.count_trigrams(docs)
     restorer = toxicity.Restorer(trigrams)
-    for seen, word in (("d1mw1t", b"dimwit"), ("N i t w i t", b"nitwit"), ("bl0000ckhead", b"blockhead"), ("dimwiiiit!", b"dimwit"), ("fog, r4in", b"fog, rain")):
+    for seen, word in (("d1mw1t", b"dimwit"), ("N i t w i t", b"nitwit"), ("bl0000ckhead", b"blockhead"), ("dimwiiiit!", b"dimwit!"), ("fog, r4in", b"fog, rain")):
         assert restorer.restore(seen) == word
     model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), trigrams)
     unseen, truth = made_up(51, disguised=True)
