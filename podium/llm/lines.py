@@ -1,14 +1,15 @@
 """Repeated and nearly repeated lines, by a join of deletion neighbourhoods.
 
-Two lines are alike when one word was changed, left out or put in. Each line
-would join with every other through its deletion variants: the line without one
-of its words. One edit leaves the first or the second half of a line as it is,
-so variants are made only for lines that share a half with another; all other
-lines can have no partner. Of the lines that share a variant, each is compared
-with the earliest, word by word.
-
-Everything is built-in column functions. Lines are grouped by 128-bit hashes of
-their words, so texts are shuffled only for lines that share a half.
+Two lines are alike when one word was changed, left out or put in; words are
+what stands between single blanks. Each line would join with every other through
+its deletion variants: the line without one of its words. One edit leaves the
+first or the second half of a line as it is, so variants are made only for lines
+that share a half with another, and only in the other half; all other lines can
+have no partner. Of the lines that share a variant, each is compared with the
+earliest, word by word.
+
+Everything is built-in column functions. Lines are grouped by 96-bit hashes, and
+their text is fetched again only where a half is shared.
 """
 
 from __future__ import annotations
@@ -16,30 +17,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import checkpoint_dir
+from podium.session import work_dir
 
 MIN_WORDS = 8  # shorter lines are compared for equality only
+FILTER_WORDS = 1 << 18  # 64-bit words of the filter that is broadcast to find lines again
 _CHUNK = 64
 _KEY = ["key", "key2"]
 
 
 def split_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc, line, words, size, key, key2) of every line that has words; letters are lower-cased."""
+    """(doc, line, content) of every line that is not blank."""
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "content"))
-    words = F.filter(F.split(F.lower("content"), r"[ \t-\r]+"), lambda w: w != "")
-    lines = lines.select("doc", "line", words.alias("words")).withColumn("size", F.size("words")).where("size > 0")
-    return lines.withColumn("key", F.xxhash64("words")).withColumn("key2", F.xxhash64(F.lit("second"), "words"))
+    return lines.where(F.trim("content") != "")
 
 
-def _halves() -> Column:
-    """Hashes of the halves that a line would share with one of its own length, or of a word more or less."""
-    keys = []
-    for longer in (F.col("size"), F.col("size") + 1):
-        first = F.floor(longer / 2).cast("int")
-        last = (longer - first).cast("int")
-        keys.append(F.xxhash64(F.lit("first"), longer, F.slice("words", F.lit(1), first)))
-        keys.append(F.xxhash64(F.lit("last"), longer, F.slice("words", F.col("size") - last + 1, last)))
-    return F.array(*keys)
+def _halves(size: Column) -> Column:
+    """Hashes of the halves that a line would share with one of its own length, or of a word more or less.
+
+    First halves stand at even, last halves at odd places; a half that would
+    come twice is null.
+    """
+    first, more = F.floor(size / 2).cast("int"), F.floor((size + 1) / 2).cast("int")
+    head = lambda n: F.xxhash64(F.lit("first"), n, F.call_function("substring_index", F.col("content"), F.lit(" "), n))
+    tail = lambda n: F.xxhash64(F.lit("last"), n, F.call_function("substring_index", F.col("content"), F.lit(" "), -n))
+    return F.array(head(first), tail(size - first), F.when(more != first, head(more)), F.when(more == first, tail(size + 1 - more)))
 
 
 def _starts(words: str) -> Column:
@@ -57,8 +58,11 @@ def _starts(words: str) -> Column:
 def _variants() -> Column:
     """The line without its n-th word, and the line itself as others see it that have one word more there."""
     joined = lambda n, rest: F.xxhash64(n, F.get("starts", n), F.get("ends", rest), n + rest)
-    left_out = F.transform(F.sequence(F.lit(0), F.col("size") - 1), lambda n: joined(n, F.col("size") - 1 - n))
-    whole = F.transform(F.sequence(F.lit(0), F.col("size")), lambda n: joined(n, F.col("size") - n))
+    middle = F.floor(F.col("size") / 2).cast("int")
+    low = F.when(F.col("last_shared"), F.lit(0)).otherwise(middle)
+    high = F.when(F.col("first_shared"), F.col("size")).otherwise(middle)
+    left_out = F.transform(F.sequence(low, F.least(high, F.col("size") - 1)), lambda n: joined(n, F.col("size") - 1 - n))
+    whole = F.transform(F.sequence(low, high), lambda n: joined(n, F.col("size") - n))
     return F.concat(left_out, whole)
 
 
@@ -72,43 +76,68 @@ def _one_edit(a: str, b: str) -> Column:
     return same_to(F.col(a), F.col(b)) + same_to(F.reverse(a), F.reverse(b)) >= most - 1
 
 
+def _maybe(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted lines and, by chance, a few others, without a shuffle of the lines.
+
+    Every wanted line sets one bit of a filter of ``FILTER_WORDS`` words, which
+    bounds what is broadcast. Where wanted lines are so many that they set most
+    bits, more other lines pass, and the join that follows has more to drop.
+    """
+    bit = F.pmod(F.xxhash64("doc", "line"), F.lit(64 * FILTER_WORDS))
+    word, mask = F.floor(bit / 64), F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
+    bits = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    near = lines.withColumn("_word", word).join(F.broadcast(bits), "_word")
+    return near.where(F.col("_bits").bitwiseAND(mask) != 0).drop("_word", "_bits")
+
+
 def line_origins(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc, line, copy_of, similar_to) for every line with words, numbered from 0.
+    """(doc, line, copy_of, similar_to) for every line that is not blank, numbered from 0.
 
     ``copy_of`` is the earliest equal line (a struct of doc and line), null for
     the earliest itself. ``similar_to`` is the earliest line that differs by one
     word, where that one is earlier still than every copy of this line. The order is by
     document id, then line. Lines of ``min_words`` words or more have similar ones.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    folder = work_dir(spark, "lines")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     lines = split_lines(docs, id_col, text_col)
-    halves = F.when(F.col("size") >= min_words, _halves())
-    stored = lines.select("doc", "line", *_KEY, halves.alias("halves")).checkpoint()
+    size = F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1
+    hashed = lines.withColumn("size", size).select(
+        "doc", "line", F.xxhash64("content").alias("key"), F.hash("content").alias("key2"), F.when(F.col("size") >= min_words, _halves(F.col("size"))).alias("halves"))
+    hashed = stored(hashed, "hashed")
     place = F.struct("doc", "line")
-    distinct = stored.groupBy(*_KEY).agg(F.min(place).alias("origin"), F.count("*").alias("copies"), F.first("halves").alias("halves")).checkpoint()
+    distinct = stored(hashed.groupBy(*_KEY).agg(F.min(place).alias("origin"), F.count("*").alias("copies")), "distinct")
 
-    half = distinct.where("halves is not null").select("key", "origin", F.explode("halves").alias("half"))
+    half = hashed.select("key", F.posexplode("halves").alias("side", "half")).where("half is not null")
     shared = half.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("half")
-    wanted = half.join(shared, "half", "left_semi").select("origin.doc", "origin.line").distinct().checkpoint()
-    texts = lines.join(wanted, ["doc", "line"]).dropDuplicates(["doc", "line"]).select("doc", "line", "words", "size").checkpoint()
-
-    texts = texts.withColumn("origin", place)
-    hashed = texts.withColumn("starts", _starts("words")).withColumn("back", F.reverse("words")).withColumn("ends", _starts("back"))
-    variants = hashed.select("origin", F.explode(F.array_distinct(_variants())).alias("variant")).checkpoint()
-    earliest = variants.groupBy("variant").agg(F.min("origin").alias("earlier"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
-    pairs = variants.join(earliest, "variant").where("earlier < origin").select("origin", "earlier").distinct()
+    last = F.col("side") % 2 == 1
+    wanted = half.join(shared, "half", "left_semi").groupBy("key").agg(F.bool_or(~last).alias("first_shared"), F.bool_or(last).alias("last_shared"))
+    wanted = stored(wanted.join(distinct, "key").select("origin.doc", "origin.line", "first_shared", "last_shared"), "wanted")
+    texts = _maybe(lines, wanted).join(wanted, ["doc", "line"]).dropDuplicates(["doc", "line"])
+    texts = stored(texts.select(place.alias("origin"), F.split("content", " ").alias("words"), "first_shared", "last_shared"), "texts")
+
+    variants = texts.withColumn("size", F.size("words")).withColumn("back", F.reverse("words"))
+    variants = variants.withColumn("starts", _starts("words")).withColumn("ends", _starts("back"))
+    variants = stored(variants.select("origin", F.explode(F.array_distinct(_variants())).alias("variant")), "variants")
+    earliest = variants.groupBy("variant").agg(F.min("origin").alias("earlier"), F.max("origin").alias("latest")).where("earlier != latest").drop("latest")
+    pairs = variants.join(stored(earliest, "earliest"), "variant").where("earlier < origin").select("origin", "earlier").distinct()
     words = lambda side: texts.select(F.col("origin").alias(side), F.col("words").alias(f"{side}_words"))
     checked = pairs.join(words("origin"), "origin").join(words("earlier"), "earlier").where(_one_edit("origin_words", "earlier_words"))
     similar = checked.groupBy("origin").agg(F.min("earlier").alias("similar_to"))
 
     known = distinct.join(similar, "origin", "left").where("copies > 1 or similar_to is not null")
-    known = known.select(*_KEY, "origin", "similar_to").checkpoint()
-    found = stored.drop("halves").join(known, _KEY, "left")
+    known = stored(known.select(*_KEY, "origin", "similar_to"), "known")
+    found = hashed.drop("halves").join(known, _KEY, "left")
     return found.select("doc", "line", F.when(F.col("origin") != place, F.col("origin")).alias("copy_of"), "similar_to")
 
 
 def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """One row per document id: lines with words, repeated and similar ones, the numbers of those that go, and where they stand first."""
+    """One row per document id: lines that aren't blank, repeated and similar ones, the numbers of those that go, and where they stand first."""
     origins = line_origins(docs, id_col, text_col, **options)
     gone = F.coalesce("copy_of", "similar_to")
     counted = origins.groupBy("doc").agg(

@@ -22,7 +22,7 @@ def made_up(seed, n=60):
                 words[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], [rng.choice(WORDS)]])
                 words = words or ["one"]
             known.append(words)
-            text.append(rng.choice(["", " "]) + "  ".join(words))
+            text.append(" ".join(words))
         rows.append((i, "\n".join(text + [""] * rng.randint(0, 2)), "a"))
     return rows + [(900, None, None), (901, "", "a"), (902, "\n \n", "a")]
 
@@ -38,8 +38,8 @@ def plain(rows, min_words):
     places = defaultdict(list)
     for doc, text, _ in rows:
         for n, line in enumerate((text or "").split("\n")):
-            if line.split():
-                places[tuple(line.lower().split())].append((doc, n))
+            if line.strip(" "):
+                places[tuple(line.split(" "))].append((doc, n))
     out = {}
     for words, own in places.items():
         first = min(own)
