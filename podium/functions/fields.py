@@ -42,9 +42,10 @@ def parse_int32(col: Column) -> Column:
 
     The input is expected to be stripped already. ``try_cast`` accepts exactly
     that form (leading zeros allowed) and yields NULL for decimals, exponents,
-    out-of-range values and any other text.
+    out-of-range values and any other text. It would also strip the delete
+    character U+007F, which is not among the edge characters.
     """
-    return col.try_cast("int")
+    return F.when(~F.contains(col, F.lit("\x7f")), col.try_cast("int"))
 
 
 def lower_equals(col: Column, value: str) -> Column:

@@ -1,12 +1,15 @@
 """Grouping, ranking and top-k operators shared by the plans.
 
-None of them gathers a group into one task: per-group extremes are found with
-partially aggregated ``min``/``max``, ranking windows run only over
+None of them gathers a group into one task: the first rows of a group are found
+part by part, ranking windows run only over
 pre-aggregated tables, and top-k uses Spark's ordered take.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +37,14 @@ def bounded_side(
     """Materialize a computed side table and tell whether it is small enough to broadcast.
 
     The table is checkpointed to the shared checkpoint folder (so it is
-    computed once and survives executor loss), then its rows are counted up
-    to the bound: ``max_rows``, lowered so that rows times the schema's row
-    width stays within ``max_bytes``.
+    computed once and survives executor loss), then its rows are compared with
+    the bound: ``max_rows``, lowered so that rows times the schema's row width
+    stays within ``max_bytes``.
     """
     checkpoint_dir(side.sparkSession)
     stored = side.checkpoint(eager=True)
     limit = min(max_rows, max_bytes // row_width(side))
-    return stored, stored.limit(limit + 1).count() <= limit
+    return stored, stored.count() <= limit
 
 
 def join_side(
@@ -52,19 +55,22 @@ def join_side(
     return F.broadcast(stored) if small else stored
 
 
-def first_per_group_with_ties(
-    df: DataFrame, keys: list[str], order_col: str, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def first_per_group_with_ties(df: DataFrame, keys: list[str], order_col: str, parts: int = 16) -> DataFrame:
     """Every row whose ``order_col`` equals the smallest value in its group; ties kept.
 
-    The smallest value per group comes from a partially aggregated ``min``;
-    the rows are then picked with a semi join against that per-group table,
-    broadcast when its checked size allows. No window over the (few, possibly
-    skewed) groups is needed, and the big side is never shuffled when the
-    group table is small. Rows with a NULL key or ``order_col`` never match.
+    Each group is dealt into ``parts`` by a hash of its rows, so one that holds
+    most rows is ranked in several tasks, and Spark drops all but the first rows
+    of each part before the shuffle too. The few rows that are left are stored
+    and compared with their group's smallest value, so the input is read once.
+    Rows with a NULL key or ``order_col`` never match.
     """
-    lows = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
-    return df.join(join_side(lows, max_rows), [*keys, order_col], "left_semi")
+    checkpoint_dir(df.sparkSession)
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts))
+    known = df.where(reduce(and_, [F.col(c).isNotNull() for c in [*keys, order_col]])).withColumn("_part", part)
+    place = F.rank().over(Window.partitionBy(*keys, "_part").orderBy(order_col))
+    first = known.withColumn("_place", place).where(F.col("_place") == 1).drop("_part", "_place").checkpoint()
+    lows = first.groupBy(*keys).agg(F.min(order_col).alias(order_col))
+    return first.join(lows, [*keys, order_col], "left_semi")
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int, position: str) -> DataFrame:
@@ -88,7 +94,9 @@ def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int |
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     part = "_range_part"
-    ranged = df.repartitionByRange(n, *order).withColumn(part, F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    # Stored, because a second run of the range partitioning may draw other bounds.
+    ranged = df.repartitionByRange(n, *order).withColumn(part, F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(name, F.rank().over(Window.partitionBy(part).orderBy(*order)))
     sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

@@ -53,21 +53,19 @@ def records_youngest_gold_per_year(records: DataFrame) -> DataFrame:
     return youngest.select(*cols, F.lit(1).alias("rank"))
 
 
-def duplicate_record_keys(records: DataFrame) -> DataFrame:
-    """Groups of two or more records sharing an exact (athlete, year, sport).
+def repeated_records(records: DataFrame) -> DataFrame:
+    """Every record whose exact (athlete, year, sport) another record has too, one row each.
 
-    ``same_counts`` is true when all records of the group carry the same
-    gold, silver, bronze and total, NULLs counting as equal: the smallest and
-    largest count tuple of the group are then equal.
+    ``records`` is the size of its group. ``same_counts`` is true when all
+    records of the group carry the same gold, silver, bronze and total, NULLs
+    counting as equal: the smallest and largest count tuple of the group are
+    then equal. Groups are joined back to their records, never gathered.
     """
-    keyed = records.where(F.col("athlete").isNotNull() & F.col("year").isNotNull() & F.col("sport").isNotNull())
+    keys = ["athlete", "year", "sport"]
     counts = F.struct(*COUNT_FIELDS)
-    groups = keyed.groupBy("athlete", "year", "sport").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sort_array(F.collect_list("record_id")).alias("record_ids"),
-        F.min(counts).eqNullSafe(F.max(counts)).alias("same_counts"),
-    )
-    return groups.where(F.col("records") >= 2)
+    groups = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"), F.min(counts).eqNullSafe(F.max(counts)).alias("same_counts"))
+    repeated = join_side(groups.where(F.col("records") >= 2))
+    return records.select("record_id", *keys).join(repeated, keys).select(*keys, "record_id", "records", "same_counts")
 
 
 def archive_reconciliation(records: DataFrame, clean: DataFrame) -> DataFrame:
@@ -129,22 +127,30 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy("record_id").agg(latest_correction()).select("record_id", "w.*")
 
 
-def apply_winners(records: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply one winning correction per record: deletes remove it, updates replace the counts."""
+def mark_winners(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """Apply one winning correction per record: an update replaces the counts, a delete sets ``deleted``.
+
+    Deleted records stay, so that a newer update can still bring one back.
+    """
     w = winners.select(
         "record_id",
         F.col("action").alias("_action"),
         *(F.col(c).alias(f"_new_{c}") for c in COUNT_FIELDS),
     )
-    joined = records.join(w, "record_id", "left")
     updated = F.col("_action") == "update"
-    out = joined.where(F.col("_action").isNull() | (F.col("_action") != "delete")).select(
+    before = F.col("deleted") if "deleted" in records.columns else F.lit(False)
+    return records.join(w, "record_id", "left").select(
         *(
             F.when(updated, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in COUNT_FIELDS else F.col(c)
             for c in ARCHIVE_COLUMNS
-        )
+        ),
+        F.coalesce(F.col("_action") == "delete", before).alias("deleted"),
     )
-    return out
+
+
+def present_records(records: DataFrame) -> DataFrame:
+    """The records that are not marked as deleted."""
+    return records.where(~F.col("deleted")).drop("deleted") if "deleted" in records.columns else records
 
 
 def apply_medal_corrections(
@@ -157,7 +163,7 @@ def apply_medal_corrections(
     allows; otherwise both sides are shuffled by ``record_id``.
     """
     winners = join_side(winning_corrections(corrections), max_broadcast_rows)
-    return apply_winners(records, winners)
+    return present_records(mark_winners(records, winners))
 
 
 def orphan_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -171,23 +177,29 @@ def corrected_medals_per_country_year(records: DataFrame, corrections: DataFrame
     return records_medals_per_country_year(apply_medal_corrections(records, corrections))
 
 
-def current_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The newest completely written version of an archive folder."""
+def current_archive(spark: SparkSession, archive_dir: str, with_deleted: bool = False) -> DataFrame:
+    """The newest completely written version of an archive folder, without the records marked as deleted."""
     path = latest_complete(spark, archive_dir, VERSION_PREFIX)
     if path is None:
         raise FileNotFoundError(f"no complete archive version under {archive_dir}")
-    return spark.read.parquet(path)
+    records = spark.read.parquet(path)
+    return records if with_deleted else present_records(records)
+
+
+def newest_version(spark: SparkSession, archive_dir: str) -> int:
+    """Number of the newest complete version of an archive folder; 0 for none."""
+    versions = complete_children(spark, archive_dir, VERSION_PREFIX)
+    return int(versions[-1][len(VERSION_PREFIX) :]) if versions else 0
 
 
-def write_archive_version(spark: SparkSession, archive: DataFrame, archive_dir: str) -> str:
-    """Write ``archive`` as the next version of ``archive_dir`` and return its path.
+def write_archive_version(spark: SparkSession, archive: DataFrame, archive_dir: str, number: int | None = None) -> str:
+    """Write ``archive`` as version ``number`` of ``archive_dir``, by default the next, and return its path.
 
     Readers use the newest version with a success marker, so a new version
     replaces the old one only once it is completely written; an interrupted
     write leaves the previous version current.
     """
-    versions = complete_children(spark, archive_dir, VERSION_PREFIX)
-    number = int(versions[-1][len(VERSION_PREFIX) :]) + 1 if versions else 1
+    number = newest_version(spark, archive_dir) + 1 if number is None else number
     target = os.path.join(archive_dir, numbered(VERSION_PREFIX, number))
     archive.write.mode("overwrite").parquet(target)
     return target

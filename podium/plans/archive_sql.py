@@ -34,15 +34,18 @@ FROM (SELECT record_id, athlete, age, year, sport, gold,
 WHERE rnk = 1
 """
 
-DUPLICATE_RECORD_KEYS = """
-SELECT athlete, year, sport, count(*) AS records, list_sort(list(record_id)) AS record_ids,
-       count(DISTINCT coalesce(CAST(gold AS VARCHAR), 'null') || '|' || coalesce(CAST(silver AS VARCHAR), 'null')
-             || '|' || coalesce(CAST(bronze AS VARCHAR), 'null') || '|' || coalesce(CAST(total AS VARCHAR), 'null')) = 1
-         AS same_counts
-FROM medal_records
-WHERE athlete IS NOT NULL AND year IS NOT NULL AND sport IS NOT NULL
-GROUP BY athlete, year, sport
-HAVING count(*) >= 2
+REPEATED_RECORDS = """
+WITH counted AS (
+  SELECT athlete, year, sport, record_id, count(*) OVER g AS records,
+         coalesce(CAST(gold AS VARCHAR), 'null') || '|' || coalesce(CAST(silver AS VARCHAR), 'null')
+         || '|' || coalesce(CAST(bronze AS VARCHAR), 'null') || '|' || coalesce(CAST(total AS VARCHAR), 'null') AS counts,
+  FROM medal_records
+  WHERE athlete IS NOT NULL AND year IS NOT NULL AND sport IS NOT NULL
+  WINDOW g AS (PARTITION BY athlete, year, sport)
+)
+SELECT athlete, year, sport, record_id, records,
+       min(counts) OVER (PARTITION BY athlete, year, sport) = max(counts) OVER (PARTITION BY athlete, year, sport) AS same_counts
+FROM counted WHERE records >= 2
 """
 
 CORRECTED_ARCHIVE_CTE = """

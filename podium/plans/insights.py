@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.grouping import global_rank, top_n_per_group
-from podium.plans.kpis import medals_per_country_year, row_count
+from podium.plans.kpis import country_year_totals, row_count
 
 # Relative standard deviation asked of the distinct-count sketch. At 1% the
 # estimate stays well inside a 5% error band for every group.
@@ -144,7 +144,7 @@ def sport_participation_by_year(m: DataFrame) -> DataFrame:
 
 def country_medal_change(m: DataFrame) -> DataFrame:
     """Each country's medal total at a games against its previous games."""
-    totals = medals_per_country_year(m)
+    totals = country_year_totals(m)
     history = Window.partitionBy("country").orderBy("year")
     return totals.select(
         "country",
@@ -157,7 +157,7 @@ def country_medal_change(m: DataFrame) -> DataFrame:
 
 def running_medal_totals_by_country(m: DataFrame) -> DataFrame:
     """Each country's cumulative medal total through each of its games."""
-    totals = medals_per_country_year(m)
+    totals = country_year_totals(m)
     upto = Window.partitionBy("country").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return totals.withColumn("running_total", F.sum("total_medals").over(upto))
 

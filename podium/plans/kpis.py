@@ -52,10 +52,14 @@ def athletes_per_sport_by_count(m: DataFrame) -> DataFrame:
 # KPI 2: medals per country and games.
 
 
+def country_year_totals(m: DataFrame) -> DataFrame:
+    """Sum of the recorded ``total`` per (country, year), in no order."""
+    return m.groupBy("country", "year").agg(F.sum("total").alias("total_medals"))
+
+
 def medals_per_country_year(m: DataFrame) -> DataFrame:
     """Sum of the recorded ``total`` per (country, year), smallest first."""
-    sums = m.groupBy("country", "year").agg(F.sum("total").alias("total_medals"))
-    return sums.orderBy("total_medals", "country", "year")
+    return country_year_totals(m).orderBy("total_medals", "country", "year")
 
 
 # KPI 3: top gold winners.
@@ -174,6 +178,29 @@ def top_country_in_sport_year(m: DataFrame, sport: str = "wrestling", year: int
     return top_k(sums, [F.desc("total_medals"), F.asc("country")], 1)
 
 
+# One summary that answers KPIs 1, 2, 6, 7 and 8.
+
+
+def games_summary(m: DataFrame) -> DataFrame:
+    """Records, medal-winning records and medals per (country, year, sport)."""
+    return m.groupBy("country", "year", "sport").agg(
+        row_count().alias("records"), F.count_if(F.col("total") >= 1).alias("medal_rows"), F.sum("total").alias("total"))
+
+
+def kpis_of_summary(summary: DataFrame) -> dict[str, DataFrame]:
+    """The KPIs that :func:`games_summary` holds, equal to their readings of the records."""
+    won = summary.where(F.col("medal_rows") > 0)
+    per_sport = lambda rows, count: rows.groupBy("sport").agg(F.sum(count).alias("athlete_count")).orderBy("sport")
+    medalists = won.select("country", "year", "sport", F.col("medal_rows").alias("athlete_count"))
+    return {
+        "athletes_per_sport": per_sport(summary, "records"),
+        "medals_per_country_year": medals_per_country_year(summary),
+        "medalists_count_asc": medalists.orderBy("country", "year", "athlete_count", "sport"),
+        "medalists_per_sport": per_sport(won, "medal_rows"),
+        "top_country_in_sport_year": top_country_in_sport_year(summary),
+    }
+
+
 # Names gathered per sport, kept distributed.
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +23,11 @@ from podium.plans import kpis, sql_report
 from podium.plans.precleaned import load_precleaned
 from podium.schema import FIELDS, MEDAL_LINES_SCHEMA, REASON_BAD_INTEGER
 
-# The eight KPIs of the DataFrame program, in their DataFrame readings.
-DATAFRAME_KPIS = {
-    "athletes_per_sport": kpis.athletes_per_sport,
-    "medals_per_country_year": kpis.medals_per_country_year,
+# The KPIs of the DataFrame program that need the records; the others come from their summary.
+RECORD_KPIS = {
     "top_gold_athletes": kpis.top_gold_athletes,
     "young_gold_athletes": kpis.young_gold_athletes,
     "youngest_gold_per_year": kpis.youngest_gold_per_year,
-    "medalists_count_asc": kpis.medalists_count_asc,
-    "medalists_per_sport": kpis.medalists_per_sport,
-    "top_country_in_sport_year": kpis.top_country_in_sport_year,
 }
 
 # The seven KPIs of the pre-cleaned program, with true counts.
@@ -54,8 +50,12 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     """Every delivered line with its outcome, shaped for one partitioned write.
 
     Clean lines carry their typed fields; rejected lines carry the raw value
-    and the reason instead. ``outcome`` is ``clean`` or ``rejected``.
+    and the reason instead. ``outcome`` is ``clean`` or ``rejected``. Lines read
+    from text files have no ``line_no``, which is then null.
     """
+    for name in ("file_name", "line_no"):
+        if name not in lines.columns:
+            lines = lines.withColumn(name, F.lit(None).cast(MEDAL_LINES_SCHEMA[name].dataType))
     outcomes = cleaning.line_outcomes(lines, keep=["file_name", "line_no", "value"])
     clean = F.col("reason").isNull()
     typed = [F.when(clean, F.col(c)).alias(c) for c in FIELDS]
@@ -146,6 +146,13 @@ def audit_from_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 CONCURRENT_WRITES = 4
 
 
+def read_answers(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
+    """The written KPI tables of a report as one, led by ``output``, the name of the table; a column that one lacks is null."""
+    answers = [n for n in sorted(outputs) if os.path.basename(os.path.dirname(outputs[n])) == "kpis" and n != "row_count_audit"]
+    tables = [spark.read.parquet(outputs[n]).select(F.lit(n).alias("output"), "*") for n in answers]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def _write_all(results: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write every result to ``<out_dir>/<name>``, several independent jobs at a time.
 
@@ -170,22 +177,22 @@ def medal_report_dataframe(spark: SparkSession, lines: DataFrame, out_dir: str)
     """
     ingest = ingest_medal_lines(spark, lines, os.path.join(out_dir, "ingest"))
     m = read_clean_records(spark, ingest["checked"], with_line=False)
-    results = {"row_count_audit": audit_from_counts(spark, ingest["counts"])}
-    results.update({name: kpi(m) for name, kpi in DATAFRAME_KPIS.items()})
+    summary = os.path.join(out_dir, "games_summary")
+    kpis.games_summary(m).write.mode("overwrite").parquet(summary)
+    results = {"row_count_audit": audit_from_counts(spark, ingest["counts"]), **kpis.kpis_of_summary(spark.read.parquet(summary))}
+    results.update({name: kpi(m) for name, kpi in RECORD_KPIS.items()})
     written = _write_all(results, os.path.join(out_dir, "kpis"))
-    return m, {**ingest, **written}
+    return m, {**ingest, "games_summary": summary, **written}
 
 
-def medal_report_sql(
-    spark: SparkSession, lines: DataFrame, out_dir: str, view: str = sql_report.VIEW
-) -> tuple[DataFrame, dict[str, str]]:
-    """The SQL report: clean and type the lines, register them as a view, answer the KPIs in SQL."""
+def medal_report_sql(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """The SQL report: clean and type the lines, register them as view ``medals``, answer the KPIs in SQL."""
     ingest = ingest_medal_lines(spark, lines, os.path.join(out_dir, "ingest"))
-    sql_report.register_view(read_clean_records(spark, ingest["checked"], with_line=False), view)
+    sql_report.register_view(read_clean_records(spark, ingest["checked"], with_line=False))
     results = {"row_count_audit": audit_from_counts(spark, ingest["counts"])}
     results.update(sql_report.sql_kpis(spark))
     written = _write_all(results, os.path.join(out_dir, "kpis"))
-    return spark.table(view), {**ingest, **written}
+    return spark.table(sql_report.VIEW), {**ingest, **written}
 
 
 def medal_report_precleaned(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, str]]:

@@ -17,6 +17,12 @@ from podium.session import work_dir
 from podium.sources.tables import read_table
 
 
+# Columns of all KPI tables of a report, read back as one.
+REPORT_COLUMNS = (
+    "output", "athlete", "age", "country", "year", "sport", "gold", "rank", "athlete_count", "total_medals", "total_gold",
+)
+
+
 def medal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw delivered lines table."""
     return read_table(spark, tables_dir, "medal_lines")
@@ -342,23 +348,21 @@ def records_youngest_gold_per_year(spark: SparkSession, tables_dir: str) -> Data
     return archive.records_youngest_gold_per_year(records_table(spark, tables_dir))
 
 
-def duplicate_record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive records repeating an (athlete, year, sport) under different ids."""
-    return archive.duplicate_record_keys(records_table(spark, tables_dir))
+    return archive.repeated_records(records_table(spark, tables_dir))
 
 
 def apply_medal_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the corrected archive as a new version and return it.
+    """Write the corrected archive as the first version of a new archive folder and return it.
 
-    The archive is first copied into a fresh archive folder under the shared
-    checkpoint folder; the correction feed is then applied as the next
-    version, and corrections naming unknown records are reported beside it.
+    Corrections naming unknown records are reported beside it.
     """
     base = work_dir(spark, "medal-archive")
-    archive_dir = f"{base}/archive"
-    archive.write_archive_version(spark, records_table(spark, tables_dir), archive_dir)
-    result = archive.correct_archive(spark, archive_dir, corrections_table(spark, tables_dir), f"{base}/orphans")
-    return spark.read.parquet(result["archive"])
+    records, corrections = records_table(spark, tables_dir), corrections_table(spark, tables_dir)
+    archive.orphan_corrections(records, corrections).write.parquet(f"{base}/orphans")
+    corrected = archive.apply_medal_corrections(records, corrections)
+    return spark.read.parquet(archive.write_archive_version(spark, corrected, f"{base}/archive"))
 
 
 def archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,6 +390,12 @@ def medal_report_dataframe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records
 
 
+def medal_report_dataframe_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the DataFrame report program; returns the rows of all KPI tables that it wrote."""
+    _, outputs = reports.medal_report_dataframe(spark, medal_lines(spark, tables_dir), work_dir(spark, "medal-report-df"))
+    return reports.read_answers(spark, outputs).select(*REPORT_COLUMNS)
+
+
 def medal_report_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the SQL report program; returns the records behind its view."""
     records, _ = reports.medal_report_sql(spark, medal_lines(spark, tables_dir), work_dir(spark, "medal-report-sql"))

@@ -3,7 +3,7 @@
 Delivered files land in an incoming folder as Parquet files with the
 columns of ``medal_lines`` (file_name, line_no, received_at, value), one
 landing file per delivered file. The file source takes the oldest files
-first, ``max_files_per_trigger`` at a time, and never splits a file across
+first, at most ``max_files_per_trigger`` at a time if that is given, and never splits a file across
 micro-batches, so per-file results are final once the file is processed.
 
 Exactly-once output: every job keeps its progress and state in a checkpoint
@@ -32,26 +32,25 @@ from podium.storage import complete_children, latest_complete, numbered
 BATCH_PREFIX = "batch="
 
 
-def delivered_lines_stream(spark: SparkSession, incoming_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, schema, incoming_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(incoming_dir)
+
+
+def delivered_lines_stream(spark: SparkSession, incoming_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of delivered lines, oldest landing files first.
 
     ``incoming_dir`` is a folder of landing files or a glob such as
     ``/landing/*`` when each delivery lands in its own folder.
     """
-    return (
-        spark.readStream.schema(MEDAL_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(incoming_dir)
-    )
+    return _file_stream(spark, MEDAL_LINES_SCHEMA, incoming_dir, max_files_per_trigger)
 
 
-def corrections_stream(spark: SparkSession, incoming_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def corrections_stream(spark: SparkSession, incoming_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of corrections, in whatever order their files land."""
-    return (
-        spark.readStream.schema(CORRECTIONS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(incoming_dir)
-    )
+    return _file_stream(spark, CORRECTIONS_SCHEMA, incoming_dir, max_files_per_trigger)
 
 
 def _batch_writer(out_dir: str, build: Callable[[DataFrame], dict[str, DataFrame]]):
@@ -65,6 +64,9 @@ def _batch_writer(out_dir: str, build: Callable[[DataFrame], dict[str, DataFrame
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Keeps state on local disk besides memory; for state that grows with the data.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(
@@ -74,26 +76,30 @@ def _start(
     output_mode: str,
     available_now: bool,
     state_partitions: int | None = None,
+    large_state: bool = False,
 ) -> StreamingQuery:
     """Start a foreachBatch query; ``available_now`` processes what has landed and stops.
 
     A stateful query keeps its number of state partitions for its whole
     life (it is recorded in the checkpoint on the first run), and adaptive
-    execution cannot coalesce them. ``state_partitions`` sets that number for
-    this query only: the stream copies the session settings when it starts,
-    so the session's own setting is restored right after.
+    execution cannot coalesce them. ``state_partitions`` sets that number, and
+    ``large_state`` a state store that spills to disk, for this query only: the
+    stream copies the session settings when it starts, so the session's own
+    settings are restored right after.
     """
     w = stream.writeStream.foreachBatch(writer).outputMode(output_mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    if state_partitions is None:
-        return w.start()
     conf = stream.sparkSession.conf
-    previous = conf.get(SHUFFLE_PARTITIONS)
-    conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    own = {SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+    own |= {STATE_STORE: ROCKSDB} if large_state else {}
+    previous = {name: conf.get(name) for name in own}
     try:
+        for name, value in own.items():
+            conf.set(name, value)
         return w.start()
     finally:
-        conf.set(SHUFFLE_PARTITIONS, previous)
+        for name, value in previous.items():
+            conf.set(name, value)
 
 
 def _read_batches(spark: SparkSession, base: str) -> DataFrame | None:
@@ -250,7 +256,7 @@ def start_dedup(
     """
     first = F.min(F.struct("received_at", "file_name", "line_no")).alias("first")
     agg = stream.groupBy("value").agg(first)
-    return _start(agg, _snapshot_writer(out_dir), checkpoint, "update", available_now, state_partitions)
+    return _start(agg, _snapshot_writer(out_dir), checkpoint, "update", available_now, state_partitions, large_state=True)
 
 
 DEDUP_SCHEMA = "file_name string, line_no int, received_at timestamp, value string"
@@ -287,4 +293,25 @@ def read_corrected_archive(spark: SparkSession, records: DataFrame, out_dir: str
     if touched is None:
         return records.select(*archive.ARCHIVE_COLUMNS)
     winners = touched.groupBy("record_id").agg(F.max("w").alias("w")).select("record_id", "w.*")
-    return archive.apply_winners(records, winners)
+    return archive.present_records(archive.mark_winners(records, winners))
+
+
+def fold_corrections(spark: SparkSession, archive_dir: str, out_dir: str) -> DataFrame:
+    """Write the corrections received since the last fold into a new archive version; returns the current archive.
+
+    The archive as it was before the first correction is version 1, and the
+    version that holds batch N is N + 2, so a fold that is repeated after a
+    failure writes the same version again. The stream's state remembers each
+    record's winning correction, so an older one that arrives after a fold
+    writes the same winner once more and changes nothing. Nothing else may write
+    versions into this archive folder.
+    """
+    folded = archive.newest_version(spark, archive_dir) - 2
+    batches = complete_children(spark, out_dir, BATCH_PREFIX)
+    new = [b for b in batches if int(b[len(BATCH_PREFIX) :]) > folded]
+    if new:
+        touched = spark.read.parquet(*(os.path.join(out_dir, b) for b in new))
+        winners = touched.groupBy("record_id").agg(F.max("w").alias("w")).select("record_id", "w.*")
+        current = archive.mark_winners(archive.current_archive(spark, archive_dir, with_deleted=True), winners)
+        archive.write_archive_version(spark, current, archive_dir, int(new[-1][len(BATCH_PREFIX) :]) + 2)
+    return archive.current_archive(spark, archive_dir)

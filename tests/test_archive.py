@@ -73,7 +73,7 @@ def test_versions_and_rerun(spark, records, corrections, scratch):
 def test_records_queries_handle_nulls(records):
     assert archive.records_young_gold_athletes(records).collect()[0][0] == 1
     youngest = [(r.record_id, r.age) for r in archive.records_youngest_gold_per_year(records).collect()]
-    assert sorted(youngest) == [(1, 15), (4, 19)] or sorted(youngest) == [(1, 15)]
+    assert youngest == [(1, 15)]
     per_country = {(r.country, r.year): r.total_medals for r in archive.records_medals_per_country_year(records).collect()}
     assert per_country[("Arland", 2012)] is None
     assert per_country[(None, None)] == 1
@@ -87,5 +87,5 @@ def test_duplicate_keys_compare_counts_with_nulls_equal(spark):
         (4, "Bo", 20, "B", 2012, "Diving", 2, 0, 0, 2),
         (5, "Cy", 20, "C", 2012, "Diving", 1, 0, 0, 1),
     ]
-    got = {(r.athlete, tuple(r.record_ids), r.same_counts) for r in archive.duplicate_record_keys(archive_frame(spark, rows)).collect()}
-    assert got == {("Ana", (1, 2), True), ("Bo", (3, 4), False)}
+    got = {(r.athlete, r.record_id, r.records, r.same_counts) for r in archive.repeated_records(archive_frame(spark, rows)).collect()}
+    assert got == {("Ana", 1, 2, True), ("Ana", 2, 2, True), ("Bo", 3, 2, False), ("Bo", 4, 2, False)}

@@ -30,8 +30,8 @@ def youngest_by_hand(rows):
 @given(rows_strategy)
 def test_first_per_group_keeps_every_tie(spark, rows):
     df = spark.createDataFrame(rows, "id int, g string, age int")
-    for bound in (1_000, 0):
-        got = sorted(r.id for r in first_per_group_with_ties(df, ["g"], "age", max_rows=bound).collect())
+    for parts in (1, 16):
+        got = sorted(r.id for r in first_per_group_with_ties(df, ["g"], "age", parts).collect())
         assert got == youngest_by_hand(rows)
 
 

@@ -55,10 +55,11 @@ def test_aggregates_combine_before_the_shuffle(spark, tables):
     assert "partial_sum" in text
 
 
-def test_youngest_per_year_needs_no_window(spark, tables):
-    text = plan(q.youngest_gold_per_year(spark, tables))
-    assert "Window" not in text
-    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+def test_youngest_per_year_and_medal_table_parse_lines_once(spark, tables):
+    """Both store the few rows they compare, so the returned plan no longer reads the raw lines."""
+    for query in (q.youngest_gold_per_year, q.youngest_gold_per_year_sport, q.medal_table_by_country):
+        text = plan(query(spark, tables))
+        assert "split(" not in text and "Scan ExistingRDD" in text
 
 
 def test_report_reads_prune_years_and_columns(spark, tables, scratch):
@@ -79,7 +80,15 @@ def test_global_rank_matches_a_single_window(spark):
     for parts in (1, 3, 8):
         got = {r.id: r.r for r in global_rank(df, order, "r", parts).collect()}
         assert got == expected
-    assert "rangepartitioning" in plan(global_rank(df, order, "r", 4))
+    # The range partitions are stored, so both halves of the plan see the same ones.
+    assert plan(global_rank(df, order, "r", 4)).count("Scan ExistingRDD") == 2
+
+
+def test_global_rank_of_many_rows(spark):
+    """More rows than range partitioning samples."""
+    df = spark.range(100_000).select("id", F.pmod(F.xxhash64("id"), F.lit(60_000)).alias("a"))
+    got = global_rank(df, [F.desc("a")], "r", 8).join(df.withColumn("e", F.rank().over(Window.orderBy(F.desc("a")))), ["id", "a"])
+    assert got.count() == 100_000 and got.where("r != e").count() == 0
 
 
 def test_reconciliation_aggregates_both_sides_before_the_join(spark, tables):

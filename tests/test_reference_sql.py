@@ -68,7 +68,7 @@ CASES = [
     (q.records_top_gold_athletes, archive_sql.RECORDS_TOP_GOLD_ATHLETES, True),
     (q.records_young_gold_athletes, archive_sql.RECORDS_YOUNG_GOLD_ATHLETES, True),
     (q.records_youngest_gold_per_year, archive_sql.RECORDS_YOUNGEST_GOLD_PER_YEAR, False),
-    (q.duplicate_record_keys, archive_sql.DUPLICATE_RECORD_KEYS, False),
+    (q.repeated_records, archive_sql.REPEATED_RECORDS, False),
     (q.archive_reconciliation, archive_sql.ARCHIVE_RECONCILIATION, False),
     (q.apply_medal_corrections, archive_sql.APPLY_MEDAL_CORRECTIONS, False),
     (q.corrected_medals_per_country_year, archive_sql.CORRECTED_MEDALS_PER_COUNTRY_YEAR, True),

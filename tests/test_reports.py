@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from podium.operators import cleaning
 from podium.plans import kpis, lines, reports
 from podium.plans.precleaned import load_precleaned
@@ -54,8 +56,13 @@ def test_dataframe_report_outputs(spark, delivered, scratch):
     assert records.columns == list(m.columns)
     assert same(records) == same(m)
     assert table(spark, outputs["row_count_audit"]) == same(lines.row_count_audit(delivered))
-    for name, kpi in reports.DATAFRAME_KPIS.items():
-        assert table(spark, outputs[name]) == same(kpi(m)), name
+    names = {*reports.RECORD_KPIS, *kpis.kpis_of_summary(kpis.games_summary(m))}
+    assert len(names) == 8
+    for name in names:
+        assert table(spark, outputs[name]) == same(getattr(kpis, name)(m)), name
+    answers = reports.read_answers(spark, outputs)
+    assert {r.output: r.n for r in answers.groupBy("output").agg(F.count("*").alias("n")).collect()} == {
+        name: n for name in names if (n := spark.read.parquet(outputs[name]).count())}
 
 
 def test_sql_report_outputs(spark, delivered, scratch):

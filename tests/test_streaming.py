@@ -89,3 +89,37 @@ def test_readers_before_the_first_batch(spark, scratch):
     ]
     assert jobs.read_dedup(spark, scratch).count() == 0
     assert jobs.read_running_kpi(spark, scratch, "sport string, athlete_count bigint").count() == 0
+
+
+def test_corrections_fold_into_the_archive(spark, scratch):
+    """A fold writes a new version; a correction that arrives afterwards wins only if it is newer."""
+    records = archive_frame(spark, [(i, "Ana", 20, "A", 2008, "Rowing", 1, 0, 0, 1) for i in (1, 2, 3, 4)])
+    archive_dir, incoming = f"{scratch}/archive", os.path.join(scratch, "in")
+    archive.write_archive_version(spark, records, archive_dir)
+    newer = corrections_frame(spark, [(11, 1, 9, "update", 4, 0, 0, 4), (12, 2, 7, "delete", None, None, None, None), (16, 4, 2, "delete", None, None, None, None)])
+    later = corrections_frame(spark, [(10, 1, 5, "update", 3, 0, 0, 3), (13, 2, 3, "update", 9, 9, 9, 27), (17, 4, 8, "update", 5, 0, 0, 5), (14, 3, 1, "update", 2, 0, 0, 2)])
+    for i, feed in enumerate((newer, later)):
+        land(spark, feed, incoming, f"c{i}")
+        run(jobs.start_corrections(jobs.corrections_stream(spark, glob(incoming)), f"{scratch}/out", f"{scratch}/chk"))
+        current = jobs.fold_corrections(spark, archive_dir, f"{scratch}/out")
+        assert archive.newest_version(spark, archive_dir) == i + 2
+    assert sorted((r.record_id, r.gold) for r in current.collect()) == [(1, 4), (3, 2), (4, 5)]
+    assert sorted(jobs.fold_corrections(spark, archive_dir, f"{scratch}/out").collect()) == sorted(current.collect())
+
+
+def test_file_audit_and_every_running_kpi_resume(spark, scratch):
+    incoming = os.path.join(scratch, "in")
+    files = [lines_frame(spark, GOLDEN_LINES[:10], "a.csv"), lines_frame(spark, GOLDEN_LINES[4:], "b.csv")]
+    names = ("medalists_per_sport", "medals_per_country_year", "top_country_in_sport_year")
+    for i, df in enumerate(files):
+        land(spark, df, incoming, f"f{i}")
+        stream = lambda: jobs.delivered_lines_stream(spark, glob(incoming))
+        run(jobs.start_file_audit(stream(), f"{scratch}/audit", f"{scratch}/achk"))
+        for name in names:
+            run(jobs.start_running_kpi(stream(), name, f"{scratch}/{name}", f"{scratch}/{name}-chk"))
+    assert {r.file_name: r.lines for r in jobs.read_file_audit(spark, f"{scratch}/audit").collect()} == {"a.csv": 10, "b.csv": 12}
+    m = cleaning.clean_records(files[0].unionByName(files[1]), keep=[])
+    for name in names:
+        expected = getattr(kpis, name)(m)
+        got = jobs.read_running_kpi(spark, f"{scratch}/{name}", expected.schema.simpleString()[7:-1])
+        assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
