@@ -92,7 +92,7 @@ def output_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots
     left = F.when(F.col("pass") < F.col("whole"), words).otherwise(F.col("rest")) - F.col("slot") * block
     return slots.select(
         "source_key", taken.alias("block"), F.pmod(F.xxhash64(key, F.lit("shard"), "slot"), "shards").alias("shard"),
-        "pass", "slot", F.least(left, block).alias("length")).repartition("source_key", "block")
+        "pass", "slot", F.least(left, block).alias("length"))
 
 
 def place_documents(docs: DataFrame, weights: Sequence[float], share: float, repeats: float, id_col: str, source_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +128,8 @@ def taken_pieces(placed: DataFrame, slots: DataFrame, block_words: int = BLOCK_W
     parts = placed.withColumn("block", F.explode(reach))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("length"))
-    met = parts.join(slots, ["source_key", "block"], "left")
+    # Both sides grow with the corpus, which the planner can't tell from the few rows that slots are made of.
+    met = parts.join(slots.hint("merge"), ["source_key", "block"], "left")
     return met.withColumn("first", begin - F.col("start")).withColumn("number", F.greatest(end - begin, F.lit(0)))
 
 

@@ -141,7 +141,7 @@ def close_pairs(prints: DataFrame, print_col: str, node_col: str, max_bits: int
         (F.array_max("step") == 0).alias("same") & (F.array_min("step") == 0),
         F.col("prints").alias("other_prints"), F.col("nodes").alias("other_nodes"))
     near = near.toDF("counts", "other_part", "same", "other_prints", "other_nodes")
-    pairs = tiles.join(near, "counts").where("not same or part <= other_part")
+    pairs = tiles.join(near.hint("merge"), "counts").where("not same or part <= other_part")
     return pairs.select("prints", "nodes", "other_prints", "other_nodes").mapInArrow(_compare(max_bits), "a bigint, b bigint")
 
 
