@@ -102,4 +102,4 @@ def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int |
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(part, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     ranked = local.join(F.broadcast(offsets), part)
-    return ranked.withColumn(name, (F.col(name) + F.col("_offset")).cast("int")).drop(part, "_offset")
+    return ranked.withColumn(name, F.col(name) + F.col("_offset")).drop(part, "_offset")

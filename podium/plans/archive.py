@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.operators.grouping import first_per_group_with_ties, join_side, top_k
-from podium.schema import ARCHIVE_SCHEMA
+from podium.operators.grouping import first_per_group_with_ties, global_rank, join_side, top_k
+from podium.schema import ARCHIVE_SCHEMA, FIELDS
 from podium.storage import complete_children, latest_complete, numbered
 
 COUNT_FIELDS = ("gold", "silver", "bronze", "total")
@@ -166,6 +166,63 @@ def apply_medal_corrections(
     return present_records(mark_winners(records, winners))
 
 
+def medal_record_history(records: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every state that each record has had: its counts with the span of time in which they stood.
+
+    The first state has no ``valid_from`` and the archive's counts. A correction
+    ends the state before it; an update begins another, a delete none. Of
+    corrections made at the same time the one with the largest id counts. States
+    are laid out from the corrections alone, so the archive meets them in one join.
+    """
+    what = F.struct("correction_id", F.lower(F.trim("action")).alias("action"), *COUNT_FIELDS)
+    changes = corrections.groupBy("record_id", "changed_at").agg(F.max(what).alias("w"))
+    in_time = Window.partitionBy("record_id").orderBy("changed_at")
+    updated = F.col("w.action") == "update"
+    changes = changes.select(
+        "record_id", "changed_at", "w", F.lead("changed_at").over(in_time).alias("next"), F.row_number().over(in_time).alias("place"),
+        F.count_if(updated).over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("updates"))
+    none = F.lit(None)
+    first = F.struct(F.lit(1).alias("version"), none.cast("timestamp").alias("valid_from"), F.col("changed_at").alias("valid_to"),
+                     *(none.cast("int").alias(f"_new_{c}") for c in COUNT_FIELDS))
+    later = F.struct((F.col("updates") + 1).cast("int").alias("version"), F.col("changed_at").alias("valid_from"), F.col("next").alias("valid_to"),
+                     *(F.col(f"w.{c}").alias(f"_new_{c}") for c in COUNT_FIELDS))
+    begun = F.array_compact(F.array(F.when(F.col("place") == 1, first), F.when(updated, later)))
+    states = changes.select("record_id", F.inline(begun))
+    version = F.coalesce("version", F.lit(1))
+    return records.join(states, "record_id", "left").select(
+        "record_id", version.alias("version"), "valid_from", "valid_to", "athlete", "country", "year", "sport",
+        *(F.when(version == 1, F.col(c)).otherwise(F.col(f"_new_{c}")).alias(c) for c in COUNT_FIELDS))
+
+
+def new_records(records: DataFrame, clean: DataFrame) -> DataFrame:
+    """The delivered records whose athlete, year and sport (in any case) the archive does not hold, one for each.
+
+    The line received last stands for its key; ties go to the last file by name,
+    then to the last line. ``clean`` needs file_name, line_no and received_at.
+    """
+    keys = ["athlete", "year", "_sport"]
+    line = F.struct("received_at", "file_name", "line_no", *FIELDS)
+    last = clean.groupBy("athlete", "year", F.lower("sport").alias("_sport")).agg(F.max(line).alias("line"))
+    known = records.select("athlete", "year", F.lower("sport").alias("_sport"))
+    return last.join(known, keys, "left_anti").select("line.file_name", "line.line_no", *(f"line.{c}" for c in FIELDS))
+
+
+def load_new_records(spark: SparkSession, records: DataFrame, clean: DataFrame, archive_dir: str, added_dir: str) -> DataFrame:
+    """Write ``records`` and the new delivered ones as the next version of an archive; return what was added.
+
+    Added records get the ids that follow the largest one. They are written to
+    ``added_dir`` too, with the lines they came from. Loading the same lines
+    into the new version adds nothing.
+    """
+    largest = records.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
+    order = [F.col("athlete"), F.col("year"), F.lower("sport")]
+    ranked = global_rank(new_records(records, clean), order, "record_id")
+    ranked.withColumn("record_id", F.col("record_id") + largest).withColumn("loaded_at", F.current_timestamp()).write.parquet(added_dir)
+    added = spark.read.parquet(added_dir)
+    write_archive_version(spark, records.unionByName(added.drop("file_name", "line_no")), archive_dir)
+    return added
+
+
 def orphan_corrections(records: DataFrame, corrections: DataFrame) -> DataFrame:
     """Corrections naming a record that the archive does not hold."""
     ids = records.select("record_id")

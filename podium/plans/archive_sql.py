@@ -98,3 +98,30 @@ SELECT coalesce(d.athlete, a.athlete) AS athlete, coalesce(d.year, a.year) AS ye
 FROM delivered d FULL OUTER JOIN archived a
   ON d.athlete = a.athlete AND d.year = a.year AND d.sport = a.sport
 """
+
+MEDAL_RECORD_HISTORY = """
+WITH changes AS (
+  SELECT record_id, changed_at, lower(trim(action)) AS action, gold, silver, bronze, total
+  FROM (SELECT DISTINCT * FROM medal_corrections)
+  QUALIFY row_number() OVER (PARTITION BY record_id, changed_at ORDER BY correction_id DESC) = 1
+),
+states AS (
+  SELECT record_id, CAST(NULL AS TIMESTAMPTZ) AS valid_from, 'update' AS action, gold, silver, bronze, total FROM medal_records
+  UNION ALL
+  SELECT record_id, changed_at, action, gold, silver, bronze, total FROM changes WHERE record_id IN (SELECT record_id FROM medal_records)
+),
+spans AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY record_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM states
+)
+SELECT s.record_id, CAST(row_number() OVER (PARTITION BY s.record_id ORDER BY valid_from NULLS FIRST) AS INTEGER) AS version,
+       valid_from, valid_to, athlete, country, year, sport, s.gold, s.silver, s.bronze, s.total
+FROM spans s JOIN medal_records r ON s.record_id = r.record_id
+WHERE s.action = 'update'
+"""
+
+LOAD_LINES_INTO_ARCHIVE = CLEAN_RECORDS_CTE + """
+SELECT c.file_name, c.line_no, athlete, age, country, year, date, sport, gold, silver, bronze, total
+FROM clean c JOIN (SELECT file_name, line_no, received_at FROM medal_lines) l ON c.file_name = l.file_name AND c.line_no = l.line_no
+WHERE NOT EXISTS (SELECT 1 FROM medal_records r WHERE r.athlete = c.athlete AND r.year = c.year AND lower(r.sport) = lower(c.sport))
+QUALIFY row_number() OVER (PARTITION BY athlete, year, lower(sport) ORDER BY l.received_at DESC, c.file_name DESC, c.line_no DESC) = 1
+"""

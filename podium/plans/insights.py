@@ -9,11 +9,14 @@ country or year cannot pile the records of a large group into one task.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.grouping import global_rank, top_n_per_group
 from podium.plans.kpis import country_year_totals, row_count
+from podium.session import checkpoint_dir
 
 # Relative standard deviation asked of the distinct-count sketch. At 1% the
 # estimate stays well inside a 5% error band for every group.
@@ -76,7 +79,7 @@ def medal_table_by_country(m: DataFrame) -> DataFrame:
     )
     standing = [F.desc("gold"), F.desc("silver"), F.desc("bronze")]
     placed = global_rank(sums, standing, "place")
-    return placed.select("country", "gold", "silver", "bronze", "total", "place").orderBy("place", "country")
+    return placed.select("country", "gold", "silver", "bronze", "total", F.col("place").cast("int")).orderBy("place", "country")
 
 
 def athlete_career_summary(m: DataFrame) -> DataFrame:
@@ -186,3 +189,41 @@ def sport_name_variants(m: DataFrame) -> DataFrame:
         row_count().alias("n_variants"),
     )
     return groups.where(F.col("n_variants") >= 2).select("sport_key", "variants", "records")
+
+
+def medal_summary_cube(m: DataFrame) -> DataFrame:
+    """Records, athletes and medals per (country, year, sport), with every subtotal; a pooled column is NULL.
+
+    Athletes are counted exactly. The records are first summed per athlete,
+    then per athlete in each pool, so that counting distinct names is counting
+    rows and every step combines before its shuffle. No records give no rows.
+    """
+    keys = ["country", "year", "sport"]
+    medal = F.count_if(F.col("total") >= 1)
+    by_athlete = m.groupBy(*keys, "athlete").agg(
+        F.count(F.lit(1)).alias("records"), medal.alias("medal_records"), F.sum("gold").alias("total_gold"), F.sum("total").alias("total_medals"))
+    pools = [[*pool, "athlete"] for size in range(len(keys) + 1) for pool in combinations(keys, size)]
+    sums = ["records", "medal_records", "total_gold", "total_medals"]
+    pooled = by_athlete.groupingSets(pools, *keys, "athlete").agg(*(F.sum(c).alias(c) for c in sums))
+    cube = pooled.groupBy(*keys).agg(F.count(F.lit(1)).alias("athletes"), *(F.sum(c).alias(c) for c in sums))
+    return cube.select(*keys, "records", "medal_records", "athletes", "total_gold", "total_medals")
+
+
+def resolve_athletes(m: DataFrame, row_keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """The person behind every record: different people of one name and country are told apart by birth year.
+
+    A record gives its athlete's birth year within one, as a birthday may fall
+    before or after the games. Birth years of a name and country that follow
+    each other by at most one belong to one person, named by the smallest.
+
+    The windows see each birth year once, however many records it has. The
+    records are stored first, so the lines are parsed once.
+    """
+    checkpoint_dir(m.sparkSession)
+    name, born = ["athlete", "country"], F.col("year").cast("long") - F.col("age")
+    rows = m.select(*row_keys, *name, born.alias("_born")).checkpoint()
+    by_birth = Window.partitionBy(*name).orderBy("_born")
+    near = F.col("_born") - F.lag("_born").over(by_birth) <= 1
+    years = rows.select(*name, "_born").distinct().withColumn("_first", F.when(near, None).otherwise(F.col("_born")))
+    people = years.select(*name, "_born", F.max("_first").over(by_birth).alias("person_birth_year"))
+    return rows.join(people, [*name, "_born"]).select(*row_keys, *name, "person_birth_year")

@@ -89,3 +89,25 @@ SELECT lower(sport) AS sport_key, list_sort(list(DISTINCT sport)) AS variants, c
 FROM clean GROUP BY lower(sport)
 HAVING count(DISTINCT sport) >= 2
 """
+
+MEDAL_SUMMARY_CUBE = CLEAN_RECORDS_CTE + """
+SELECT country, year, sport, count(*) AS records, count(*) FILTER (total >= 1) AS medal_records,
+       count(DISTINCT athlete) AS athletes, CAST(sum(gold) AS BIGINT) AS total_gold, CAST(sum(total) AS BIGINT) AS total_medals
+FROM clean GROUP BY CUBE (country, year, sport) HAVING count(*) > 0
+"""
+
+RESOLVE_ATHLETES = CLEAN_RECORDS_CTE + """,
+steps AS (
+  SELECT file_name, line_no, athlete, country, CAST(year AS BIGINT) - age AS born,
+         CAST(year AS BIGINT) - age - lag(CAST(year AS BIGINT) - age)
+           OVER (PARTITION BY athlete, country ORDER BY CAST(year AS BIGINT) - age, file_name, line_no) AS step
+  FROM clean
+),
+persons AS (
+  SELECT *, count(*) FILTER (step IS NULL OR step > 1)
+           OVER (PARTITION BY athlete, country ORDER BY born, file_name, line_no ROWS UNBOUNDED PRECEDING) AS person
+  FROM steps
+)
+SELECT file_name, line_no, athlete, country, min(born) OVER (PARTITION BY athlete, country, person) AS person_birth_year
+FROM persons
+"""

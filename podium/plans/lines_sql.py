@@ -178,3 +178,11 @@ SELECT file_name, reason, count(*) AS lines
 FROM line_outcomes WHERE reason IS NOT NULL
 GROUP BY file_name, reason ORDER BY file_name, reason
 """
+
+PRECLEANED_EXTRACT = CLEAN_RECORDS_CTE + r"""
+SELECT concat_ws(',', athlete, age, country, year,
+                 CASE WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                      THEN concat_ws('-', date[7:10], date[4:5], date[1:2]) ELSE date END,
+                 sport, gold, silver, bronze, total) AS value
+FROM clean
+"""

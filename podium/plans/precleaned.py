@@ -47,3 +47,13 @@ def load_precleaned(lines: DataFrame, key: str = "line_no") -> DataFrame:
         for i, name in enumerate(FIELDS)
     ]
     return checked.select(*keys, *typed)
+
+
+def extract_lines(clean: DataFrame) -> DataFrame:
+    """Clean records as lines of the extract: ten fields joined by commas, plain integers, ISO dates.
+
+    A date of the form DD/MM/YYYY is rearranged without a calendar check; other
+    date texts stay. ``load_precleaned`` reads every line back.
+    """
+    date = F.regexp_replace("date", r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
+    return clean.select(F.concat_ws(",", *(date if c == "date" else F.col(c).cast("string") for c in FIELDS)).alias("value"))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators import cleaning
 from podium.plans import archive, insights, kpis, lines, reports, sql_report
+from podium.plans.precleaned import extract_lines
 from podium.plans.precleaned import load_precleaned as _type_precleaned
 from podium.session import work_dir
 from podium.sources.tables import read_table
+from podium.sources.text import scan_lines
 
 
 # Columns of all KPI tables of a report, read back as one.
@@ -320,6 +322,16 @@ def sport_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.sport_name_variants(clean(spark, tables_dir))
 
 
+def medal_summary_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, athletes and medals per country, games and sport, with all subtotals."""
+    return insights.medal_summary_cube(clean(spark, tables_dir))
+
+
+def resolve_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind every clean record, told apart by birth year."""
+    return insights.resolve_athletes(clean(spark, tables_dir, keep=["file_name", "line_no"]))
+
+
 # The typed archive and its corrections.
 
 
@@ -365,6 +377,19 @@ def apply_medal_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(archive.write_archive_version(spark, corrected, f"{base}/archive"))
 
 
+def medal_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that each archive record has had under the correction feed."""
+    return archive.medal_record_history(records_table(spark, tables_dir), corrections_table(spark, tables_dir))
+
+
+def load_lines_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the archive with the delivered records it lacks as a new archive; returns those records."""
+    base = work_dir(spark, "medal-archive")
+    delivered = clean(spark, tables_dir, keep=["file_name", "line_no", "received_at"])
+    added = archive.load_new_records(spark, records_table(spark, tables_dir), delivered, f"{base}/archive", f"{base}/added")
+    return added.drop("record_id", "loaded_at")
+
+
 def archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered clean records against the archive per (athlete, year, sport)."""
     return archive.archive_reconciliation(records_table(spark, tables_dir), clean(spark, tables_dir))
@@ -396,6 +421,15 @@ def medal_report_dataframe_outputs(spark: SparkSession, tables_dir: str) -> Data
     return reports.read_answers(spark, outputs).select(*REPORT_COLUMNS)
 
 
+def build_precleaned_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean records as a text extract and run the pre-cleaned report on it; returns its lines."""
+    base = work_dir(spark, "precleaned-extract")
+    extract_lines(clean(spark, tables_dir)).write.text(f"{base}/extract")
+    written = scan_lines(spark, f"{base}/extract")
+    reports.medal_report_precleaned(spark, written, f"{base}/report")
+    return written
+
+
 def medal_report_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the SQL report program; returns the records behind its view."""
     records, _ = reports.medal_report_sql(spark, medal_lines(spark, tables_dir), work_dir(spark, "medal-report-sql"))

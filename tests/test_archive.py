@@ -6,8 +6,9 @@ import os
 
 import pytest
 
+from podium.operators import cleaning
 from podium.plans import archive
-from tests.frames import archive_frame, corrections_frame
+from tests.frames import RECEIVED, archive_frame, corrections_frame, lines_frame
 
 # Archive rows and corrections made up for the test.
 RECORDS = [
@@ -89,3 +90,23 @@ def test_duplicate_keys_compare_counts_with_nulls_equal(spark):
     ]
     got = {(r.athlete, r.record_id, r.records, r.same_counts) for r in archive.repeated_records(archive_frame(spark, rows)).collect()}
     assert got == {("Ana", 1, 2, True), ("Ana", 2, 2, True), ("Bo", 3, 2, False), ("Bo", 4, 2, False)}
+
+
+def test_loading_lines_twice_adds_them_once(spark, records, scratch):
+    lines = lines_frame(spark, ["Ana,15,Arland,2008,d08,SWIMMING,2,0,0,2", "Mo,30,Arland,2008,d08,Diving,0,1,0,1", "Mo,31,Arland,2008,d08,diving,0,1,0,1", "Ny,20,Borvia,2012,d12,Rowing,1,0,0,1"])
+    clean = cleaning.clean_records(lines, keep=["file_name", "line_no", "received_at"])
+    archive_dir = os.path.join(scratch, "archive")
+    added = archive.load_new_records(spark, records, clean, archive_dir, os.path.join(scratch, "added1"))
+    assert sorted((r.record_id, r.athlete, r.age, r.line_no) for r in added.collect()) == [(6, "Mo", 31, 3), (7, "Ny", 20, 4)]
+    current = archive.current_archive(spark, archive_dir)
+    assert current.columns == records.columns and current.count() == 7 and current.exceptAll(records).count() == 2
+    assert archive.load_new_records(spark, current, clean, archive_dir, os.path.join(scratch, "added2")).count() == 0
+    assert archive.newest_version(spark, archive_dir) == 2 and archive.current_archive(spark, archive_dir).count() == 7
+
+
+def test_open_states_are_the_corrected_archive(records, corrections):
+    history = archive.medal_record_history(records, corrections)
+    assert counts(history.where("valid_to is null")) == counts(archive.apply_medal_corrections(records, corrections))
+    minutes = lambda t: None if t is None else (t - RECEIVED).seconds // 60
+    spans = sorted((r.record_id, r.version, minutes(r.valid_from), minutes(r.valid_to), r.total) for r in history.where("record_id < 3").collect())
+    assert spans == [(1, 1, None, 5, 2), (1, 2, 5, 9, 3), (1, 3, 9, None, 4), (2, 1, None, 3, 4), (2, 2, 3, 7, 27)]

@@ -76,6 +76,11 @@ CASES = [
     (q.medal_report_dataframe, lines_sql.CLEAN_RECORDS_WITHOUT_LINE, False),
     (q.medal_report_sql, lines_sql.CLEAN_RECORDS_WITHOUT_LINE, False),
     (q.medal_report_precleaned, lines_sql.LOAD_PRECLEANED, False),
+    (q.medal_summary_cube, insights_sql.MEDAL_SUMMARY_CUBE, False),
+    (q.resolve_athletes, insights_sql.RESOLVE_ATHLETES, False),
+    (q.medal_record_history, archive_sql.MEDAL_RECORD_HISTORY, False),
+    (q.load_lines_into_archive, archive_sql.LOAD_LINES_INTO_ARCHIVE, False),
+    (q.build_precleaned_extract, lines_sql.PRECLEANED_EXTRACT, False),
     (q.sql_over_view, kpis_sql.MEDALS_PER_COUNTRY_YEAR, True),
 ]
 
