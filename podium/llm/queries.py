@@ -90,9 +90,9 @@ def token_length_table(spark: SparkSession, tables_dir: str, ranks_path: str | N
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is toxic; a quarter of the labels is held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    trigrams = toxicity.count_trigrams(docs)
-    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~_held_out(4, 2)), trigrams)
-    return toxicity.with_toxicity(docs, model, trigrams, "score").select(
+    letters = toxicity.learn_letters(docs)
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~_held_out(4, 2)), letters)
+    return toxicity.with_toxicity(docs, model, letters, "score").select(
         "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= toxicity.ACCEPT).cast("int").alias("predicted"))
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,10 @@ LOOK_ALIKES = {
 REPLACED, REPEATED = -1.5, -2.5
 
 _BLANK = 0x20
+# Folded bytes by number: 0 the blank, then a-z, then every byte beyond ASCII.
+KINDS = 1 + 26 + 128
+_LETTER = np.zeros(256, np.int64)
+_LETTER[0x61:0x7B], _LETTER[0x80:] = np.arange(1, 27), np.arange(27, KINDS)
 _SPACE = rb"[ \t-\r]"
 _SET_APART = re.compile(rb"(?<![^ \t-\r])(?:[a-z0134578@$!][ .*_-]){3,}[a-z0134578@$!](?![^ \t-\r])")
 _MARKS = re.compile(rb"[0134578@$!|][a-z]|[a-z][0134578@$](?![^ \t-\r.,;:?])|([a-z])\1\1")
@@ -50,47 +53,47 @@ def _folded() -> np.ndarray:
     return table
 
 
-def count_trigrams(docs: DataFrame, text_col: str = "text") -> dict[int, int]:
-    """How often each three bytes of folded text follow one another, over all documents.
+def learn_letters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """Log probability of each letter after two others, counted over all documents.
 
-    There are 155 folded bytes, so the table is bounded whatever the corpus.
+    Row ``KINDS * a + b`` holds the letters that follow a and b, smoothed with
+    their own frequency. There are 155 folded bytes, so the table has the same
+    size (15 MB) whatever the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _folded()
-        total = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        number = _LETTER[_folded()]
+        total = np.zeros(KINDS**3, np.int64)
         for batch in batches:
             for content, _ in utf8_slices(batch.column(0)):
-                c = np.concatenate(([_BLANK, _BLANK], table[content], [_BLANK])).astype(np.uint32)
-                grams, counts = np.unique(c[:-2] << 16 | c[1:-1] << 8 | c[2:], return_counts=True)
-                keys, at = np.unique(np.concatenate((total[0], grams)), return_inverse=True)
-                total = keys, np.bincount(at, np.concatenate((total[1], counts)), len(keys)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(total[0], pa.int64()), pa.array(total[1], pa.int64())], ["gram", "n"])
-
-    counted = docs.select(text_col).mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {r.gram: r.n for r in counted.collect()}
+                c = np.concatenate(([0, 0], number[content], [0]))
+                total += np.bincount((c[:-2] * KINDS + c[1:-1]) * KINDS + c[2:], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["gram", "n"])
+
+    counted = docs.select(text_col).mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(KINDS**3, np.float32)
+    table[counted["gram"].to_numpy()] = counted["n"].to_numpy()
+    table = table.reshape(-1, KINDS)
+    single = table.sum(axis=0, dtype=np.float64)
+    before = table.sum(axis=1, dtype=np.float64)
+    table += (5 * (single + 1) / (single.sum() + 257)).astype(np.float32)
+    table /= (before + 5).astype(np.float32)[:, None]
+    return np.log(table, out=table)
 
 
 class Restorer:
-    """Restores disguised words under a trigram model of letters."""
-
-    def __init__(self, trigrams: dict[int, int]) -> None:
-        self.trigrams, self.before = trigrams, {}
-        self.single, self.total = {}, 1 + sum(trigrams.values())
-        for gram, n in trigrams.items():
-            self.before[gram >> 8] = self.before.get(gram >> 8, 0) + n
-            self.single[gram & 255] = self.single.get(gram & 255, 0) + n
-        self.options = {ord(c): letters.encode() for c, letters in LOOK_ALIKES.items()}
-        self.restore_word = lru_cache(100_000)(self._restore_word)
+    """Restores disguised words under the letter model of ``learn_letters``."""
 
-    def _letter(self, context: int, letter: int) -> float:
-        """Log probability of a letter after two others, smoothed with its own frequency."""
-        single = (self.single.get(letter, 0) + 1) / (self.total + 256)
-        return log((self.trigrams.get(context << 8 | letter, 0) + 5 * single) / (self.before.get(context, 0) + 5))
+    def __init__(self, letters: np.ndarray) -> None:
+        self.likely = letters.item
+        self.number = _LETTER.tolist()
+        self.options = {ord(c): meant.encode() for c, meant in LOOK_ALIKES.items()}
+        self.restore_word = lru_cache(100_000)(self._restore_word)
 
     def _restore_word(self, seen: bytes) -> bytes:
         """The best path through the word's lattice; a state is the last two letters of a path."""
-        paths = {_BLANK << 8 | _BLANK: (0.0, None)}
+        paths = {0: (0.0, None)}  # after two blanks
         last = None
         for c in seen:
             letters, cost = (self.options[c], REPLACED) if c in self.options else ((c,), 0.0)
@@ -101,13 +104,14 @@ class Restorer:
                 if c == last and score + REPEATED > following.get(context, (-1e300,))[0]:
                     following[context] = score + REPEATED, back
                 for letter in letters:
-                    state = (context << 8 | letter) & 0xFFFF
-                    value = score + cost + self._letter(context, letter)
+                    number = self.number[letter]
+                    state = context % KINDS * KINDS + number
+                    value = score + cost + self.likely(context, number)
                     if value > following.get(state, (-1e300,))[0]:
                         following[state] = value, (letter, back)
             paths = dict(sorted(following.items(), key=lambda p: -p[1][0])[:BEAM])
             last = c
-        _, (_, back) = max(paths.items(), key=lambda p: p[1][0] + self._letter(p[0], _BLANK))
+        _, (_, back) = max(paths.items(), key=lambda p: p[1][0] + self.likely(p[0], 0))
         found = bytearray()
         while back:
             found.append(back[0])
@@ -148,9 +152,9 @@ def letter_runs(content: bytes) -> np.ndarray:
     return np.unique(np.concatenate(found)).astype(np.int64) if found else np.empty(0, np.int64)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, trigrams: dict[int, int], label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", rows: int = linear.SAMPLE_ROWS) -> linear.LinearModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, letters: np.ndarray, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", rows: int = linear.SAMPLE_ROWS) -> linear.LinearModel:
     """The model fitted on about ``rows`` labelled documents, restored first."""
-    shared = docs.sparkSession.sparkContext.broadcast(trigrams)
+    shared = docs.sparkSession.sparkContext.broadcast(letters)
 
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(shared.value)
@@ -162,13 +166,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, trigrams: dict[int, int], l
     return linear.fit([np.asarray(x.values) for x in table["x"]], table["_label"].to_numpy() > 0)
 
 
-def with_toxicity(docs: DataFrame, model: linear.LinearModel, trigrams: dict[int, int], name: str, text_col: str = "text") -> DataFrame:
+def with_toxicity(docs: DataFrame, model: linear.LinearModel, letters: np.ndarray, name: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the probability that a text is toxic; null and empty texts get that of no letters at all."""
-    shared = docs.sparkSession.sparkContext.broadcast((model, trigrams))
+    shared = docs.sparkSession.sparkContext.broadcast((model, letters))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, trigrams = shared.value
-        weights, restorer = model.dense(1 << FEATURE_BITS), Restorer(trigrams)
+        model, letters = shared.value
+        weights, restorer = model.dense(1 << FEATURE_BITS), Restorer(letters)
         for texts in batches:
             margins = np.array([weights[letter_runs(restorer.restore(t.as_py()))].sum() for t in texts], np.float64)
             yield pa.array(model.probability(margins), pa.float64())

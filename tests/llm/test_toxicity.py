@@ -33,14 +33,14 @@ def test_held_out_accuracy_on_disguised_words(spark):
     schema = "doc_id bigint, text string"
     rows, labels = made_up(50)
     docs = spark.createDataFrame(rows, schema)
-    trigrams = toxicity.count_trigrams(docs)
-    restorer = toxicity.Restorer(trigrams)
+    letters = toxicity.learn_letters(docs)
+    restorer = toxicity.Restorer(letters)
     for seen, word in (("d1mw1t", b"dimwit"), ("N i t w i t", b"nitwit"), ("bl0000ckhead", b"blockhead"), ("dimwiiiit!", b"dimwit!"), ("fog, r4in", b"fog, rain")):
         assert restorer.restore(seen) == word
-    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), trigrams)
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), letters)
     unseen, truth = made_up(51, disguised=True)
     odd = [(1000, None), (1001, ""), (1002, "$$$ 111"), (1003, "fog " * 100_000)]
-    got = toxicity.with_toxicity(spark.createDataFrame(unseen + odd, schema), model, trigrams, "score").collect()
+    got = toxicity.with_toxicity(spark.createDataFrame(unseen + odd, schema), model, letters, "score").collect()
     found = {r.doc_id: r.score >= toxicity.ACCEPT for r in got}
     assert len(found) == len(unseen) + 4 and not any(found[i] for i, _ in odd)
     assert sum(found[i] == bool(t) for i, t in truth) >= 0.97 * len(truth)
@@ -48,6 +48,6 @@ def test_held_out_accuracy_on_disguised_words(spark):
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
-    trigrams = toxicity.count_trigrams(docs)
-    model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"), trigrams)
-    assert toxicity.with_toxicity(docs, model, trigrams, "score").collect() == []
+    letters = toxicity.learn_letters(docs)
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id bigint, toxic int"), letters)
+    assert toxicity.with_toxicity(docs, model, letters, "score").collect() == []
