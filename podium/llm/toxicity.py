@@ -4,7 +4,7 @@ Disguised words are read as the output of a noisy channel: letters were replaced
 by look-alike digits and symbols, repeated, or set apart by blanks. Each such
 word is a lattice of the letters that every character may stand for, and the
 most probable path under a letter trigram model of the whole corpus restores
-it. A linear model over runs of four letters then scores the restored text.
+it. A linear model over runs of four and eight letters then scores the restored text.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from podium.llm import linear
 from podium.llm.text import utf8_slices
 
 ACCEPT = 0.3
-RUN = 4
-FEATURE_BITS = 20
+RUNS = (4, 8)  # bytes; the longer ones tell words apart that share common syllables
+FEATURE_BITS = 22
 PIECE_BYTES = 1 << 20
 BEAM = 24
 # What each look-alike character may stand for.
@@ -136,19 +136,20 @@ class Restorer:
 
 
 def letter_runs(content: bytes) -> np.ndarray:
-    """Hashed numbers of the distinct runs of ``RUN`` letters, or of fewer at the edge of a word."""
+    """Hashed numbers of the distinct runs of ``RUNS`` letters; a run may begin or end with the blank beside a word."""
     table, found = _folded(), []
     for at in range(0, max(1, len(content)), PIECE_BYTES):
-        piece = table[np.frombuffer(content[max(0, at - RUN) : at + PIECE_BYTES], np.uint8)]
+        piece = table[np.frombuffer(content[max(0, at - max(RUNS)) : at + PIECE_BYTES], np.uint8)]
         c = np.concatenate(([_BLANK], piece, [_BLANK])).astype(np.uint64)
-        n = len(c) - RUN + 1
-        if n > 0:
-            runs, inner = np.zeros(n, np.uint64), np.ones(n, bool)
-            for i in range(RUN):
-                runs = runs << np.uint64(8) | c[i : n + i]
-                if 0 < i < RUN - 1:
-                    inner &= c[i : n + i] != _BLANK
-            found.append(np.unique(runs[inner] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FEATURE_BITS)))
+        for length in RUNS:
+            n = len(c) - length + 1
+            if n > 0:
+                runs, inner = np.zeros(n, np.uint64), np.ones(n, bool)
+                for i in range(length):
+                    runs = runs << np.uint64(8) | c[i : n + i]
+                    if 0 < i < length - 1:
+                        inner &= c[i : n + i] != _BLANK
+                found.append(np.unique(runs[inner] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FEATURE_BITS)))
     return np.unique(np.concatenate(found)).astype(np.int64) if found else np.empty(0, np.int64)
 
 
