@@ -98,7 +98,11 @@ def fit(rows: list[np.ndarray], truth: np.ndarray, cost: float = 1.0, passes: in
         share = (truth.sum() + 1) / (len(truth) + 2)
         return LinearModel(np.empty(0, np.int64), np.empty(0, np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
     sizes = np.array([len(r) for r in rows])
-    features, compact = np.unique(np.concatenate(rows), return_inverse=True)
+    numbers = np.concatenate(rows)
+    present = np.zeros(numbers.max(initial=-1) + 1, bool)
+    present[numbers] = True
+    features = np.flatnonzero(present)
+    compact = (np.cumsum(present, dtype=np.int32) - 1)[numbers]
     rows = np.split(compact, np.cumsum(sizes)[:-1])
     signs = np.where(truth, 1.0, -1.0)
 
