@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from podium.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A word with the white space after it; the first one has that before it too.
+SPACED_WORD = rf"(?:\A[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
 BLOCK_WORDS = 512
 STRANDS = 4096
 SHARD_SLOTS = 4096
@@ -146,8 +148,10 @@ def words_taken(docs: DataFrame, weights: Sequence[float], share: float = 1.5, r
 def mixed_text(docs: DataFrame, weights: Sequence[float], share: float = 1.5, repeats: float = 2.0, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
     """The mix itself: (shard, pass, slot, id, source, first_word, text), one row for each document in a slot.
 
-    Ids must be distinct here, as texts are fetched by id; rows without an id
-    are left out. Each text crosses the network once, however often it is taken.
+    Texts keep their white space: each word comes with what follows it, so the
+    pieces of a whole pass, joined in order, are the document as it was. Ids
+    must be distinct here, as texts are fetched by id; rows without an id are
+    left out. Each text crosses the network once, however often it is taken.
     """
     placed, targets = place_documents(docs.where(F.col(id_col).isNotNull()), weights, share, repeats, id_col, source_col, text_col)
     pieces = taken_pieces(placed, output_slots(targets, block_words), block_words).where("number > 0")
@@ -155,8 +159,8 @@ def mixed_text(docs: DataFrame, weights: Sequence[float], share: float = 1.5, re
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text")).join(parts, "id")
     cut = lambda words: F.transform("parts", lambda p: F.struct(
         p["shard"].alias("shard"), p["pass"].alias("pass"), p["slot"].alias("slot"), p["first"].alias("first_word"),
-        F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["number"].cast("int")), " ").alias("text")))
+        F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["number"].cast("int")), "").alias("text")))
     # The words are an argument of the outer function, so that a text is split once and not for each part.
-    words = F.array(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    words = F.array(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)))
     out = rows.select("id", "source", F.explode(F.transform(words, cut)[0]).alias("part"))
     return out.select("part.shard", "part.pass", "part.slot", F.col("id").alias(id_col), F.col("source").alias(source_col), "part.first_word", "part.text")

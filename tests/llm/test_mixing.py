@@ -58,12 +58,22 @@ def test_mixed_text_is_what_was_taken(spark):
     text = {r.doc_id: WORD.findall(r.text or "") for r in docs.collect()}
     found = defaultdict(int)
     for r in mixing.mixed_text(docs, (3, 1, 2), block_words=50).collect():
-        words = r.text.split(" ")
+        words = WORD.findall(r.text)
         assert words == text[r.doc_id][r.first_word : r.first_word + len(words)]
         found[r.doc_id] += len(words)
     assert found == {i: n for i, n in taken.items() if n}
 
 
+def test_a_whole_pass_gives_back_the_text(spark):
+    odd = [(2001, "  def f(x):\r\n\treturn  x\n\n", "a"), (2002, "\n\none", "B")]
+    docs = frame(spark, documents(13) + odd)
+    pieces = defaultdict(list)
+    for r in mixing.mixed_text(docs, (1,), share=1.0, repeats=1.0, block_words=7).collect():
+        pieces[r.doc_id].append((r.first_word, r.text))
+    text = {r.doc_id: r.text for r in docs.collect() if WORD.search(r.text or "")}
+    assert {i: "".join(t for _, t in sorted(p)) for i, p in pieces.items()} == text
+
+
 def test_permutation_is_one_to_one(spark):
     for n in (1, 2, 97, 1000):
         rows = spark.range(n).select(mixing._permuted(F.col("id"), F.lit(n), F.lit(5)).alias("p")).collect()
