@@ -1,7 +1,7 @@
 """Repeated and nearly repeated lines, by a join of deletion neighbourhoods.
 
-Two lines are alike when one word was changed, left out or put in; words are
-what stands between single blanks. Each line would join with every other through
+Lines are compared in lower case, and any white space in them counts as one blank.
+Two lines are alike when one word was changed, left out or put in. Each line would join with every other through
 its deletion variants: the line without one of its words. One edit leaves the
 first or the second half of a line as it is, so variants are made only for lines
 that share a half with another, and only in the other half; all other lines can
@@ -26,9 +26,11 @@ _KEY = ["key", "key2"]
 
 
 def split_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc, line, content) of every line that is not blank."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "content"))
-    return lines.where(F.trim("content") != "")
+    """(doc, line, content) of every line that is not blank, in lower case and with single blanks between words."""
+    # The text is folded as a whole, so one blank at most is left on each side of a line's end.
+    text = F.trim(F.regexp_replace(F.lower(text_col), r"[ \t\x0B-\r]+", " "))
+    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text, " ?\n ?")).alias("line", "content"))
+    return lines.where("content != ''")
 
 
 def _halves(size: Column) -> Column:

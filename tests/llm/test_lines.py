@@ -22,7 +22,7 @@ def made_up(seed, n=60):
                 words[at : at + rng.randint(0, 1)] = rng.choice([[], ["new"], [rng.choice(WORDS)]])
                 words = words or ["one"]
             known.append(words)
-            text.append(" ".join(words))
+            text.append(rng.choice(["", " "]) + "  ".join(words))
         rows.append((i, "\n".join(text + [""] * rng.randint(0, 2)), "a"))
     return rows + [(900, None, None), (901, "", "a"), (902, "\n \n", "a")]
 
@@ -38,8 +38,8 @@ def plain(rows, min_words):
     places = defaultdict(list)
     for doc, text, _ in rows:
         for n, line in enumerate((text or "").split("\n")):
-            if line.strip(" "):
-                places[tuple(line.split(" "))].append((doc, n))
+            if line.split():
+                places[tuple(line.lower().split())].append((doc, n))
     out = {}
     for words, own in places.items():
         first = min(own)
@@ -65,5 +65,11 @@ def test_text_without_repeated_lines(spark):
     assert {r.doc_id: r.dropped for r in lines.dropped_lines(frame(spark, rows)).collect()} == {i: sorted(n for d, n in gone if d == i) for i, _, _ in rows}
 
 
+def test_case_and_white_space_do_not_tell_lines_apart(spark):
+    rows = [(1, "All rights reserved\n \n\tx = 1", "a"), (2, "\n ALL  rights\treserved \r\nX = 1\r\n", "a")]
+    got = {(r.doc, r.line): r.copy_of and tuple(r.copy_of) for r in lines.line_origins(frame(spark, rows)).collect()}
+    assert got == {(1, 0): None, (1, 2): None, (2, 1): (1, 0), (2, 2): (1, 2)}
+
+
 def test_empty_table(spark):
     assert lines.dropped_lines(frame(spark, [])).collect() == []
