@@ -1,12 +1,15 @@
 """Repeated and nearly repeated lines, by a join of deletion neighbourhoods.
 
 Lines are compared in lower case, and any white space in them counts as one blank.
-Two lines are alike when one word was changed, left out or put in. Each line would join with every other through
-its deletion variants: the line without one of its words. One edit leaves the
-first or the second half of a line as it is, so variants are made only for lines
-that share a half with another, and only in the other half; all other lines can
-have no partner. Of the lines that share a variant, each is compared with the
-earliest, word by word.
+Two lines are alike when one word was changed, left out or put in. In lines of
+less than ``MIN_WORDS`` words a letter takes the place of a word, and a year
+counts as one letter: that is a Levenshtein distance of one, or another year.
+Each line would join with every other through its deletion variants: the line
+without one of its words or letters. One edit leaves the first or the second half
+of a line as it is, so variants are made only for lines that share a half with
+another, and only in the other half; all other lines can have no partner. Of the
+lines that share a variant, each is compared with the earliest, part by part. A
+long line is never compared with a short one.
 
 Everything is built-in column functions. Lines are grouped by 96-bit hashes, and
 their text is fetched again only where a half is shared.
@@ -14,12 +17,15 @@ their text is fetched again only where a half is shared.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.session import work_dir
 
-MIN_WORDS = 8  # shorter lines are compared for equality only
+MIN_WORDS = 8  # shorter lines are compared by letters
+LETTER = r"(?s)(?<![0-9])(?:1[0-9]|20)[0-9]{2}(?![0-9])|."  # a year or any character
 FILTER_WORDS = 1 << 18  # 64-bit words of the filter that is broadcast to find lines again
 _CHUNK = 64
 _KEY = ["key", "key2"]
@@ -33,18 +39,36 @@ def split_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return lines.where("content != ''")
 
 
-def _halves(size: Column) -> Column:
-    """Hashes of the halves that a line would share with one of its own length, or of a word more or less.
+def _n_words() -> Column:
+    return F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1
+
+
+def _letters() -> Column:
+    return F.regexp_extract_all("content", F.lit(LETTER), F.lit(0))
+
+
+def _halves(size: Column, head: Callable[[Column], Column], tail: Callable[[Column], Column]) -> Column:
+    """Hashes of the halves that a line would share with one of its own length, or of a part more or less.
 
-    First halves stand at even, last halves at odd places; a half that would
-    come twice is null.
+    ``head`` and ``tail`` hash the first and last n parts. First halves stand at
+    even, last halves at odd places; a half that would come twice is null.
     """
     first, more = F.floor(size / 2).cast("int"), F.floor((size + 1) / 2).cast("int")
-    head = lambda n: F.xxhash64(F.lit("first"), n, F.call_function("substring_index", F.col("content"), F.lit(" "), n))
-    tail = lambda n: F.xxhash64(F.lit("last"), n, F.call_function("substring_index", F.col("content"), F.lit(" "), -n))
     return F.array(head(first), tail(size - first), F.when(more != first, head(more)), F.when(more == first, tail(size + 1 - more)))
 
 
+def _word_halves() -> Column:
+    cut = lambda n: F.call_function("substring_index", F.col("content"), F.lit(" "), n)
+    return _halves(F.col("size"), lambda n: F.xxhash64(F.lit("first"), n, cut(n)), lambda n: F.xxhash64(F.lit("last"), n, cut(-n)))
+
+
+def _letter_halves() -> Column:
+    size = F.size("letters")
+    cut = lambda start, n: F.slice("letters", start, n)
+    return _halves(
+        size, lambda n: F.xxhash64(F.lit("first letters"), n, cut(F.lit(1), n)), lambda n: F.xxhash64(F.lit("last letters"), n, cut(size - n + 1, n)))
+
+
 def _starts(words: str) -> Column:
     """Hashes of the first 0, 1, ... words; whole chunks are hashed once, so long lines stay affordable."""
     chunk = F.transform(F.sequence(F.lit(0), F.expr(f"size div {_CHUNK}")), lambda c: F.xxhash64(F.slice(words, c * _CHUNK + 1, F.lit(_CHUNK))))
@@ -58,8 +82,8 @@ def _starts(words: str) -> Column:
 
 
 def _variants() -> Column:
-    """The line without its n-th word, and the line itself as others see it that have one word more there."""
-    joined = lambda n, rest: F.xxhash64(n, F.get("starts", n), F.get("ends", rest), n + rest)
+    """The line without its n-th part, and the line itself as others see it that have one part more there."""
+    joined = lambda n, rest: F.xxhash64("by_letter", n, F.get("starts", n), F.get("ends", rest), n + rest)
     middle = F.floor(F.col("size") / 2).cast("int")
     low = F.when(F.col("last_shared"), F.lit(0)).otherwise(middle)
     high = F.when(F.col("first_shared"), F.col("size")).otherwise(middle)
@@ -69,13 +93,13 @@ def _variants() -> Column:
 
 
 def _one_edit(a: str, b: str) -> Column:
-    """True when two lists of words differ by one word changed, left out or put in at most."""
+    """True when two lists differ by one part changed, left out or put in at most, and have another in common."""
     most = F.greatest(F.size(a), F.size(b))
     short = F.least(F.size(a), F.size(b))
     places = F.sequence(F.lit(0), short)
     same_to = lambda x, y: F.array_max(F.transform(
         F.array(F.array_position(F.transform(places, lambda i: ~F.coalesce(F.get(x, i) == F.get(y, i), F.lit(False))), True)), lambda p: p - 1))
-    return same_to(F.col(a), F.col(b)) + same_to(F.reverse(a), F.reverse(b)) >= most - 1
+    return (most > 1) & (same_to(F.col(a), F.col(b)) + same_to(F.reverse(a), F.reverse(b)) >= most - 1)
 
 
 def _maybe(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -98,7 +122,7 @@ def line_origins(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``copy_of`` is the earliest equal line (a struct of doc and line), null for
     the earliest itself. ``similar_to`` is the earliest line that differs by one
     word, where that one is earlier still than every copy of this line. The order is by
-    document id, then line. Lines of ``min_words`` words or more have similar ones.
+    document id, then line. Lines of less than ``min_words`` words may differ by a letter or a year instead.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "lines")
@@ -108,9 +132,9 @@ def line_origins(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return spark.read.parquet(f"{folder}/{name}")
 
     lines = split_lines(docs, id_col, text_col)
-    size = F.length("content") - F.length(F.replace("content", F.lit(" "), F.lit(""))) + 1
-    hashed = lines.withColumn("size", size).select(
-        "doc", "line", F.xxhash64("content").alias("key"), F.hash("content").alias("key2"), F.when(F.col("size") >= min_words, _halves(F.col("size"))).alias("halves"))
+    hashed = lines.withColumn("size", _n_words()).withColumn("letters", F.when(F.col("size") < min_words, _letters())).select(
+        "doc", "line", F.xxhash64("content").alias("key"), F.hash("content").alias("key2"),
+        F.when(F.col("size") < min_words, _letter_halves()).otherwise(_word_halves()).alias("halves"))
     hashed = stored(hashed, "hashed")
     place = F.struct("doc", "line")
     distinct = stored(hashed.groupBy(*_KEY).agg(F.min(place).alias("origin"), F.count("*").alias("copies")), "distinct")
@@ -121,7 +145,11 @@ def line_origins(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     wanted = half.join(shared, "half", "left_semi").groupBy("key").agg(F.bool_or(~last).alias("first_shared"), F.bool_or(last).alias("last_shared"))
     wanted = stored(wanted.join(distinct, "key").select("origin.doc", "origin.line", "first_shared", "last_shared"), "wanted")
     texts = _maybe(lines, wanted).join(wanted, ["doc", "line"]).dropDuplicates(["doc", "line"])
-    texts = stored(texts.select(place.alias("origin"), F.split("content", " ").alias("words"), "first_shared", "last_shared"), "texts")
+    short = _n_words() < min_words
+    texts = texts.select(
+        place.alias("origin"), short.alias("by_letter"), F.when(short, _letters()).otherwise(F.split("content", " ")).alias("words"),
+        "first_shared", "last_shared")
+    texts = stored(texts, "texts")
 
     variants = texts.withColumn("size", F.size("words")).withColumn("back", F.reverse("words"))
     variants = variants.withColumn("starts", _starts("words")).withColumn("ends", _starts("back"))

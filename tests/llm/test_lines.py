@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 from podium.llm import lines
@@ -34,6 +35,14 @@ def one_edit(a, b):
     return len(a) - len(b) <= 1 and a[i + 1 :] == b[i + (len(a) == len(b)) :]
 
 
+def alike(a, b, min_words):
+    if (len(a) < min_words) != (len(b) < min_words):
+        return False
+    if len(a) < min_words:
+        a, b = (re.findall(r"(?<!\d)(?:1\d|20)\d\d(?!\d)|.", " ".join(x)) for x in (a, b))
+    return max(len(a), len(b)) > 1 and one_edit(a, b)
+
+
 def plain(rows, min_words):
     places = defaultdict(list)
     for doc, text, _ in rows:
@@ -43,7 +52,7 @@ def plain(rows, min_words):
     out = {}
     for words, own in places.items():
         first = min(own)
-        near = [min(p) for w, p in places.items() if w != words and min(len(w), len(words)) >= min_words and min(p) < first and one_edit(w, words)]
+        near = [min(p) for w, p in places.items() if w != words and min(p) < first and alike(w, words, min_words)]
         for place in own:
             out[place] = (first if place != first else None, min(near, default=None))
     return out
@@ -71,5 +80,11 @@ def test_case_and_white_space_do_not_tell_lines_apart(spark):
     assert got == {(1, 0): None, (1, 2): None, (2, 1): (1, 0), (2, 2): (1, 2)}
 
 
+def test_short_lines_may_differ_by_a_letter_or_a_year(spark):
+    text = ["Contents", "Copyright 1999 Fog Mill", "{", "Contnts", "Copyright 2003 Fog Mill", "}", "Copyright 2003 Fog Hall", "Contents:"]
+    got = {r.line: r.similar_to and r.similar_to.line for r in lines.line_origins(frame(spark, [(1, "\n".join(text), "a")])).collect()}
+    assert got == {0: None, 1: None, 2: None, 3: 0, 4: 1, 5: None, 6: None, 7: 0}
+
+
 def test_empty_table(spark):
     assert lines.dropped_lines(frame(spark, [])).collect() == []
