@@ -39,9 +39,10 @@ KINDS = 1 + 26 + 128
 _LETTER = np.zeros(256, np.int64)
 _LETTER[0x61:0x7B], _LETTER[0x80:] = np.arange(1, 27), np.arange(27, KINDS)
 _SPACE = rb"[ \t-\r]"
-_SET_APART = re.compile(rb"(?<![^ \t-\r])(?:[a-z0134578@$!][ .*_-]){3,}[a-z0134578@$!](?![^ \t-\r])")
-_MARKS = re.compile(rb"[0134578@$!|][a-z]|[a-z][0134578@$](?![^ \t-\r.,;:?])|([a-z])\1\1")
-_AFTER_WORDS = b"!|.,;:?"
+_SET_APART = re.compile(rb"(?<![^ \t-\r\"'(\[])(?:[a-z01345789@$!|][ .*_-]){2,}[a-z01345789@$](?=[.,;:?!\"')\]]*(?:[ \t-\r]|\Z))")
+_MARKS = re.compile(rb"[01345789@$!|]|([a-z])\1\1")
+_LETTERS = re.compile(rb"[a-z\x80-\xff]")
+_AFTER_WORDS = b"!.,;:?\"')]"
 _WORD_END = re.compile(_SPACE)
 
 
@@ -121,7 +122,7 @@ class Restorer:
     def restore(self, text: str | None) -> bytes:
         """The text with A-Z as a-z and its disguised words restored."""
         content = (text or "").encode().lower()
-        content = _SET_APART.sub(lambda m: self.restore_word(m[0]), content)
+        content = _SET_APART.sub(lambda m: self.restore_word(m[0]) if _LETTERS.search(m[0]) else m[0], content)
         parts, done, mark = [], 0, _MARKS.search(content)
         while mark:
             start = mark.start()
@@ -130,7 +131,10 @@ class Restorer:
             stop = _WORD_END.search(content, mark.end())
             end = stop.start() if stop else len(content)
             word = content[start:end].rstrip(_AFTER_WORDS)
-            parts += content[done:start], self.restore_word(word), content[start + len(word) : end]
+            after = content[start + len(word) : end]
+            if _LETTERS.search(word) and _MARKS.search(word):
+                word = self.restore_word(word)
+            parts += content[done:start], word, after
             done, mark = end, _MARKS.search(content, end)
         return b"".join((*parts, content[done:]))
 

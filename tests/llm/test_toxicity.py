@@ -46,6 +46,17 @@ def test_held_out_accuracy_on_disguised_words(spark):
     assert sum(found[i] == bool(t) for i, t in truth) >= 0.97 * len(truth)
 
 
+def test_disguises_at_any_place_of_a_word(spark):
+    # Made-up text that holds the words to be restored.
+    text = "disgusting worthless ass scum moron and plain words in 2019, at 10 3 5 9 o'clock! "
+    restorer = toxicity.Restorer(toxicity.learn_letters(spark.createDataFrame([(1, text * 50)], "doc_id bigint, text string")))
+    for seen, word in (
+        ("disgustin9", b"disgusting"), ("worthle$$", b"worthless"), ("a55", b"ass"), ("s c u m.", b"scum."), ("m o r o n.", b"moron."),
+        ("(s c u m)", b"(scum)"), ("a s s", b"ass")):
+        assert restorer.restore(seen) == word
+    assert restorer.restore(text) == text.encode()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     letters = toxicity.learn_letters(docs)
