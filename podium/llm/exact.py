@@ -159,5 +159,16 @@ def with_owner(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """One document of each text, with its own columns."""
-    return with_owner(docs, id_col, text_col, keep, "_copy_").where("_copy_kept").select(*docs.columns)
+    """One document of each text, with its own columns.
+
+    Where several rows have the id that stays, or no copy has an id, a hash of
+    the whole row picks one, so the same row stays each time.
+    """
+    digest = "_copy_text_sha256"
+    kept = with_owner(docs, id_col, text_col, keep, "_copy_").where("_copy_kept")
+    tied = kept.where("_copy_group_size > 1").groupBy(digest).count().where("count > 1").select(digest).checkpoint()
+    if tied.isEmpty():
+        return kept.select(*docs.columns)
+    row = F.struct(*docs.columns)
+    picked = kept.join(tied, digest, "left_semi").groupBy(digest).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+    return kept.join(tied, digest, "left_anti").select(*docs.columns).union(picked.select("row.*"))

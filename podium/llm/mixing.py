@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.session import checkpoint_dir
+from podium.session import checkpoint_dir, work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 # A word with the white space after it; the first one has that before it too.
@@ -97,14 +97,18 @@ def output_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots
         "pass", "slot", F.least(left, block).alias("length"))
 
 
-def place_documents(docs: DataFrame, weights: Sequence[float], share: float, repeats: float, id_col: str, source_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
-    """Every row with its size and its first word's place in its source's stream, and the targets by source."""
+def place_documents(docs: DataFrame, weights: Sequence[float], share: float, repeats: float, id_col: str, source_col: str, text_col: str, row_col: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every row with its size and its first word's place in its source's stream, and the targets by source.
+
+    ``row_col`` names a key that tells rows of equal id and size apart.
+    """
     checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint")
     source = F.col(source_col).cast("string")
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("source_key"), size.alias("size"),
-        F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(STRANDS)).alias("strand")).checkpoint()
+        F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(STRANDS)).alias("strand"),
+        (F.col(row_col) if row_col else F.lit(0)).alias("row")).checkpoint()
     strands = rows.groupBy("source_key", "strand").agg(F.sum("size").alias("strand_words")).checkpoint()
     sizes = strands.groupBy("source_key").agg(F.sum("strand_words").alias("words"))
     sizes = sizes.withColumn("source", F.when(F.col("source_key") != "", F.substring("source_key", 2, 1 << 30)))
@@ -112,7 +116,7 @@ def place_documents(docs: DataFrame, weights: Sequence[float], share: float, rep
     earlier = Window.partitionBy("source_key").orderBy("strand").rowsBetween(Window.unboundedPreceding, -1)
     strands = strands.withColumn("before", F.coalesce(F.sum("strand_words").over(earlier), F.lit(0))).drop("strand_words")
     strands = strands.join(targets, "source_key")
-    within = Window.partitionBy("source_key", "strand").orderBy("id", "size")
+    within = Window.partitionBy("source_key", "strand").orderBy("id", "size", "row")
     rows = rows.withColumn("place", F.row_number().over(within))
     rows = rows.withColumn("start", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     placed = rows.join(strands, ["source_key", "strand"]).withColumn("start", F.col("start") + F.col("before")).drop("before")
@@ -149,14 +153,19 @@ def mixed_text(docs: DataFrame, weights: Sequence[float], share: float = 1.5, re
     """The mix itself: (shard, pass, slot, id, source, first_word, text), one row for each document in a slot.
 
     Texts keep their white space: each word comes with what follows it, so the
-    pieces of a whole pass, joined in order, are the document as it was. Ids
-    must be distinct here, as texts are fetched by id; rows without an id are
-    left out. Each text crosses the network once, however often it is taken.
+    pieces of a whole pass, joined in order, are the document as it was. Texts
+    are fetched by a key of their row, so ids may repeat or be missing. Each text
+    crosses the network once, however often it is taken.
     """
-    placed, targets = place_documents(docs.where(F.col(id_col).isNotNull()), weights, share, repeats, id_col, source_col, text_col)
+    # Stored, because the number of a row holds for one reading of the table only.
+    path = f"{work_dir(docs.sparkSession, 'mix')}/texts"
+    row = F.struct(F.xxhash64(text_col).alias("hash"), F.monotonically_increasing_id().alias("number"))
+    docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"), row.alias("row")).write.parquet(path)
+    texts = docs.sparkSession.read.parquet(path)
+    placed, targets = place_documents(texts, weights, share, repeats, "id", "source", "text", "row")
     pieces = taken_pieces(placed, output_slots(targets, block_words), block_words).where("number > 0")
-    parts = pieces.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("shard", "pass", "slot", "first", "number"))).alias("parts"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text")).join(parts, "id")
+    parts = pieces.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("shard", "pass", "slot", "first", "number"))).alias("parts"))
+    rows = texts.join(parts, "row")
     cut = lambda words: F.transform("parts", lambda p: F.struct(
         p["shard"].alias("shard"), p["pass"].alias("pass"), p["slot"].alias("slot"), p["first"].alias("first_word"),
         F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["number"].cast("int")), "").alias("text")))

@@ -41,6 +41,12 @@ def test_rows_without_id(spark):
     assert sorted(map(tuple, got), key=repr) == sorted([(None, "fog", 4, False), (4, "fog", 4, True), (None, "oak", None, True)], key=repr)
 
 
+def test_drop_copies_keeps_one_row_of_each_text(spark):
+    rows = [(7, "fog", "a"), (7, "fog", "a"), (7, "Fog", "B"), (None, "oak", "a"), (None, "oak", "a"), (None, "mill", "a"), (8, "salt", "a")]
+    left = exact.drop_copies(frame(spark, rows)).collect()
+    assert sorted((repr(r.doc_id), fold(r.text)) for r in left) == [("7", b"fog"), ("8", b"salt"), ("None", b"mill"), ("None", b"oak")]
+
+
 def test_trie_holds_prefixes_and_branches():
     rng = random.Random(10)
     trie, plain = exact.RadixTrie(min), defaultdict(list)

@@ -74,6 +74,17 @@ def test_a_whole_pass_gives_back_the_text(spark):
     assert {i: "".join(t for _, t in sorted(p)) for i, p in pieces.items()} == text
 
 
+def test_repeated_and_missing_ids_are_mixed_as_planned(spark):
+    docs = frame(spark, documents(14) + 2 * [(5002, "a b c", "B")] + [(5002, "d e f", "B"), (None, "x y", "B"), (None, "z", "a")])
+    planned, found = defaultdict(int), defaultdict(int)
+    for r in mixing.words_taken(docs, (3, 1, 2), share=1.0, repeats=1.0, block_words=50).collect():
+        planned[r.doc_id] += r.taken
+    for r in mixing.mixed_text(docs, (3, 1, 2), share=1.0, repeats=1.0, block_words=50).collect():
+        found[r.doc_id] += len(WORD.findall(r.text))
+    assert found == {i: n for i, n in planned.items() if n}
+    assert found[5002] == 9 and found[None] == 3
+
+
 def test_permutation_is_one_to_one(spark):
     for n in (1, 2, 97, 1000):
         rows = spark.range(n).select(mixing._permuted(F.col("id"), F.lit(n), F.lit(5)).alias("p")).collect()
