@@ -133,7 +133,8 @@ def taken_pieces(placed: DataFrame, slots: DataFrame, block_words: int = BLOCK_W
     reach = F.when(F.col("size") > 0, F.sequence(F.expr(f"start div {block_words}"), last)).otherwise(F.array(F.lit(None).cast("bigint")))
     parts = placed.withColumn("block", F.explode(reach))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
-    end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("length"))
+    # A block that no slot takes has no length.
+    end = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.coalesce("length", F.lit(0)))
     # Both sides grow with the corpus, which the planner can't tell from the few rows that slots are made of.
     met = parts.join(slots.hint("merge"), ["source_key", "block"], "left")
     return met.withColumn("first", begin - F.col("start")).withColumn("number", F.greatest(end - begin, F.lit(0)))

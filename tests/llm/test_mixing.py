@@ -52,6 +52,22 @@ def test_targets_are_met(spark, block_words):
     assert all(abs(taken[s] - target[s]) <= 0.5 + 1e-6 for s in sizes)
 
 
+def test_a_source_above_its_target_gives_its_target_only(spark):
+    """The largest source weighs least, so most of its blocks stay out of the mix."""
+    rows = [(i, "fog " * (40 + i), "b") for i in range(200)] + [(1000 + i, "oak " * 30, "a") for i in range(40)]
+    docs = frame(spark, rows)
+    taken = defaultdict(int)
+    for r in mixing.words_taken(docs, (3, 1), share=0.5, block_words=64).collect():
+        taken[r.source_size] += r.taken
+        assert r.taken <= 2 * r.size
+        assert r.source_size != 27900 or r.target < r.source_size / 2
+    target = plain_targets({"b": 27900, "a": 1200}, (3, 1), 0.5)
+    assert all(abs(taken[n] - target[s]) <= 0.5 + 1e-6 for s, n in (("b", 27900), ("a", 1200)))
+    mixed = mixing.mixed_text(docs, (3, 1), share=0.5, block_words=64).collect()
+    assert all(r.shard is not None for r in mixed)
+    assert sum(len(WORD.findall(r.text)) for r in mixed) == sum(taken.values())
+
+
 def test_mixed_text_is_what_was_taken(spark):
     docs = frame(spark, documents(12))
     taken = {r.doc_id: r.taken for r in mixing.words_taken(docs, (3, 1, 2), block_words=50).collect()}
