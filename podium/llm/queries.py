@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import decontamination, exact, language, lines, mixing, pii, quality, simhash, tokens, toxicity
+from podium.llm import bpe, decontamination, exact, language, lines, manifest, mixing, pii, quality, runs, simhash, tokens, toxicity
 from podium.sources.tables import read_table
 
 
@@ -82,9 +82,52 @@ def token_length_table(spark: SparkSession, tables_dir: str, ranks_path: str | N
     ``ranks_path`` names the rank file of a byte-pair encoding; by default it is
     ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as ranks:
-        return tokens.length_table(read_table(spark, tables_dir, "documents"), ranks.read())
+    return tokens.length_table(read_table(spark, tables_dir, "documents"), _ranks(ranks_path))
+
+
+def _ranks(path: str | None) -> bytes:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        return ranks.read()
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Number of tokens of each document, with digests of the ids and of the bytes that they decode to.
+
+    ``ranks_path`` is that of ``token_length_table``. The digest of the ids is that
+    of their packed form; the other equals the digest of the text.
+    """
+    ranks = _ranks(ranks_path)
+    docs = bpe.with_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "ids", ranks).drop("text")
+    docs = bpe.with_decoded(docs, "decoded", ranks, "ids").withColumn("packed", bpe.packed("ids"))
+    return docs.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The longest run of each document, and digests of all its runs and of the text without their repeats.
+
+    Of runs of equal length the first counts, then the one with the smallest period.
+    ``exponent_milli`` tells how often the period fits into the run, in thousandths.
+    """
+    found = runs.with_runs(docs.select("doc_id", "text"), "found")
+    every = F.col("found.runs")
+    best = F.array_max(F.transform(every, lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform(every, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size(every).cast("bigint").alias("n_runs"), best.alias("best"), listed.alias("listed"), F.col("found.text").alias("left"))
+    length, period = F.col("best.length"), -F.col("best.period")
+    return found.select(
+        "doc_id", "n_runs", (-F.col("best.start")).alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2("listed", 256).alias("runs_sha256"), F.sha2("left", 256).alias("collapsed_sha256"))
+
+
+def manifest_check(docs: DataFrame, received: str) -> DataFrame:
+    """Digest, proof and root of each document, and whether its received state leads to the same root.
+
+    ``received`` names a column with the digest of the row as it was received.
+    """
+    made = manifest.manifest(docs, keep=[received]).withColumn("folded_root", manifest.folded_root(received, "proof"))
+    beside = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return made.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
