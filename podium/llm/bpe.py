@@ -11,10 +11,13 @@ Where an overlap has no seam, because one pre-token is longer, its chunks are jo
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,12 +33,24 @@ _BLANKS = regex.compile(r"\s{50000,}")
 _SEAMS = "array<struct<unsure: boolean, at: bigint>>"
 
 
+# Kept by each worker process, which runs many tasks.
+_encoding = lru_cache(4)(encoding)
+
+
+@lru_cache(2)
+def _vocabulary(ranks: bytes) -> pa.Array:
+    """The bytes of every token, at its id."""
+    pairs = [line.split() for line in ranks.splitlines() if line]
+    tokens = {int(rank): base64.b64decode(token) for token, rank in pairs}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+
+
 class Encoder:
     """Token ids of a text, as the encoding's own library gives them."""
 
     def __init__(self, ranks: bytes, pattern: str = PATTERN) -> None:
-        self.by_pattern = encoding(ranks, pattern)
-        self.as_one = encoding(ranks, r"(?s:.+)")
+        self.by_pattern = _encoding(ranks, pattern)
+        self.as_one = lambda blanks: _encoding(ranks, r"(?s:.+)").encode_to_numpy(blanks)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids. Very long white space is taken out first, as the pattern would run out of stack on it.
@@ -47,7 +62,7 @@ class Encoder:
         ids, done = [], 0
         for blanks in _BLANKS.finditer(text):
             end = blanks.end() - (blanks.end() < len(text))
-            ids += self.by_pattern.encode_to_numpy(text[done : blanks.start()]), self.as_one.encode_to_numpy(text[blanks.start() : end])
+            ids += self.by_pattern.encode_to_numpy(text[done : blanks.start()]), self.as_one(text[blanks.start() : end])
             done = end
         return np.concatenate((*ids, self.by_pattern.encode_to_numpy(text[done:])))
 
@@ -148,16 +163,22 @@ def with_tokens(docs: DataFrame, name: str, ranks: bytes, text_col: str = "text"
     return docs.where(~long).withColumn(name, encode(F.col(text_col))).union(encoded)
 
 
-def with_decoded(docs: DataFrame, name: str, ranks: bytes, tokens_col: str) -> DataFrame:
-    """``docs`` with the bytes that the tokens stand for, joined; they are UTF-8 if the tokens are those of a whole text."""
+def decoded(docs: DataFrame, ranks: bytes, tokens_col: str) -> Column:
+    """The bytes that the tokens of a row of ``docs`` stand for, joined; they are UTF-8 if the tokens are those of a whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = encoding(shared.value)
-        for ids in batches:
-            yield pa.array([encoder.decode_bytes(x.as_py() or ()) for x in ids], pa.binary())
-
-    return docs.withColumn(name, F.arrow_udf(decode, "binary").asNondeterministic()(F.col(tokens_col)))
+    def decode(ids: pa.Array) -> pa.Array:
+        out = []
+        # Some rows at a time, so that the bytes of one array stay below its limit of 2 GB.
+        for at in range(0, len(ids), 256):
+            some = ids.slice(at, 256)
+            tokens = _vocabulary(shared.value).cast(pa.large_binary()).take(some.flatten())
+            ends = np.concatenate(([0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False))))
+            rows = ends[some.offsets.to_numpy() - some.offsets[0].as_py()]
+            out.append(pa.Array.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(rows.astype(np.int64)), tokens.buffers()[2]]).cast(pa.binary()))
+        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+
+    return F.arrow_udf(decode, "binary").asNondeterministic()(F.col(tokens_col))
 
 
 def packed(tokens_col: str) -> Column:

@@ -97,8 +97,8 @@ def document_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None
     of their packed form; the other equals the digest of the text.
     """
     ranks = _ranks(ranks_path)
-    docs = bpe.with_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "ids", ranks).drop("text")
-    docs = bpe.with_decoded(docs, "decoded", ranks, "ids").withColumn("packed", bpe.packed("ids"))
+    docs = bpe.with_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "ids", ranks)
+    docs = docs.select("doc_id", "ids", bpe.decoded(docs, ranks, "ids").alias("decoded"), bpe.packed("ids").alias("packed"))
     return docs.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

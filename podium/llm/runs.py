@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 POWER = 4
 LEAST_WORDS = 6
-SLICE_WORDS = 1 << 18
+SLICE_WORDS = 1 << 16
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 _FOUND = pa.struct([("n_words", pa.int64()), ("runs", pa.list_(_RUN)), ("text", pa.string())])
 
@@ -114,7 +114,8 @@ def with_runs(docs: DataFrame, name: str = "repeats", text_col: str = "text", po
 
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([row for part in _slices(texts) for row in _find(part, power, least)], _FOUND)
+            found = [pa.array(list(_find(part, power, least)), _FOUND) for part in _slices(texts)]
+            yield pa.concat_arrays(found) if found else pa.array([], _FOUND)
 
     kind = "struct<n_words: bigint, runs: array<struct<start: bigint, length: bigint, period: bigint>>, text: string>"
     return docs.withColumn(name, F.arrow_udf(find, kind).asNondeterministic()(F.col(text_col)))

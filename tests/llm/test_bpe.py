@@ -28,7 +28,8 @@ def test_equals_the_library(spark, ranks, chunk_chars, overlap):
     rows = [(10_000 + i, "".join(rng.choice(PIECES) for _ in range(rng.randint(0, 90))), "a") for i in range(250)]
     rows += documents(91, 40)[:-2] + [rows[0], rows[0], (None, "fog " * 40, None)]
     docs = frame(spark, rows).withColumnRenamed("size", "row")
-    got = bpe.with_decoded(bpe.with_tokens(docs, "kept", ranks, chunk_chars=chunk_chars, overlap=overlap), "bytes", ranks, "kept")
+    encoded = bpe.with_tokens(docs, "kept", ranks, chunk_chars=chunk_chars, overlap=overlap)
+    got = encoded.withColumn("bytes", bpe.decoded(docs, ranks, "kept"))
     assert got.columns == ["doc_id", "text", "source", "row", "kept", "bytes"]
     found = [(r.doc_id, r.text, r.kept, bytes(r.bytes)) for r in got.collect()]
     library = encoding(ranks)
