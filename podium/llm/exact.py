@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from podium.llm.rows import one_row_of_each
 from podium.session import checkpoint_dir
 
 _TEXTS = "length bigint, hash bigint, owner bigint, copies bigint, content binary"
@@ -98,11 +99,11 @@ def _merge_batches(pick):
     return merge
 
 
-def _own_tries(pick):
-    """Arrow function over texts sorted by length and hash: the owner of every text that has copies."""
+def _own_tries(pick, least_copies: int):
+    """Arrow function over texts sorted by length and hash: the owner of every text with so many copies."""
 
     def repeated(trie: RadixTrie) -> list[tuple]:
-        return [(hashlib.sha256(text).hexdigest(), owner, n) for text, owner, n in trie.terminals() if n > 1]
+        return [(hashlib.sha256(text).hexdigest(), owner, n) for text, owner, n in trie.terminals() if n >= least_copies]
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, trie = None, RadixTrie(pick)
@@ -126,12 +127,12 @@ def _owner_batch(rows: list[tuple]) -> pa.RecordBatch:
         [pa.array(digests, pa.string()), pa.array(owners, pa.int64()), pa.array(copies, pa.int64())], ["digest", "owner", "copies"])
 
 
-def repeated_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """(digest, owner, copies) of every text that more than one row has; the owner is its smallest or largest id."""
+def text_owners(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", least_copies: int = 1) -> DataFrame:
+    """(digest, owner, copies) of every text that so many rows have; the owner is its smallest or largest id."""
     pick = {"smallest": min, "largest": max}[keep]
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(_merge_batches(pick), _TEXTS)
     ordered = texts.repartition("length", "hash").sortWithinPartitions("length", "hash")
-    return ordered.mapInArrow(_own_tries(pick), _OWNERS)
+    return ordered.mapInArrow(_own_tries(pick, least_copies), _OWNERS)
 
 
 def _digest(texts: pa.Array) -> pa.Array:
@@ -148,7 +149,7 @@ def with_owner(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     checkpoint_dir(docs.sparkSession)
     names = [prefix + x for x in ("text_sha256", "keep_id", "group_size", "kept")]
     digest, keep_id, size, kept = names
-    owners = repeated_texts(docs, id_col, text_col, keep).toDF(digest, keep_id, size).checkpoint()
+    owners = text_owners(docs, id_col, text_col, keep, 2).toDF(digest, keep_id, size).checkpoint()
     rows = docs.drop(keep_id, size, kept).withColumn(digest, F.arrow_udf(_digest, "string").asNondeterministic()(F.col(text_col)))
     return (
         rows.join(owners, digest, "left")
@@ -161,14 +162,12 @@ def with_owner(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """One document of each text, with its own columns.
 
-    Where several rows have the id that stays, or no copy has an id, a hash of
-    the whole row picks one, so the same row stays each time.
+    It is the one with the smallest or largest id; a row without an id stays only if
+    no copy has one. Where several rows have the id that stays, or no copy has an
+    id, a hash of the whole row picks one, so the same row stays each time. Rows
+    are looked up by digest and id, so copies of one text are spread over tasks.
     """
-    digest = "_copy_text_sha256"
-    kept = with_owner(docs, id_col, text_col, keep, "_copy_").where("_copy_kept")
-    tied = kept.where("_copy_group_size > 1").groupBy(digest).count().where("count > 1").select(digest).checkpoint()
-    if tied.isEmpty():
-        return kept.select(*docs.columns)
-    row = F.struct(*docs.columns)
-    picked = kept.join(tied, digest, "left_semi").groupBy(digest).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
-    return kept.join(tied, digest, "left_anti").select(*docs.columns).union(picked.select("row.*"))
+    checkpoint_dir(docs.sparkSession)
+    owners = text_owners(docs, id_col, text_col, keep).select("digest", "owner").checkpoint()
+    rows = docs.withColumn("_copy_digest", F.arrow_udf(_digest, "string").asNondeterministic()(F.col(text_col)))
+    return one_row_of_each(rows, [F.col("_copy_digest"), F.col(id_col).cast("bigint")], owners).drop("_copy_digest")

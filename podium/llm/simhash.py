@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from podium.llm.components import connected_components
+from podium.llm.rows import one_row_of_each
 from podium.session import checkpoint_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 TILE_ROWS = 2048
+TILES_TOGETHER = 32  # tiles of equal counts that one task compares with all others near
 PIECE_BYTES = 1 << 20
 _SPACE = re.compile(rb"[ \t-\r]")
 
@@ -115,7 +117,12 @@ def _compare(max_bits: int):
 
 
 def close_pairs(prints: DataFrame, print_col: str, node_col: str, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) that connect all nodes whose distinct fingerprints differ in ``max_bits`` bits at most.
+    """Links (a, b) that connect all nodes whose distinct fingerprints differ in ``max_bits`` bits at most."""
+    return tile_pairs(prints, print_col, node_col, max_bits).mapInArrow(_compare(max_bits), "a bigint, b bigint")
+
+
+def tile_pairs(prints: DataFrame, print_col: str, node_col: str, max_bits: int) -> DataFrame:
+    """(prints, nodes, other_prints, other_nodes): the pairs of tiles that may hold close fingerprints.
 
     ``prints`` is read twice and should be stored. Its fingerprints are
     distinct, so no tile grows with the copies of one text; a crowded tile is
@@ -141,8 +148,22 @@ def close_pairs(prints: DataFrame, print_col: str, node_col: str, max_bits: int
         (F.array_max("step") == 0).alias("same") & (F.array_min("step") == 0),
         F.col("prints").alias("other_prints"), F.col("nodes").alias("other_nodes"))
     near = near.toDF("counts", "other_part", "same", "other_prints", "other_nodes")
-    pairs = tiles.join(near.hint("merge"), "counts").where("not same or part <= other_part")
-    return pairs.select("prints", "nodes", "other_prints", "other_nodes").mapInArrow(_compare(max_bits), "a bigint, b bigint")
+    # The tiles of common counts are dealt out too; those they meet come once for every deal.
+    deal = lambda part: F.floor(part / TILES_TOGETHER)
+    near = near.join(F.broadcast(sizes), "counts").withColumn("deal", F.explode(F.sequence(F.lit(0).cast("bigint"), deal(F.col("parts") - 1)))).drop("parts")
+    pairs = tiles.withColumn("deal", deal(F.col("part"))).join(near.hint("merge"), ["counts", "deal"]).where("not same or part <= other_part")
+    return pairs.select("prints", "nodes", "other_prints", "other_nodes")
+
+
+def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """(id, text_key, fingerprint, group) for every row; a group is named by its smallest fingerprint."""
+    checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    rows = with_fingerprint(rows, "fingerprint", "text", shingle_words).drop("text").checkpoint()
+    prints = rows.select("fingerprint", F.col("fingerprint").alias("node")).distinct().checkpoint()
+    found = connected_components(close_pairs(prints, "fingerprint", "node", max_bits), "a", "b")
+    groups = prints.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("group"))
+    return rows.join(groups.checkpoint(), "fingerprint")
 
 
 def near_duplicate_groups(
@@ -150,23 +171,28 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """(id, fingerprint, component_id) for every row of ``docs``.
 
-    ``component_id`` is the smallest id that can be reached over links, the own
-    one included. Null and blank texts have fingerprint 0 and link like any
-    other. Ids are integers; rows that repeat an id are one node, and a row
-    without an id has no component unless its copies have one.
+    ``component_id`` is the smallest id of all rows that can be reached over
+    links, the own one included; null where none of them has an id. Null and blank
+    texts have fingerprint 0 and link like any other. Ids are integers. Rows that
+    share an id are judged by their own text each.
     """
-    checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = with_fingerprint(rows, "fingerprint", "text", shingle_words).select("id", "fingerprint").checkpoint()
-    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("node")).checkpoint()
-    found = connected_components(close_pairs(prints, "fingerprint", "node", max_bits), "a", "b")
-    groups = prints.join(found, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")).checkpoint()
-    return rows.join(groups, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    rows = _grouped_rows(docs, id_col, text_col, shingle_words, max_bits)
+    # By fingerprint first, so that few rows of a large group meet.
+    least = rows.groupBy("group", "fingerprint").agg(F.min("id").alias("id"))
+    smallest = least.groupBy("group").agg(F.min("id").alias("component_id"))
+    prints = least.select("group", "fingerprint").join(smallest, "group").select("fingerprint", "component_id").checkpoint()
+    return rows.select("id", "fingerprint").join(prints, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
 
+def one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One row of each group, with its own columns: the one with the smallest id.
 
-def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The document with the smallest id of each group, with its own columns; rows without an id stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    Rows are told apart by id and text, so rows of other groups that share an id
+    stay. A row without an id stays only if no row of its group has one.
+    """
+    rows = _grouped_rows(docs, id_col, text_col, shingle_words, max_bits)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first")
+    kept = rows.groupBy("group", "fingerprint").agg(first).groupBy("group").agg(F.min("first").alias("first"))
+    return one_row_of_each(docs, [F.col(id_col), F.xxhash64(text_col)], kept.select("first.id", "first.text_key"))

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from podium.llm import simhash
 from podium.llm.components import connected_components
@@ -52,6 +53,7 @@ def test_long_text_in_pieces(monkeypatch):
 def test_close_pairs_and_chains(spark, monkeypatch):
     """Chains of small steps, in crowded tiles that are cut into parts."""
     monkeypatch.setattr(simhash, "TILE_ROWS", 16)
+    monkeypatch.setattr(simhash, "TILES_TOGETHER", 2)
     rng = random.Random(6)
     values = {}
     for _ in range(12):
@@ -68,6 +70,22 @@ def test_close_pairs_and_chains(spark, monkeypatch):
     assert label == plain_groups(prints, 2)
 
 
+def test_tiles_of_one_bit_count_are_dealt_to_several_tasks(spark, monkeypatch):
+    """All values have one bit set in each quarter, so all tiles have equal counts."""
+    monkeypatch.setattr(simhash, "TILE_ROWS", 64)
+    monkeypatch.setattr(simhash, "TILES_TOGETHER", 4)
+    values = [sum(1 << (16 * q + b) for q, b in enumerate((a, b, c, 0))) for a in range(16) for b in range(16) for c in range(16)]
+    stored = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "p bigint, n bigint")
+    pairs = simhash.tile_pairs(stored, "p", "n", 2).withColumn("task", F.spark_partition_id())
+    small = "spark.sql.adaptive.coalescePartitions.enabled"  # or else Spark joins tasks as small as these
+    spark.conf.set(small, "false")
+    try:
+        seen = pairs.groupBy("task").count().collect()
+    finally:
+        spark.conf.unset(small)
+    assert sum(r["count"] for r in seen) == 64 * 65 // 2 and len(seen) > 3
+
+
 def test_one_stays_of_each_group(spark):
     rows = documents(7)
     label = plain_groups({i: plain_fingerprint(t) for i, t, _ in rows}, 2)
@@ -76,5 +94,18 @@ def test_one_stays_of_each_group(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(label.values()))
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    """Two documents have id 5; one is a near copy of document 1. Some rows have no id or come twice."""
+    long = " ".join(f"word{i}" for i in range(300))
+    other = " ".join(f"stone{i}" for i in range(50))
+    rows = [(1, long, "a"), (5, long + " ", "a"), (5, other, "a"), (None, other, "a"), (None, "oak mill", "a"), (None, "oak  mill", "a"), (8, "salt", "a"), (8, "salt", "a")]
+    left = simhash.one_of_each_group(frame(spark, rows)).collect()
+    assert sorted((repr(r.doc_id), r.text.split()[0]) for r in left) == [("1", "word0"), ("5", "stone0"), ("8", "salt"), ("None", "oak")]
+    groups = simhash.near_duplicate_groups(frame(spark, rows)).collect()
+    assert sorted((repr(r.doc_id), repr(r.component_id)) for r in groups) == [
+        ("1", "1"), ("5", "1"), ("5", "5"), ("8", "8"), ("8", "8"), ("None", "5"), ("None", "None"), ("None", "None")]
+
+
 def test_empty_table(spark):
+    assert simhash.one_of_each_group(frame(spark, [])).collect() == []
     assert simhash.near_duplicate_groups(frame(spark, [])).collect() == []
