@@ -208,18 +208,23 @@ def new_records(records: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def load_new_records(spark: SparkSession, records: DataFrame, clean: DataFrame, archive_dir: str, added_dir: str) -> DataFrame:
-    """Write ``records`` and the new delivered ones as the next version of an archive; return what was added.
+    """Write the archive and the new delivered records as its next version; return what was added.
 
-    Added records get the ids that follow the largest one. They are written to
+    ``records`` is what an archive without a version begins with; otherwise its
+    newest version counts, with the records marked as deleted, which are known and keep their mark. Added records get the ids that follow the largest one. They are written to
     ``added_dir`` too, with the lines they came from. Loading the same lines
     into the new version adds nothing.
     """
+    if newest_version(spark, archive_dir):
+        records = current_archive(spark, archive_dir, with_deleted=True)
     largest = records.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
     order = [F.col("athlete"), F.col("year"), F.lower("sport")]
     ranked = global_rank(new_records(records, clean), order, "record_id")
     ranked.withColumn("record_id", F.col("record_id") + largest).withColumn("loaded_at", F.current_timestamp()).write.parquet(added_dir)
     added = spark.read.parquet(added_dir)
-    write_archive_version(spark, records.unionByName(added.drop("file_name", "line_no")), archive_dir)
+    new = added.drop("file_name", "line_no")
+    new = new.withColumn("deleted", F.lit(False)) if "deleted" in records.columns else new
+    write_archive_version(spark, records.unionByName(new), archive_dir)
     return added
 
 

@@ -125,3 +125,28 @@ FROM clean c JOIN (SELECT file_name, line_no, received_at FROM medal_lines) l ON
 WHERE NOT EXISTS (SELECT 1 FROM medal_records r WHERE r.athlete = c.athlete AND r.year = c.year AND lower(r.sport) = lower(c.sport))
 QUALIFY row_number() OVER (PARTITION BY athlete, year, lower(sport) ORDER BY l.received_at DESC, c.file_name DESC, c.line_no DESC) = 1
 """
+
+APPLY_MONTHLY_CORRECTIONS = """
+WITH last_of_month AS (
+  SELECT DISTINCT record_id, date_trunc('month', changed_at AT TIME ZONE 'UTC')::DATE AS feed, changed_at, correction_id,
+         lower(trim(action)) = 'delete' AS gone, gold, silver, bronze, total
+  FROM medal_corrections WHERE record_id IN (SELECT record_id FROM medal_records)
+  QUALIFY row_number() OVER (PARTITION BY record_id, feed ORDER BY changed_at DESC, correction_id DESC) = 1
+), states AS (
+  SELECT *, lag(gone) OVER w AS was_gone, {'g': gold, 's': silver, 'b': bronze, 't': total} AS now, lag(now) OVER w AS before
+  FROM last_of_month WINDOW w AS (PARTITION BY record_id ORDER BY feed)
+)
+SELECT s.feed, s.record_id,
+       CASE WHEN s.gone THEN 'deleted' WHEN coalesce(s.was_gone, false) THEN 'restored' ELSE 'updated' END AS change,
+       CASE WHEN NOT s.gone THEN s.gold END AS gold, CASE WHEN NOT s.gone THEN s.silver END AS silver,
+       CASE WHEN NOT s.gone THEN s.bronze END AS bronze, CASE WHEN NOT s.gone THEN s.total END AS total
+FROM states s JOIN medal_records r ON r.record_id = s.record_id
+WHERE (s.gone IS DISTINCT FROM coalesce(s.was_gone, false))
+   OR (NOT s.gone AND s.now IS DISTINCT FROM CASE WHEN s.was_gone IS NULL THEN {'g': r.gold, 's': r.silver, 'b': r.bronze, 't': r.total} ELSE s.before END)
+"""
+
+CORRECTED_COUNTRY_TOTALS = CORRECTED_ARCHIVE_CTE + """
+SELECT country, year, count(*) AS records, CAST(sum(gold) AS BIGINT) AS total_gold, CAST(sum(silver) AS BIGINT) AS total_silver,
+       CAST(sum(bronze) AS BIGINT) AS total_bronze, CAST(sum(total) AS BIGINT) AS total_medals
+FROM corrected GROUP BY country, year
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.operators import cleaning
-from podium.plans import archive, insights, kpis, lines, reports, sql_report
+from podium.plans import archive, buckets, insights, kpis, lines, reports, sql_report
 from podium.plans.precleaned import extract_lines
 from podium.plans.precleaned import load_precleaned as _type_precleaned
 from podium.session import work_dir
@@ -377,6 +377,12 @@ def apply_medal_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(archive.write_archive_version(spark, corrected, f"{base}/archive"))
 
 
+def apply_monthly_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a new archive in buckets up to date month by month; returns the records that each month's feed changed."""
+    base = work_dir(spark, "bucketed-archive")
+    return buckets.monthly_changes(spark, records_table(spark, tables_dir), corrections_table(spark, tables_dir), base)
+
+
 def medal_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state that each archive record has had under the correction feed."""
     return archive.medal_record_history(records_table(spark, tables_dir), corrections_table(spark, tables_dir))

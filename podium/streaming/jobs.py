@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from podium.functions.fields import lower_equals
 from podium.operators import cleaning
-from podium.plans import archive, kpis, lines, reports
+from podium.plans import archive, buckets, kpis, lines, reports
 from podium.schema import CORRECTIONS_SCHEMA, FIELDS, MEDAL_LINES_SCHEMA
 from podium.storage import complete_children, latest_complete, numbered
 
@@ -284,7 +284,7 @@ def start_corrections(
     repeated correction changes nothing.
     """
     winners = stream.groupBy("record_id").agg(archive.latest_correction())
-    return _start(winners, _snapshot_writer(out_dir), checkpoint, "update", available_now, state_partitions)
+    return _start(winners, _snapshot_writer(out_dir), checkpoint, "update", available_now, state_partitions, large_state=True)
 
 
 def read_corrected_archive(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
@@ -299,19 +299,36 @@ def read_corrected_archive(spark: SparkSession, records: DataFrame, out_dir: str
 def fold_corrections(spark: SparkSession, archive_dir: str, out_dir: str) -> DataFrame:
     """Write the corrections received since the last fold into a new archive version; returns the current archive.
 
-    The archive as it was before the first correction is version 1, and the
-    version that holds batch N is N + 2, so a fold that is repeated after a
-    failure writes the same version again. The stream's state remembers each
-    record's winning correction, so an older one that arrives after a fold
-    writes the same winner once more and changes nothing. Nothing else may write
-    versions into this archive folder.
+    The number of the last batch that was folded is stored beside the versions once its
+    version is complete, so other jobs may write versions too. A fold that is
+    repeated after a failure writes the same records again. The stream's state
+    remembers each record's winning correction, so an older one that arrives
+    after a fold writes the same winner once more and changes nothing.
     """
-    folded = archive.newest_version(spark, archive_dir) - 2
-    batches = complete_children(spark, out_dir, BATCH_PREFIX)
-    new = [b for b in batches if int(b[len(BATCH_PREFIX) :]) > folded]
+    marks = os.path.join(archive_dir, "folded")
+    folded = complete_children(spark, marks, BATCH_PREFIX)
+    new = [b for b in complete_children(spark, out_dir, BATCH_PREFIX) if not folded or b > folded[-1]]
     if new:
         touched = spark.read.parquet(*(os.path.join(out_dir, b) for b in new))
         winners = touched.groupBy("record_id").agg(F.max("w").alias("w")).select("record_id", "w.*")
         current = archive.mark_winners(archive.current_archive(spark, archive_dir, with_deleted=True), winners)
-        archive.write_archive_version(spark, current, archive_dir, int(new[-1][len(BATCH_PREFIX) :]) + 2)
+        archive.write_archive_version(spark, current, archive_dir)
+        spark.range(0).write.mode("overwrite").parquet(os.path.join(marks, new[-1]))
     return archive.current_archive(spark, archive_dir)
+
+
+def start_country_totals(stream: DataFrame, archive_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Apply arriving corrections to an archive in buckets and keep its totals by country and games current.
+
+    The archive remembers which correction shaped each record, so the stream
+    needs no state: a correction that comes late, twice or once more after a
+    restart changes nothing. Totals are read with ``buckets.country_totals``.
+    """
+    spark = stream.sparkSession
+    buckets.refresh_totals(spark, archive_dir)
+
+    def write(batch: DataFrame, _: int) -> None:
+        buckets.apply_feed(batch.sparkSession, archive_dir, batch)
+        buckets.refresh_totals(batch.sparkSession, archive_dir)
+
+    return _start(stream, write, checkpoint, "append", available_now)

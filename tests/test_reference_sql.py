@@ -78,6 +78,7 @@ CASES = [
     (q.medal_report_precleaned, lines_sql.LOAD_PRECLEANED, False),
     (q.medal_summary_cube, insights_sql.MEDAL_SUMMARY_CUBE, False),
     (q.resolve_athletes, insights_sql.RESOLVE_ATHLETES, False),
+    (q.apply_monthly_corrections, archive_sql.APPLY_MONTHLY_CORRECTIONS, False),
     (q.medal_record_history, archive_sql.MEDAL_RECORD_HISTORY, False),
     (q.load_lines_into_archive, archive_sql.LOAD_LINES_INTO_ARCHIVE, False),
     (q.build_precleaned_extract, lines_sql.PRECLEANED_EXTRACT, False),
