@@ -9,18 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 8_000
+SAMPLE_BYTES = 1 << 27
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", rows: int = SAMPLE_ROWS) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", rows: int = SAMPLE_ROWS, text_col: str = "text") -> DataFrame:
     """About ``rows`` labelled documents, chosen by a hash of their id, with the label as ``_label``.
 
+    Where texts are long on average they are fewer, so that all together have
+    about ``SAMPLE_BYTES``, which bounds what a fit gathers.
+
     The share to take is set by the number of labels, so the sample, which is
     broadcast to the documents, keeps its size however many there are. Rows
     without id or label don't count; where an id has several labels, the
     largest holds.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    share = min(1.0, rows / max(1, known.count()))
+    length = docs.agg(F.avg(F.octet_length(text_col))).first()[0] or 1.0
+    share = min(1.0, min(rows, SAMPLE_BYTES / length) / max(1, known.count()))
     place = F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("sample")), F.lit(1 << 40))
     chosen = known.where(place < int(share * (1 << 40))).groupBy(id_col).agg(F.max(label_col).alias("_label"))
     return docs.join(F.broadcast(chosen), id_col)

@@ -65,7 +65,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([x for part in shape_features(texts) for x in part], pa.list_(pa.int32()))
 
-    sample = linear.labelled_sample(docs.select(id_col, text_col), labels, label_col, id_col, rows)
+    sample = linear.labelled_sample(docs.select(id_col, text_col), labels, label_col, id_col, rows, text_col)
     table = sample.select(F.arrow_udf(features, "array<int>")(F.col(text_col)).alias("x"), "_label", id_col).toArrow().sort_by(id_col)
     return linear.fit([np.asarray(x.values) for x in table["x"]], table["_label"].to_numpy() > 0)
 

@@ -2,7 +2,7 @@
 
 Disguised words are read as the output of a noisy channel: letters were replaced
 by look-alike digits and symbols, repeated, or set apart by blanks. Each such
-word is a lattice of the letters that every character may stand for, and the
+word is a lattice of the letters that every character may stand for, digits also for themselves, and the
 most probable path under a letter trigram model of the whole corpus restores
 it. A linear model over runs of four and eight letters then scores the restored text.
 """
@@ -25,13 +25,15 @@ ACCEPT = 0.3
 RUNS = (4, 8)  # bytes; the longer ones tell words apart that share common syllables
 FEATURE_BITS = 22
 PIECE_BYTES = 1 << 20
-BEAM = 24
 # What each look-alike character may stand for.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "li",
 }
-# Log probabilities of the channel: a letter replaced, a letter repeated.
-REPLACED, REPEATED = -1.5, -2.5
+# Log probabilities of the channel: a letter replaced, a letter repeated, a digit
+# that is meant as one, and such a digit between letters. Names with digits are
+# short (mp3, A55); in words of more than ``SHORT`` letters a digit is likelier a disguise.
+REPLACED, REPEATED, KEPT, KEPT_IN_LONG, BETWEEN = -1.5, -2.5, -1.0, -3.0, -4.0
+SHORT = 5
 
 _BLANK = 0x20
 # Folded bytes by number: 0 the blank, then a-z, then every byte beyond ASCII.
@@ -93,26 +95,42 @@ class Restorer:
         self.restore_word = lru_cache(100_000)(self._restore_word)
 
     def _restore_word(self, seen: bytes) -> bytes:
-        """The best path through the word's lattice; a state is the last two letters of a path."""
-        paths = {0: (0.0, None)}  # after two blanks
+        """The best path through the word's lattice.
+
+        A state is the last two letters of a path, where the letter model knows a
+        digit as a blank, and whether there was any letter yet.
+        """
+        paths = {(0, False): (0.0, None)}  # after two blanks
         last = None
+        kept = KEPT if len(_LETTERS.findall(seen)) <= SHORT else KEPT_IN_LONG
         for c in seen:
-            letters, cost = (self.options[c], REPLACED) if c in self.options else ((c,), 0.0)
-            if c < 0x80 and not 0x61 <= c <= 0x7A and c not in self.options:
+            digit = 0x30 <= c <= 0x39
+            if c in self.options:
+                letters, cost = self.options[c], REPLACED
+            elif c >= 0x80 or 0x61 <= c <= 0x7A:
+                letters, cost = (c,), 0.0
+            elif digit:
+                letters, cost = (), 0.0
+            else:
                 continue  # a separator or other mark within the word
-            following: dict[int, tuple] = {}
-            for context, (score, back) in paths.items():
-                if c == last and score + REPEATED > following.get(context, (-1e300,))[0]:
-                    following[context] = score + REPEATED, back
+            following: dict[tuple, tuple] = {}
+
+            def reach(state: tuple, value: float, back: tuple | None, following: dict = following) -> None:
+                if value > following.get(state, (-1e300,))[0]:
+                    following[state] = value, back
+
+            for (context, begun), (score, back) in paths.items():
+                before = context % KINDS
+                if c == last and before:
+                    reach((context, begun), score + REPEATED, back)
+                if digit:
+                    reach((before * KINDS, begun), score + kept + self.likely(context, 0), (c, back))
+                between = BETWEEN if begun and not before else 0.0
                 for letter in letters:
                     number = self.number[letter]
-                    state = context % KINDS * KINDS + number
-                    value = score + cost + self.likely(context, number)
-                    if value > following.get(state, (-1e300,))[0]:
-                        following[state] = value, (letter, back)
-            paths = dict(sorted(following.items(), key=lambda p: -p[1][0])[:BEAM])
-            last = c
-        _, (_, back) = max(paths.items(), key=lambda p: p[1][0] + self.likely(p[0], 0))
+                    reach((before * KINDS + number, True), score + cost + between + self.likely(context, number), (letter, back))
+            paths, last = following, c
+        _, (_, back) = max(paths.items(), key=lambda p: p[1][0] + self.likely(p[0][0], 0))
         found = bytearray()
         while back:
             found.append(back[0])
@@ -166,7 +184,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, letters: np.ndarray, label_
         for texts in batches:
             yield pa.array([letter_runs(restorer.restore(t.as_py())) for t in texts], pa.list_(pa.int32()))
 
-    sample = linear.labelled_sample(docs.select(id_col, text_col), labels, label_col, id_col, rows)
+    sample = linear.labelled_sample(docs.select(id_col, text_col), labels, label_col, id_col, rows, text_col)
     table = sample.select(F.arrow_udf(features, "array<int>")(F.col(text_col)).alias("x"), "_label", id_col).toArrow().sort_by(id_col)
     return linear.fit([np.asarray(x.values) for x in table["x"]], table["_label"].to_numpy() > 0)
 

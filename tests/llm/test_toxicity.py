@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from podium.llm import toxicity
+from tests.llm.made_up import frame
 
 MILD = "river stone mill fog rain salt wind harbour table window letter morning".split()
 RUDE = ["blockhead", "nitwit", "dimwit"]  # stand for toxic words in these made-up texts
@@ -57,6 +60,50 @@ def test_disguises_at_any_place_of_a_word(spark):
     assert restorer.restore(text) == text.encode()
 
 
+def test_digits_may_be_digits(spark):
+    text = "the road is closed from ten in the morning, a song on the radio is about a dimwit or so "
+    restorer = toxicity.Restorer(toxicity.learn_letters(spark.createDataFrame([(1, text * 50)], "doc_id bigint, text string")))
+    for seen in ("10am to 5pm", "an mp3", "the a55 road"):
+        assert restorer.restore(seen).decode() == seen
+    assert restorer.restore("a d1mw1t") == b"a dimwit"
+
+
+def test_best_path_of_all():
+    """Every way to read a short word, weighed one by one."""
+    rng = np.random.default_rng(63)
+    table = np.log(rng.dirichlet(np.full(toxicity.KINDS, 0.3), toxicity.KINDS**2) + 1e-9)
+    restorer = toxicity.Restorer(table)
+
+    def readings(seen, context=0, begun=False, last=None):
+        if not seen:
+            yield table[context, 0], b""
+            return
+        c, before = seen[0], context % toxicity.KINDS
+        steps = []
+        if c == last and before:
+            steps.append((toxicity.REPEATED, context, begun, b""))
+        if chr(c).isdigit():
+            steps.append((toxicity.KEPT + table[context, 0], before * toxicity.KINDS, begun, bytes([c])))
+        for letter in toxicity.LOOK_ALIKES.get(chr(c), "" if chr(c).isdigit() else chr(c)):
+            number = ord(letter) - 96
+            cost = toxicity.REPLACED * (chr(c) in toxicity.LOOK_ALIKES) + toxicity.BETWEEN * (begun and not before)
+            steps.append((cost + table[context, number], before * toxicity.KINDS + number, True, letter.encode()))
+        for score, state, begins, out in steps:
+            for rest, word in readings(seen[1:], state, begins, c):
+                yield score + rest, out + word
+
+    for word in (b"a55", b"d1m", b"l|0l", b"110", b"ooo1", b"2$a4"):
+        assert restorer.restore_word(word) == max(readings(word))[1]
+
+
+def test_repeated_rows_and_clashing_columns(spark):
+    docs = frame(spark, [(1, "fog 1", "a"), (1, "fog 1", "a"), (None, "oak", None)])
+    letters = toxicity.learn_letters(docs)
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 1), (1, 0)], "doc_id bigint, toxic int"), letters)
+    got = toxicity.with_toxicity(docs, model, letters, "kept")
+    assert got.columns == docs.columns and got.where("kept between 0 and 1").count() == 3
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     letters = toxicity.learn_letters(docs)
