@@ -38,10 +38,17 @@ def split_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     ``row`` is a hash of id and text, which tells documents of one id apart.
     """
+    return _split(_keyed(docs, id_col, text_col))
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc"), _row(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+
+
+def _split(docs: DataFrame) -> DataFrame:
     # The text is folded as a whole, so one blank at most is left on each side of a line's end.
-    text = F.trim(F.regexp_replace(F.lower(text_col), r"[ \t\x0B-\r]+", " "))
-    lines = docs.select(F.col(id_col).alias("doc"), _row(id_col, text_col).alias("row"), F.posexplode(F.split(text, " ?\n ?")).alias("line", "content"))
-    return lines.where("content != ''")
+    text = F.trim(F.regexp_replace(F.lower("text"), r"[ \t\x0B-\r]+", " "))
+    return docs.select("doc", "row", F.posexplode(F.split(text, " ?\n ?")).alias("line", "content")).where("content != ''")
 
 
 def _row(id_col: str, text_col: str) -> Column:
@@ -132,17 +139,17 @@ def _one_edit(a: str, b: str) -> Column:
     return F.when(most > 1, by_word).otherwise(F.levenshtein(F.col(a)[0], F.col(b)[0], 1) >= 0)
 
 
-def _maybe(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted lines and, by chance, a few others, without a shuffle of the lines.
+def _maybe(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The rows with a wanted key and, by chance, a few others, without a shuffle of the rows.
 
-    Every wanted line sets one bit of a filter of ``FILTER_WORDS`` words, which
-    bounds what is broadcast. Where wanted lines are so many that they set most
-    bits, more other lines pass, and the join that follows has more to drop.
+    Every wanted key sets one bit of a filter of ``FILTER_WORDS`` words, which
+    bounds what is broadcast. Where wanted keys are so many that they set most
+    bits, more other rows pass, and the join that follows has more to drop.
     """
-    bit = F.pmod(F.xxhash64("row", "line"), F.lit(64 * FILTER_WORDS))
+    bit = F.pmod(F.xxhash64(*key), F.lit(64 * FILTER_WORDS))
     word, mask = F.floor(bit / 64), F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
     bits = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    near = lines.withColumn("_word", word).join(F.broadcast(bits), "_word")
+    near = rows.withColumn("_word", word).join(F.broadcast(bits), "_word")
     return near.where(F.col("_bits").bitwiseAND(mask) != 0).drop("_word", "_bits")
 
 
@@ -193,7 +200,8 @@ def line_origins(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     last = F.col("side") % 2 == 1
     wanted = half.join(shared, "half", "left_semi").groupBy("key").agg(F.bool_or(~last).alias("first_shared"), F.bool_or(last).alias("last_shared"))
     wanted = stored(wanted.join(distinct, "key").select("origin.row", "origin.line", "first_shared", "last_shared"), "wanted")
-    texts = _maybe(lines, wanted).join(wanted, ["row", "line"]).dropDuplicates(["row", "line"])
+    near = _split(_maybe(_keyed(docs, id_col, text_col), wanted, "row"))
+    texts = _maybe(near, wanted, "row", "line").join(wanted, ["row", "line"]).dropDuplicates(["row", "line"])
     texts = stored(texts.select(place.alias("origin"), F.split("content", " ").alias("words"), "first_shared", "last_shared"), "texts")
 
     variants = stored(_variants(texts), "variants")
