@@ -29,6 +29,7 @@ CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 1 << 10
 # A match depends on so many characters after its own at most, and on so many after its first.
 LOOK_AHEAD = 3
+_ROWS = 256  # texts that are worked on at a time, which keeps a worker's memory small
 _BLANKS = regex.compile(r"\s{50000,}")
 _SEAMS = "array<struct<unsure: boolean, at: bigint>>"
 
@@ -149,7 +150,9 @@ def with_tokens(docs: DataFrame, name: str, ranks: bytes, text_col: str = "text"
     def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, pattern)
         for texts in batches:
-            yield _id_lists([encoder.encode(t.as_py() or "") for t in texts])
+            parts = (texts.slice(at, _ROWS) for at in range(0, len(texts), _ROWS))
+            yield pa.concat_arrays([_id_lists([encoder.encode(t.as_py() or "") for t in part]) for part in parts] or [_id_lists([])])
+            pa.default_memory_pool().release_unused()
 
     encode = F.arrow_udf(encode_all, "array<int>").asNondeterministic()
     docs = docs.drop(name)
@@ -168,10 +171,10 @@ def decoded(docs: DataFrame, ranks: bytes, tokens_col: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(ids: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         out = []
-        # Some rows at a time, so that the bytes of one array stay below its limit of 2 GB.
-        for at in range(0, len(ids), 256):
-            some = ids.slice(at, 256)
+        for at in range(0, len(ids), _ROWS):
+            some = ids.slice(at, _ROWS)
             tokens = _vocabulary(shared.value).cast(pa.large_binary()).take(some.flatten())
             ends = np.concatenate(([0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False))))
             rows = ends[some.offsets.to_numpy() - some.offsets[0].as_py()]
