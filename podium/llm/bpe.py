@@ -12,7 +12,8 @@ Where an overlap has no seam, because one pre-token is longer, its chunks are jo
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -73,6 +74,21 @@ def _id_lists(ids: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate((np.empty(0, np.uint32), *ids)).astype(np.int32)))
 
 
+def _by_part(values: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """What ``work`` makes of the values, given a few rows at a time."""
+    return pa.concat_arrays([work(values.slice(at, _ROWS)) for at in range(0, max(1, len(values)), _ROWS)])
+
+
+def _in_parts(work: Callable[[pa.Array], pa.Array]):
+    """Arrow function that gives ``work`` a few rows at a time."""
+
+    def run(values: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
+        return _by_part(values, work)
+
+    return run
+
+
 def _cut(chunk_chars: int, overlap: int):
     """Arrow function from (row, text) to chunks; each has ``overlap`` characters of the next one at its end."""
 
@@ -133,7 +149,10 @@ def _long_texts(rows: DataFrame, encode, pattern: str, chunk_chars: int, overlap
     return pieces.groupBy("row").agg(F.flatten(F.sort_array(F.collect_list("piece"))["ids"]).alias("ids"))
 
 
-def with_tokens(docs: DataFrame, name: str, ranks: bytes, text_col: str = "text", pattern: str = PATTERN, chunk_chars: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
+def with_tokens(
+    docs: DataFrame, name: str, ranks: bytes, text_col: str = "text", pattern: str = PATTERN, chunk_chars: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS,
+    each: Callable[[pa.Array], pa.Array] | None = None, kind: str = "array<int>",
+) -> DataFrame:
     """``docs`` with the token ids of each text as an array; none for a null or empty text.
 
     ``ranks`` is the content of a rank file: a base64 token and its rank on
@@ -141,20 +160,27 @@ def with_tokens(docs: DataFrame, name: str, ranks: bytes, text_col: str = "text"
     where they are; longer ones, which must be more than twice the
     ``overlap``, are stored and encoded in pieces. Rows may repeat, and a
     column of this name is replaced.
+
+    ``each`` turns id arrays into what the column shall hold instead, of the SQL
+    type ``kind``. It runs where a text was encoded, a few hundred texts at a
+    time, so ids that nobody needs afterwards take little memory and aren't sent on.
     """
     if chunk_chars < 2 * overlap:
         raise ValueError("chunks must be twice as long as their overlap")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(ranks)
 
-    def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value, pattern)
-        for texts in batches:
-            parts = (texts.slice(at, _ROWS) for at in range(0, len(texts), _ROWS))
-            yield pa.concat_arrays([_id_lists([encoder.encode(t.as_py() or "") for t in part]) for part in parts] or [_id_lists([])])
-            pa.default_memory_pool().release_unused()
+    def encoding_then(finish: Callable[[pa.Array], pa.Array]):
+        def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = Encoder(shared.value, pattern)
+            for texts in batches:
+                yield _by_part(texts, lambda part: finish(_id_lists([encoder.encode(t.as_py() or "") for t in part])))
+                pa.default_memory_pool().release_unused()
+
+        return encode_all
 
-    encode = F.arrow_udf(encode_all, "array<int>").asNondeterministic()
+    encode = F.arrow_udf(encoding_then(lambda ids: ids), "array<int>").asNondeterministic()
+    of_text = F.arrow_udf(encoding_then(each), kind).asNondeterministic() if each else encode
     docs = docs.drop(name)
     long = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
     # Stored, because the number of a row holds for one reading of the table only.
@@ -162,32 +188,45 @@ def with_tokens(docs: DataFrame, name: str, ranks: bytes, text_col: str = "text"
     docs.where(long).select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
     ids = _long_texts(rows.select("row", F.col("doc")[text_col].alias("text")), encode, pattern, chunk_chars, overlap, folder)
-    encoded = rows.join(ids, "row").select("doc.*", F.col("ids").alias(name))
-    return docs.where(~long).withColumn(name, encode(F.col(text_col))).union(encoded)
+    column = F.arrow_udf(_in_parts(each), kind).asNondeterministic()("ids") if each else F.col("ids")
+    encoded = rows.join(ids, "row").select("doc.*", column.alias(name))
+    return docs.where(~long).withColumn(name, of_text(F.col(text_col))).union(encoded)
+
+
+def _bytes_of(ids: pa.Array, ranks: bytes) -> pa.Array:
+    """The joined bytes of the tokens of every list."""
+    tokens = _vocabulary(ranks).cast(pa.large_binary()).take(ids.flatten())
+    ends = np.concatenate(([0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False))))
+    rows = ends[ids.offsets.to_numpy() - ids.offsets[0].as_py()]
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(rows.astype(np.int64)), tokens.buffers()[2]]).cast(pa.binary())
+
+
+def _packed(ids: pa.Array) -> pa.Array:
+    return pa.array([b"" if x.values is None else np.asarray(x.values).astype("<u4").tobytes() for x in ids], pa.binary())
 
 
 def decoded(docs: DataFrame, ranks: bytes, tokens_col: str) -> Column:
     """The bytes that the tokens of a row of ``docs`` stand for, joined; they are UTF-8 if the tokens are those of a whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def decode(ids: pa.Array) -> pa.Array:
-        pa.default_memory_pool().release_unused()
-        out = []
-        for at in range(0, len(ids), _ROWS):
-            some = ids.slice(at, _ROWS)
-            tokens = _vocabulary(shared.value).cast(pa.large_binary()).take(some.flatten())
-            ends = np.concatenate(([0], np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False))))
-            rows = ends[some.offsets.to_numpy() - some.offsets[0].as_py()]
-            out.append(pa.Array.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(rows.astype(np.int64)), tokens.buffers()[2]]).cast(pa.binary()))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
-
-    return F.arrow_udf(decode, "binary").asNondeterministic()(F.col(tokens_col))
+    return F.arrow_udf(_in_parts(lambda ids: _bytes_of(ids, shared.value)), "binary").asNondeterministic()(F.col(tokens_col))
 
 
 def packed(tokens_col: str) -> Column:
     """Token ids as little-endian unsigned 32-bit integers, the usual form of token files."""
+    return F.arrow_udf(_in_parts(_packed), "binary").asNondeterministic()(F.col(tokens_col))
+
+
+def with_token_digests(docs: DataFrame, name: str, ranks: bytes, text_col: str = "text", **how) -> DataFrame:
+    """``docs`` with a struct of the number of tokens, the SHA-256 of their packed form, and that of the bytes they decode to.
+
+    Two stores of token files can be compared by it, and ``decoded`` equals the
+    digest of the text if encoding lost nothing. ``how`` is passed to ``with_tokens``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def pack(ids: pa.Array) -> pa.Array:
-        return pa.array([b"" if x.values is None else np.asarray(x.values).astype("<u4").tobytes() for x in ids], pa.binary())
+    def digests(ids: pa.Array) -> pa.Array:
+        of = lambda contents: pa.array([hashlib.sha256(c.as_buffer()).hexdigest() for c in contents], pa.string())
+        counts = pc.list_value_length(ids).cast(pa.int64())
+        return pa.StructArray.from_arrays([counts, of(_packed(ids)), of(_bytes_of(ids, shared.value))], ["n_tokens", "ids", "decoded"])
 
-    return F.arrow_udf(pack, "binary").asNondeterministic()(F.col(tokens_col))
+    return with_tokens(docs, name, ranks, text_col, each=digests, kind="struct<n_tokens: bigint, ids: string, decoded: string>", **how)

@@ -96,11 +96,9 @@ def document_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None
     ``ranks_path`` is that of ``token_length_table``. The digest of the ids is that
     of their packed form; the other equals the digest of the text.
     """
-    ranks = _ranks(ranks_path)
-    docs = bpe.with_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "ids", ranks)
-    docs = docs.select("doc_id", "ids", bpe.decoded(docs, ranks, "ids").alias("decoded"), bpe.packed("ids").alias("packed"))
-    return docs.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = bpe.with_token_digests(docs, "tokens", _ranks(ranks_path))
+    return found.select("doc_id", "tokens.n_tokens", F.col("tokens.ids").alias("ids_sha256"), F.col("tokens.decoded").alias("decoded_sha256"))
 
 
 def periodic_runs(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -46,6 +47,17 @@ def test_very_long_white_space(ranks):
     assert encoder.by_pattern.decode_bytes(encoder.encode("fog" + " " * 2_000_000 + "oak").tolist()).decode() == "fog" + " " * 2_000_000 + "oak"
 
 
+def test_digests_of_short_and_long_texts(spark, ranks):
+    rows = [*documents(92, 40), (20_000, None, None), (20_001, "", "a"), (20_002, "Fog, oak; " * 300, "a")]
+    digests = bpe.with_token_digests(frame(spark, rows), "tokens", ranks, chunk_chars=64, overlap=32)
+    library, digest = encoding(ranks), lambda content: hashlib.sha256(content).hexdigest()
+    expected = []
+    for i, text, _ in rows:
+        ids = library.encode_ordinary(text or "")
+        expected.append((i, len(ids), digest(np.array(ids, "<u4").tobytes()), digest((text or "").encode())))
+    assert sorted(map(tuple, digests.select("doc_id", "tokens.*").collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_packed_ids(spark):
     rows = spark.createDataFrame([([1, 50_000],), ([],), (None,)], "ids array<int>")
     assert [bytes(r[0]) for r in rows.select(bpe.packed("ids")).collect()] == [np.array([1, 50_000], "<u4").tobytes(), b"", b""]
