@@ -3,9 +3,10 @@
 Texts are equal when their bytes are, after A-Z became a-z. Each task first
 merges the equal texts of a batch, so a text that fills a third of the corpus
 crosses the network once per batch. The rest is dealt out by length and content
-hash. There each group of one length and hash is a subtree of its own: it is
-built, its repeated texts are written out, and it leaves memory before the
-next one begins.
+hash, and each partition inserts its whole texts into one trie, whose terminal
+nodes hold the owner of each text. When a trie outgrows its share of memory, its
+largest subtrees are written out as digests with their owners so far. A text may
+come again after that, so in the end the owners of each digest are merged.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from xxhash import xxh64_intdigest
 from podium.llm.rows import one_row_of_each
 from podium.session import checkpoint_dir
 
+TRIE_BYTES = 1 << 26  # what a partition's trie may hold before subtrees are written out
+_NODE_BYTES = 400  # of Python objects for each node, beside its label
 _TEXTS = "length bigint, hash bigint, owner bigint, copies bigint, content binary"
 _OWNERS = "digest string, owner bigint, copies bigint"
 
@@ -29,12 +32,13 @@ class RadixTrie:
     """Byte strings with their owner and number of copies; edges carry as many bytes as they can.
 
     A node is a list: [label, children by first byte, owner, copies]; copies is
-    0 for a node where no string ends.
+    0 for a node where no string ends. ``held`` is about how many bytes all nodes take.
     """
 
     def __init__(self, pick) -> None:
         self.pick = pick
         self.root = [b"", {}, None, 0]
+        self.held = 0
 
     def insert(self, content: bytes, owner: int | None, copies: int = 1) -> None:
         """Add ``copies`` of a string; its terminal node keeps the picked owner of all."""
@@ -43,6 +47,7 @@ class RadixTrie:
             child = node[1].get(content[at])
             if child is None:
                 child = node[1][content[at]] = [content[at:], {}, None, 0]
+                self.held += len(content) - at + _NODE_BYTES
                 at = len(content)
             else:
                 label = child[0]
@@ -51,6 +56,7 @@ class RadixTrie:
                     upper = [label[:shared], {label[shared]: child}, None, 0]
                     child[0] = label[shared:]
                     node[1][content[at]] = child = upper
+                    self.held += _NODE_BYTES
                 at += len(child[0])
             node = child
         owners = [x for x in (node[2], owner) if x is not None]
@@ -58,13 +64,44 @@ class RadixTrie:
 
     def terminals(self) -> Iterator[tuple[bytes, int | None, int]]:
         """(string, owner, copies) of every distinct string."""
-        stack = [(b"", self.root)]
-        while stack:
-            before, node = stack.pop()
-            content = before + node[0]
-            if node[3]:
-                yield content, node[2], node[3]
-            stack.extend((content, child) for child in node[1].values())
+        return _terminals(b"", self.root)
+
+    def cut(self, most: int) -> Iterator[tuple[bytes, int | None, int]]:
+        """Take out the largest subtrees until ``most`` bytes are held at most; gives their terminals.
+
+        Where one subtree has nearly everything, as when all strings begin alike, its own subtrees are taken.
+        """
+        before, node = b"", self.root
+        while len(node[1]) == 1:
+            (node,) = node[1].values()
+            before += node[0]
+        sizes = {first: sum(len(n[0]) + _NODE_BYTES for n in _nodes(child)) for first, child in node[1].items()}
+        for first in sorted(sizes, key=sizes.get, reverse=True):
+            if self.held <= most:
+                return
+            self.held -= sizes[first]
+            yield from _terminals(before, node[1].pop(first))
+        if self.held > most:  # What is left is one long string.
+            left, self.root, self.held = self.root, [b"", {}, None, 0], 0
+            yield from _terminals(b"", left)
+
+
+def _nodes(node: list) -> Iterator[list]:
+    stack = [node]
+    while stack:
+        node = stack.pop()
+        yield node
+        stack.extend(node[1].values())
+
+
+def _terminals(before: bytes, node: list) -> Iterator[tuple[bytes, int | None, int]]:
+    stack = [(before, node)]
+    while stack:
+        before, node = stack.pop()
+        content = before + node[0]
+        if node[3]:
+            yield content, node[2], node[3]
+        stack.extend((content, child) for child in node[1].values())
 
 
 def _shared_prefix(label: bytes, content: bytes, at: int) -> int:
@@ -99,40 +136,44 @@ def _merge_batches(pick):
     return merge
 
 
-def _own_tries(pick, least_copies: int):
-    """Arrow function over texts sorted by length and hash: the owner of every text with so many copies."""
+def _own_trie(pick, least_copies: int, trie_bytes: int):
+    """Arrow function over the texts of a partition: digests with their owners.
 
-    def repeated(trie: RadixTrie) -> list[tuple]:
-        return [(hashlib.sha256(text).hexdigest(), owner, n) for text, owner, n in trie.terminals() if n >= least_copies]
+    A digest comes once and with ``least_copies`` at least, unless subtrees had to be written out.
+    """
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, trie = None, RadixTrie(pick)
+        trie, least = RadixTrie(pick), least_copies
         for batch in batches:
-            found = []
-            lengths, hashes, owners, copies = (batch.column(i).to_pylist() for i in range(4))
-            for now, owner, n, content in zip(zip(lengths, hashes, strict=True), owners, copies, batch.column(4), strict=True):
-                if now != key:
-                    found += repeated(trie)
-                    key, trie = now, RadixTrie(pick)
+            for owner, n, content in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4), strict=True):
                 trie.insert(content.as_py(), owner, n)
-            yield _owner_batch(found)
-        yield _owner_batch(repeated(trie))
+                if trie.held > trie_bytes:
+                    least = 1
+                    yield _owner_batch(trie.cut(trie_bytes // 2), least)
+        yield _owner_batch(trie.terminals(), least)
 
     return own
 
 
-def _owner_batch(rows: list[tuple]) -> pa.RecordBatch:
+def _owner_batch(terminals: Iterator[tuple[bytes, int | None, int]], least: int) -> pa.RecordBatch:
+    rows = [(hashlib.sha256(content).hexdigest(), owner, n) for content, owner, n in terminals if n >= least]
     digests, owners, copies = zip(*rows, strict=True) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays(
         [pa.array(digests, pa.string()), pa.array(owners, pa.int64()), pa.array(copies, pa.int64())], ["digest", "owner", "copies"])
 
 
-def text_owners(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", least_copies: int = 1) -> DataFrame:
-    """(digest, owner, copies) of every text that so many rows have; the owner is its smallest or largest id."""
+def text_owners(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", least_copies: int = 1, trie_bytes: int = TRIE_BYTES,
+) -> DataFrame:
+    """(digest, owner, copies) of every text that so many rows have; the owner is its smallest or largest id.
+
+    ``trie_bytes`` bounds the memory of a task and has no effect on the result.
+    """
     pick = {"smallest": min, "largest": max}[keep]
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(_merge_batches(pick), _TEXTS)
-    ordered = texts.repartition("length", "hash").sortWithinPartitions("length", "hash")
-    return ordered.mapInArrow(_own_tries(pick, least_copies), _OWNERS)
+    owners = texts.repartition("length", "hash").mapInArrow(_own_trie(pick, least_copies, trie_bytes), _OWNERS)
+    chosen = {"smallest": F.min, "largest": F.max}[keep]("owner")
+    return owners.groupBy("digest").agg(chosen.alias("owner"), F.sum("copies").alias("copies")).where(F.col("copies") >= least_copies)
 
 
 def _digest(texts: pa.Array) -> pa.Array:

@@ -55,3 +55,30 @@ def test_trie_holds_prefixes_and_branches():
         trie.insert(content, i)
         plain[content].append(i)
     assert sorted(trie.terminals()) == sorted((t, min(ids), len(ids)) for t, ids in plain.items())
+
+
+def test_trie_gives_up_subtrees():
+    """What was cut out and what is left are all strings, and memory stays bounded, also when all strings begin alike."""
+    rng = random.Random(11)
+    for start in (b"", b"<html>" * 50):
+        trie, plain, found, cuts = exact.RadixTrie(max), defaultdict(list), defaultdict(list), 0
+        for i in range(3000):
+            content = start + bytes(rng.choice(b"abc") for _ in range(rng.randint(0, 7)))
+            trie.insert(content, i)
+            plain[content].append(i)
+            if trie.held > 40_000:
+                for text, owner, n in trie.cut(20_000):
+                    found[text].append((owner, n))
+                cuts += 1
+                assert trie.held <= 20_000
+        for text, owner, n in trie.terminals():
+            found[text].append((owner, n))
+        assert cuts > 1 and {t: (max(o for o, _ in parts), sum(n for _, n in parts)) for t, parts in found.items()} == {
+            t: (max(ids), len(ids)) for t, ids in plain.items()}
+
+
+def test_little_memory_gives_the_same_owners(spark):
+    docs = frame(spark, documents(12) + [(6000, "a" * 5000, None), (6001, "A" * 5000, None)])
+    for least in (1, 2):
+        owners = lambda **how: sorted(map(tuple, exact.text_owners(docs, least_copies=least, **how).collect()))
+        assert owners(trie_bytes=1000) == owners()
