@@ -46,9 +46,10 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _split(docs: DataFrame) -> DataFrame:
-    # The text is folded as a whole, so one blank at most is left on each side of a line's end.
-    text = F.trim(F.regexp_replace(F.lower("text"), r"[ \t\x0B-\r]+", " "))
-    return docs.select("doc", "row", F.posexplode(F.split(text, " ?\n ?")).alias("line", "content")).where("content != ''")
+    # The text is folded as a whole. Single blanks, which are most white space, are right already and don't match.
+    text = F.regexp_replace(F.lower("text"), r"[\t\x0B-\r][ \t\x0B-\r]*| [ \t\x0B-\r]+", " ")
+    split = docs.select("doc", "row", F.posexplode(F.split(text, "\n")).alias("line", "content"))
+    return split.withColumn("content", F.trim("content")).where("content != ''")
 
 
 def _row(id_col: str, text_col: str) -> Column:
