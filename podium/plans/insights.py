@@ -9,7 +9,8 @@ country or year cannot pile the records of a large group into one task.
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,19 +195,33 @@ def sport_name_variants(m: DataFrame) -> DataFrame:
 def medal_summary_cube(m: DataFrame) -> DataFrame:
     """Records, athletes and medals per (country, year, sport), with every subtotal; a pooled column is NULL.
 
-    Athletes are counted exactly. The records are first summed per athlete,
-    then per athlete in each pool, so that counting distinct names is counting
-    rows and every step combines before its shuffle. No records give no rows.
+    Athletes are counted exactly. The records of a name are brought together
+    once and ordered, so that the first one of each pool shows: counting
+    athletes is then counting first records, which adds up like the medals.
+    What is pooled are the sums per country, games and sport, not the records.
+    No records give no rows.
     """
     keys = ["country", "year", "sport"]
-    medal = F.count_if(F.col("total") >= 1)
-    by_athlete = m.groupBy(*keys, "athlete").agg(
-        F.count(F.lit(1)).alias("records"), medal.alias("medal_records"), F.sum("gold").alias("total_gold"), F.sum("total").alias("total_medals"))
-    pools = [[*pool, "athlete"] for size in range(len(keys) + 1) for pool in combinations(keys, size)]
-    sums = ["records", "medal_records", "total_gold", "total_medals"]
-    pooled = by_athlete.groupingSets(pools, *keys, "athlete").agg(*(F.sum(c).alias(c) for c in sums))
-    cube = pooled.groupBy(*keys).agg(F.count(F.lit(1)).alias("athletes"), *(F.sum(c).alias(c) for c in sums))
-    return cube.select(*keys, "records", "medal_records", "athletes", "total_gold", "total_medals")
+    rows, first = m.select(*keys, "athlete", "gold", "total"), {}
+    # Each pool's columns lead one of these orders.
+    for order in (keys, ["year", "sport"], ["sport", "country"]):
+        last = f"_last_{order[0]}"
+        rows = rows.withColumn(last, F.lag(F.struct(*order)).over(Window.partitionBy("athlete").orderBy(*order)))
+        for size in range(len(order) + 1):
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"{last}.{c}")) for c in order[:size]], F.col(last).isNotNull())
+            first.setdefault(frozenset(order[:size]), F.count_if(~same))
+    counted = {pool: f"_first_{i}" for i, pool in enumerate(first)}
+    sums = {
+        "records": row_count(),
+        "medal_records": F.count_if(F.col("total") >= 1),
+        "total_gold": F.sum("gold"),
+        "total_medals": F.sum("total"),
+    } | {counted[pool]: n for pool, n in first.items()}
+    cells = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in sums.items()))
+    cube = cells.cube(*keys).agg(*(F.grouping(c).alias(f"_all_{c}") for c in keys), *(F.sum(name).alias(name) for name in sums))
+    pooled = lambda pool: reduce(and_, [F.col(f"_all_{c}") == int(c not in pool) for c in keys])
+    athletes = F.coalesce(*(F.when(pooled(pool), F.col(name)) for pool, name in counted.items()))
+    return cube.select(*keys, "records", "medal_records", athletes.alias("athletes"), "total_gold", "total_medals")
 
 
 def resolve_athletes(m: DataFrame, row_keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:

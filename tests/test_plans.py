@@ -96,3 +96,10 @@ def test_reconciliation_aggregates_both_sides_before_the_join(spark, tables):
     assert "FullOuter" in text
     join_at = text.index("FullOuter")
     assert text.count("partial_count", join_at) == 2
+
+
+def test_summary_cube_pools_sums_not_records(spark, tables):
+    """No row is copied for each subtotal while it still has an athlete's name."""
+    text = q.medal_summary_cube(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    expands = [line for line in text.splitlines() if "Expand [" in line]
+    assert expands and not any("athlete" in line for line in expands)
