@@ -179,8 +179,13 @@ def distinct_complete_tuples(records: DataFrame) -> DataFrame:
     A complete tuple never equals an incomplete one, so the difference is the
     set of distinct complete tuples. It is computed as one filtered,
     partially pre-aggregated distinct rather than an anti-join plus a distinct.
+
+    Fields come from lines split at commas, so none holds one. Joined by commas
+    again, a tuple is one text, which takes half the memory of ten to compare.
     """
-    return drop_blank_rows(records.select(*FIELDS)).distinct()
+    joined = drop_blank_rows(records.select(*FIELDS)).select(F.concat_ws(",", *FIELDS).alias("value"))
+    pieces = split_pieces(joined.distinct(), keep=[])
+    return pieces.select(*(piece(F.col(PIECES), i).alias(name) for i, name in enumerate(FIELDS)))
 
 
 def drop_null_rows(df: DataFrame) -> DataFrame:

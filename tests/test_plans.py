@@ -103,3 +103,9 @@ def test_summary_cube_pools_sums_not_records(spark, tables):
     text = q.medal_summary_cube(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     expands = [line for line in text.splitlines() if "Expand [" in line]
     assert expands and not any("athlete" in line for line in expands)
+
+
+def test_distinct_records_are_compared_as_one_text(spark, tables):
+    text = q.clean_by_except(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.split("Aggregate [", 1)[1].split("]")[0] for line in text.splitlines() if "Aggregate [" in line]
+    assert len(grouped) == 1 and "," not in grouped[0]
