@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from podium.operators.grouping import global_rank, join_side
+from podium.operators.grouping import bounded_side, global_rank, join_side
 from podium.plans.archive import ARCHIVE_COLUMNS, COUNT_FIELDS, VERSION_PREFIX, new_records, present_records, winning_corrections
 from podium.schema import ARCHIVE_SCHEMA
 from podium.session import checkpoint_dir
@@ -68,11 +68,14 @@ def _read(spark: SparkSession, archive_dir: str, parts: set[tuple[int, int]]) ->
     return spark.read.schema(_STATE).parquet(*(f"{_folder(archive_dir, 'parts', part)}/bucket={bucket}" for bucket, part in sorted(parts)))
 
 
-def _write_version(spark: SparkSession, archive_dir: str, version: int, buckets: int, records: DataFrame, kept: set[tuple[int, int]], changes: DataFrame | None = None) -> None:
-    """Write ``records`` as parts of a new version, beside the parts that it keeps."""
+def _write_version(spark: SparkSession, archive_dir: str, version: int, buckets: int, records: DataFrame, kept: set[tuple[int, int]], changes: DataFrame | None = None, in_order: bool = False) -> None:
+    """Write ``records`` as parts of a new version, beside the parts that it keeps.
+
+    ``in_order`` tells that they lie bucket by bucket already, as stored parts do, and needn't be moved.
+    """
     dealt = records.withColumn("bucket", _bucket(buckets))
     folder = _folder(archive_dir, "parts", version)
-    dealt.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+    (dealt if in_order else dealt.repartition("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(folder)
     written = {r.bucket for r in spark.read.parquet(folder).select("bucket").distinct().collect()} if not dealt.isEmpty() else set()
     if changes is not None:
         changes.write.mode("overwrite").parquet(_folder(archive_dir, "changes", version))
@@ -129,12 +132,12 @@ def apply_feed(spark: SparkSession, archive_dir: str, corrections: DataFrame) ->
     if not touched:
         return version
     rewritten = {(b, p) for b, p in parts if b in touched}
-    new = join_side(changed.select("record_id", "after", "new_changed_at", "new_correction_id"))
-    now = _read(spark, archive_dir, rewritten).join(new, "record_id", "left")
+    new, small = bounded_side(changed.select("record_id", "after", "new_changed_at", "new_correction_id"))
+    now = _read(spark, archive_dir, rewritten).join(F.broadcast(new) if small else new, "record_id", "left")
     value = {c: F.col(f"after.{c}") for c in COUNT_FIELDS} | {
         "deleted": ~F.col("after.present"), "changed_at": F.col("new_changed_at"), "correction_id": F.col("new_correction_id")}
     now = now.select(*(F.when(F.col("after").isNotNull(), value[c]).otherwise(F.col(c)).alias(c) if c in value else F.col(c) for c in _STATE.names))
-    _write_version(spark, archive_dir, version + 1, buckets, now, parts - rewritten, changed.select("record_id", "country", "year", "before", "after"))
+    _write_version(spark, archive_dir, version + 1, buckets, now, parts - rewritten, changed.select("record_id", "country", "year", "before", "after"), in_order=small)
     return version + 1
 
 

@@ -103,3 +103,15 @@ def test_small_archives(spark, scratch, rows):
     assert buckets.apply_feed(spark, scratch, feed) == 1 + len(rows)
     buckets.refresh_totals(spark, scratch)
     assert buckets.read_archive(spark, scratch).collect() == [] == buckets.country_totals(spark, scratch).collect()
+
+
+def test_a_small_feed_moves_no_stored_record(spark, scratch, monkeypatch):
+    """Stored parts lie bucket by bucket already; only a new archive deals its records."""
+    records = archive_frame(spark, RECORDS)
+    buckets.create_archive(spark, records, scratch, 4)
+    moved = []
+    dealt = type(records).repartition
+    monkeypatch.setattr(type(records), "repartition", lambda df, *by: moved.append(by) or dealt(df, *by))
+    feed = corrections_frame(spark, [(i, i, 5, "update", 3, 0, 0, 3) for i in range(1, 30)])
+    assert buckets.apply_feed(spark, scratch, feed) == 2 and not moved
+    same(buckets.read_archive(spark, scratch), archive.apply_medal_corrections(records, feed))
