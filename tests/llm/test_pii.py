@@ -9,6 +9,7 @@ import sys
 from itertools import product
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from podium.llm import pii
 from tests.llm.made_up import frame
@@ -113,3 +114,12 @@ def test_field_adds_further_mentions(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert pii.with_personal_data(docs, pii.learn_field(docs)).collect() == []
+
+
+def test_every_document_is_learned_from(spark):
+    """Far more documents than a few thousand; a single one, made up, shows a further kind of mention."""
+    plain_texts = spark.range(0, 6000, 1, 4).select(F.col("id").alias("doc_id"), F.lit("page 12 of 2020").alias("text"))
+    one = spark.createDataFrame([(6000, "call +1 (555) 010-2030")], "doc_id bigint, text string")
+    none, some = (pii.learn_field(docs).looks for docs in (plain_texts, plain_texts.union(one)))
+    phone = 1 + pii.KINDS.index("phone")
+    assert abs(some - none)[:, phone].max() > 1e-6
