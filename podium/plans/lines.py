@@ -6,15 +6,12 @@ each line is split once and every audit agrees with the clean records.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators import cleaning
 from podium.operators.grouping import top_k
-from podium.schema import FIELDS, HEADER_FIELDS, REASON_BAD_INTEGER
+from podium.schema import HEADER_FIELDS, REASON_BAD_INTEGER
 
 
 def _clean() -> F.Column:
@@ -37,26 +34,29 @@ def row_count_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+# The header names as the first ten pieces of a line, in any case, each with or without padding.
+HEADER_LINE = "(?i)^" + ",".join(rf"[\x00-\x20]*{name}[\x00-\x20]*" for name in HEADER_FIELDS) + r"(,|\z)"
+
+
 def is_header_line() -> F.Column:
-    """True for a split line whose first ten fields are the header names, in any case."""
-    names = [F.lower(F.col(c)) == h.lower() for c, h in zip(FIELDS, HEADER_FIELDS, strict=True)]
-    return (F.col(cleaning.PIECE_COUNT) >= len(FIELDS)) & reduce(and_, names)
+    """True for a line whose first ten fields are the header names, in any case."""
+    return F.rlike(F.col("value"), F.lit(HEADER_LINE))
 
 
 def audit_by_file(lines: DataFrame) -> DataFrame:
-    """Per delivered file: lines read, clean records kept, lines rejected, and a header flag."""
-    split = cleaning.split_records(lines, keep=["file_name", "line_no", "received_at"], with_count=True)
-    marked = split.select(
-        "file_name",
-        "received_at",
-        cleaning.reject_reason().isNull().alias("clean"),
-        ((F.col("line_no") == 1) & is_header_line()).alias("header"),
-    )
-    return marked.groupBy("file_name").agg(
+    """Per delivered file: lines read, clean records kept, lines rejected, and a header flag.
+
+    The header is looked for in the whole line. Comparing all ten fields
+    makes the generated code of this audit too long for the JVM to compile,
+    and lines are then read several times slower.
+    """
+    header = (F.col("line_no") == 1) & is_header_line()
+    outcomes = cleaning.line_outcomes(lines.withColumn("header", header), keep=["file_name", "received_at", "header"])
+    return outcomes.groupBy("file_name").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_if("clean").alias("clean_rows"),
-        F.count_if(~F.col("clean")).alias("rejected_rows"),
+        F.count_if(_clean()).alias("clean_rows"),
+        F.count_if(~_clean()).alias("rejected_rows"),
         F.coalesce(F.bool_or("header"), F.lit(False)).alias("has_header"),
     )
 

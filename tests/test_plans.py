@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from podium import queries as q
 from podium.operators.grouping import global_rank
-from podium.plans import kpis, reports
+from podium.plans import kpis, lines, reports
+from podium.schema import HEADER_FIELDS
+from tests.frames import lines_frame
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 READS_TABLES = [
@@ -109,3 +112,29 @@ def test_distinct_records_are_compared_as_one_text(spark, tables):
     text = q.clean_by_except(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line.split("Aggregate [", 1)[1].split("]")[0] for line in text.splitlines() if "Aggregate [" in line]
     assert len(grouped) == 1 and "," not in grouped[0]
+
+
+def test_file_audit_stays_within_what_the_jvm_compiles(spark, capsys):
+    """The JVM interprets methods above 8,000 bytes of code instead of compiling them."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines.audit_by_file(lines_frame(spark, ["Ana,20,B,2008,d,Rowing,1,0,0,1"])).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+@pytest.mark.parametrize(
+    ("line", "header"),
+    [
+        (",".join(HEADER_FIELDS), True),
+        (" , ".join(HEADER_FIELDS).upper() + "\t,more", True),
+        (",".join(HEADER_FIELDS[:9]), False),
+        (",".join(HEADER_FIELDS) + "s", False),
+        (",".join(HEADER_FIELDS) + "\u00a0", False),
+    ],
+)
+def test_header_lines(spark, line, header):
+    assert [r.has_header for r in lines.audit_by_file(lines_frame(spark, [line])).collect()] == [header]
