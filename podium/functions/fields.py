@@ -18,12 +18,13 @@ def strip_edges(col: Column) -> Column:
     """Remove characters U+0000..U+0020 from both ends of a string.
 
     Most fields carry no padding, so the trim runs only when the first or
-    last character is at most U+0020; a one-character string compares
-    below or equal to a space exactly then (UTF-8 lead bytes of other
-    characters are all above 0x20).
+    last character is at most U+0020. Both are found without counting
+    characters: a string sorts before ``!`` exactly when it is empty or starts
+    with one of them, and its last byte is at most 0x20 exactly when it ends
+    with one (all bytes of longer UTF-8 characters are above 0x7F).
     """
-    edge = F.lit(" ")
-    padded = (F.substring(col, 1, 1) <= edge) | (F.substring(col, -1, 1) <= edge)
+    last_byte = F.substring(col.cast("binary"), -1, 1)
+    padded = (col < F.lit("!")) | (last_byte <= F.lit(b" "))
     return F.when(padded, F.btrim(col, F.lit(EDGE_CHARS))).otherwise(col)
 
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from podium.__main__ import main
+from podium.functions.fields import strip_edges
 from podium.operators import cleaning
 from podium.plans import kpis, reports
 from podium.plans.precleaned import load_precleaned
@@ -54,3 +57,13 @@ def test_integers_are_digits_only(spark):
     for age in (" 20", "20 ", "20\x7f", "x"):
         with pytest.raises(PySparkException):
             load_precleaned(lines_frame(spark, [line.format(age)])).collect()
+
+
+def test_padding_is_found_without_counting_characters(spark):
+    """Texts made up for the test; the last ones start or end with bytes near those of padding."""
+    texts = ["", " ", "a", "!", " a", "a\t", "\x00a b\x1f", "\u00e9 ", "\u00a0a\u00a0", "a\u0120", "\u2020", "a\x7f", None]
+    edges = "".join(map(chr, range(0x21)))
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_edges(F.col("t")).alias("s"))
+    assert [(r.t, r.s) for r in got.collect()] == [(t, t and t.strip(edges)) for t in texts]
+    plan = got._jdf.queryExecution().analyzed().toString()
+    assert set(re.findall(r"substring\((\w+)", plan)) == {"cast"}
