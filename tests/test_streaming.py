@@ -123,3 +123,13 @@ def test_file_audit_and_every_running_kpi_resume(spark, scratch):
         expected = getattr(kpis, name)(m)
         got = jobs.read_running_kpi(spark, f"{scratch}/{name}", expected.schema.simpleString()[7:-1])
         assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_large_state_does_not_count_its_rows(spark, scratch):
+    """Counting would look every key up once more; the session's own settings stay as they were."""
+    land(spark, lines_frame(spark, GOLDEN_LINES), os.path.join(scratch, "in"), "a")
+    query = jobs.start_dedup(jobs.delivered_lines_stream(spark, glob(os.path.join(scratch, "in"))), f"{scratch}/out", f"{scratch}/chk")
+    assert spark.conf.get(jobs.COUNT_STATE_ROWS, None) is None
+    run(query)
+    [state] = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == len(set(GOLDEN_LINES)) and state.numRowsTotal <= 0
