@@ -133,3 +133,13 @@ def test_large_state_does_not_count_its_rows(spark, scratch):
     run(query)
     [state] = query.recentProgress[0].stateOperators
     assert state.numRowsUpdated == len(set(GOLDEN_LINES)) and state.numRowsTotal <= 0
+
+
+def test_small_state_has_few_partitions(spark, scratch):
+    """Each partition of the state writes files in every batch, however few rows it holds."""
+    land(spark, lines_frame(spark, GOLDEN_LINES), os.path.join(scratch, "in"), "a")
+    stream = jobs.delivered_lines_stream(spark, glob(os.path.join(scratch, "in")))
+    query = jobs.start_running_kpi(stream, "medals_per_country_year", f"{scratch}/out", f"{scratch}/chk")
+    run(query)
+    [state] = query.recentProgress[0].stateOperators
+    assert state.numShufflePartitions == 2
