load_lines_into_archive: drop known records before comparing lines

Symptom: loading delivered lines into the archive spilled to disk, in the tasks that read the lines and again where new records get their ids.
Evidence: over 15.8 million lines and 5 million records (6 cores, 5.2 GB of heap), 735 MB were spilled by sorting every line before the shuffle, and 675 MB by a ranking window that held one sixth of the new records in each task.
Fix: lines are joined to the archive first, so only unknown ones are sorted, in partitions that follow the size of the data. As no two new records share a key, an id is the row's place in its sorted partition, without a window and the shuffle to it.
Effect: at 1 GB of input CPU 1117 -> 1033 s, shuffle 7.15 -> 6.97 GB, spill 0.03 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 705 -> 344 MB; at 6 GB of input CPU 6078 -> 4605 s, shuffle 42.38 -> 41.06 GB, spill 15.67 -> 0.00 GB, read 9.86 -> 9.69 GB, longest task 150 -> 28 s, peak JVM execution memory of a task 906 -> 495 MB; with hot keys, at 1 GB of input CPU 1259 -> 1003 s, shuffle 7.15 -> 6.97 GB, spill 0.03 -> 0.00 GB, read 1.71 -> 1.70 GB, longest task 56 -> 21 s, peak JVM execution memory of a task 705 -> 344 MB.

@@ -83,7 +83,7 @@ def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= n)
 
 
-def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int | None = None, ties: bool = True) -> DataFrame:
     """``rank()`` over the whole frame in ``order`` (ties share a rank), without a one-partition window.
 
     The rows are range-partitioned by ``order``, so equal keys land in the
@@ -91,15 +91,21 @@ def global_rank(df: DataFrame, order: list[Column], name: str, partitions: int |
     its own rows; the global rank adds the number of rows in all earlier
     partitions. That offset table has one row per partition, so
     broadcasting it is bounded by the partition count, not by the data.
+
+    ``ties=False`` says that no two rows are equal in ``order``. A row's rank is
+    then its place in its sorted partition, which needs neither a window, whose
+    buffer holds a whole partition, nor a shuffle to it.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    part = "_range_part"
+    part, row = "_range_part", "_row"
     checkpoint_dir(df.sparkSession)
+    # Without a number the partitions follow the session's settings and the size of the data.
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order)
+    ranged = ranged if ties else ranged.sortWithinPartitions(*order)
     # Stored, because a second run of the range partitioning may draw other bounds.
-    ranged = df.repartitionByRange(n, *order).withColumn(part, F.spark_partition_id()).checkpoint()
-    local = ranged.withColumn(name, F.rank().over(Window.partitionBy(part).orderBy(*order)))
-    sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
+    ranged = ranged.select("*", F.spark_partition_id().alias(part), F.monotonically_increasing_id().alias(row)).checkpoint()
+    sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_first"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(part, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    ranked = local.join(F.broadcast(offsets), part)
-    return ranked.withColumn(name, F.col(name) + F.col("_offset")).drop(part, "_offset")
+    offsets = sizes.select(part, "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    place = F.rank().over(Window.partitionBy(part).orderBy(*order)) if ties else F.col(row) - F.col("_first") + 1
+    ranked = ranged.join(F.broadcast(offsets), part)
+    return ranked.withColumn(name, place + F.col("_offset")).drop(part, row, "_first", "_offset")

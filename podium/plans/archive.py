@@ -199,12 +199,15 @@ def new_records(records: DataFrame, clean: DataFrame) -> DataFrame:
 
     The line received last stands for its key; ties go to the last file by name,
     then to the last line. ``clean`` needs file_name, line_no and received_at.
+
+    Known records are dropped before lines are compared. Comparing first would
+    sort every line in the tasks that read them, which hold much more than a task after a shuffle.
     """
-    keys = ["athlete", "year", "_sport"]
-    line = F.struct("received_at", "file_name", "line_no", *FIELDS)
-    last = clean.groupBy("athlete", "year", F.lower("sport").alias("_sport")).agg(F.max(line).alias("line"))
     known = records.select("athlete", "year", F.lower("sport").alias("_sport"))
-    return last.join(known, keys, "left_anti").select("line.file_name", "line.line_no", *(f"line.{c}" for c in FIELDS))
+    unknown = clean.withColumn("_sport", F.lower("sport")).join(known, ["athlete", "year", "_sport"], "left_anti")
+    line = F.struct("received_at", "file_name", "line_no", *FIELDS)
+    last = unknown.groupBy("athlete", "year", F.lower("sport")).agg(F.max(line).alias("line"))
+    return last.select("line.file_name", "line.line_no", *(f"line.{c}" for c in FIELDS))
 
 
 def load_new_records(spark: SparkSession, records: DataFrame, clean: DataFrame, archive_dir: str, added_dir: str) -> DataFrame:
@@ -219,7 +222,7 @@ def load_new_records(spark: SparkSession, records: DataFrame, clean: DataFrame,
         records = current_archive(spark, archive_dir, with_deleted=True)
     largest = records.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
     order = [F.col("athlete"), F.col("year"), F.lower("sport")]
-    ranked = global_rank(new_records(records, clean), order, "record_id")
+    ranked = global_rank(new_records(records, clean), order, "record_id", ties=False)
     ranked.withColumn("record_id", F.col("record_id") + largest).withColumn("loaded_at", F.current_timestamp()).write.parquet(added_dir)
     added = spark.read.parquet(added_dir)
     new = added.drop("file_name", "line_no")

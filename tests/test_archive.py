@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from podium.operators import cleaning
 from podium.plans import archive
+from podium.schema import MEDAL_LINES_SCHEMA
 from tests.frames import RECEIVED, archive_frame, corrections_frame, lines_frame
 
 # Archive rows and corrections made up for the test.
@@ -104,6 +106,20 @@ def test_loading_lines_twice_adds_them_once(spark, records, scratch):
     assert archive.newest_version(spark, archive_dir) == 2 and archive.current_archive(spark, archive_dir).count() == 7
 
 
+def test_one_new_record_per_key_is_the_last_line_received(spark):
+    # Lines made up for the test: repeats over files and times, a sport in two cases, nulls in the archive.
+    later = RECEIVED + dt.timedelta(minutes=1)
+    value = "Mo,{},Arland,2008,d08,{},0,1,0,1"
+    rows = [
+        ("b.csv", 1, RECEIVED, value.format(21, "Diving")), ("a.csv", 7, later, value.format(22, "DIVING")), ("a.csv", 9, later, value.format(23, "diving")),
+        ("c.csv", 1, RECEIVED, value.format(24, "Diving")), ("a.csv", 1, RECEIVED, "Ana,30,Borvia,2008,d08,swimming,1,0,0,1"), ("a.csv", 2, RECEIVED, "")]
+    clean = cleaning.clean_records(spark.createDataFrame(rows, MEDAL_LINES_SCHEMA), keep=["file_name", "line_no", "received_at"])
+    held = [(1, "Ana", 15, "Arland", 2008, "Swimming", 2, 0, 0, 2), (2, "Ana", 15, "Arland", 2008, "Swimming", 2, 0, 0, 2), (3, "Mo", 20, None, None, "Diving", 1, 0, 0, 1), (4, None, 1, None, 2008, None, 1, 0, 0, 1)]
+    got = archive.new_records(archive_frame(spark, held), clean).collect()
+    assert [(r.file_name, r.line_no, r.age, r.sport) for r in got] == [("a.csv", 9, 23, "diving")]
+    assert archive.new_records(archive_frame(spark, held), clean.where("false")).count() == 0
+
+
 def test_open_states_are_the_corrected_archive(records, corrections):
     history = archive.medal_record_history(records, corrections)
     assert counts(history.where("valid_to is null")) == counts(archive.apply_medal_corrections(records, corrections))

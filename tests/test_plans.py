@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from podium import queries as q
 from podium.operators.grouping import global_rank
-from podium.plans import kpis, lines, reports
+from podium.plans import archive, kpis, lines, reports
 from podium.schema import HEADER_FIELDS
 from tests.frames import lines_frame
 
@@ -94,6 +94,22 @@ def test_global_rank_of_many_rows(spark):
     assert got.count() == 100_000 and got.where("r != e").count() == 0
 
 
+def test_global_rank_without_ties_numbers_sorted_rows(spark):
+    df = spark.range(100_000).select("id", (F.col("id") % 1000).alias("a"))
+    for parts in (None, 8):
+        got = global_rank(df, [F.desc("a"), F.asc("id")], "r", parts, ties=False)
+        assert got.columns == ["id", "a", "r"] and "rank(" not in plan(got)
+        assert got.count() == 100_000 and got.where(F.col("r") != (999 - F.col("a")) * 100 + F.floor(F.col("id") / 1000) + 1).count() == 0
+
+
+def test_known_records_are_dropped_before_lines_are_compared(spark, tables):
+    """Otherwise the tasks that read the lines sort all of them."""
+    clean = q.clean(spark, tables, keep=["file_name", "line_no", "received_at"])
+    text = plan(archive.new_records(q.records_table(spark, tables), clean))
+    above, below = text.split("LeftAnti", 1)
+    assert "Aggregate" in above and "Aggregate" not in below
+
+
 def test_reconciliation_aggregates_both_sides_before_the_join(spark, tables):
     text = plan(q.archive_reconciliation(spark, tables))
     assert "FullOuter" in text
