@@ -186,13 +186,19 @@ def medal_report_dataframe(spark: SparkSession, lines: DataFrame, out_dir: str)
 
 
 def medal_report_sql(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, str]]:
-    """The SQL report: clean and type the lines, register them as view ``medals``, answer the KPIs in SQL."""
+    """The SQL report: clean and type the lines, register them as view ``medals``, answer the KPIs in SQL.
+
+    Five KPIs are answered over a second view, the written summary of the first.
+    """
     ingest = ingest_medal_lines(spark, lines, os.path.join(out_dir, "ingest"))
     sql_report.register_view(read_clean_records(spark, ingest["checked"], with_line=False))
+    summary = os.path.join(out_dir, "games_summary")
+    sql_report.run_sql(spark, sql_report.GAMES_SUMMARY).write.mode("overwrite").parquet(summary)
+    sql_report.register_view(spark.read.parquet(summary), sql_report.SUMMARY_VIEW)
     results = {"row_count_audit": audit_from_counts(spark, ingest["counts"])}
-    results.update(sql_report.sql_kpis(spark))
+    results.update(sql_report.sql_kpis(spark, summarized=True))
     written = _write_all(results, os.path.join(out_dir, "kpis"))
-    return spark.table(sql_report.VIEW), {**ingest, **written}
+    return spark.table(sql_report.VIEW), {**ingest, "games_summary": summary, **written}
 
 
 def medal_report_precleaned(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, str]]:

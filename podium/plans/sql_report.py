@@ -92,6 +92,40 @@ SQL_KPIS = {
     "top_country_in_sport_year": TOP_COUNTRY_IN_SPORT_YEAR,
 }
 
+SUMMARY_VIEW = "games_summary"
+
+# One pass over the records that answers KPIs 1, 2, 6, 7 and 8.
+GAMES_SUMMARY = """
+SELECT country, year, sport, count(athlete) AS records, count(athlete) FILTER (WHERE total >= 1) AS medal_rows, sum(total) AS total
+FROM medals
+GROUP BY country, year, sport
+"""
+
+# These KPIs over the view of that summary, with the same results.
+SUMMARY_SQL_KPIS = {
+    "athletes_per_sport_by_count": """
+SELECT sport, sum(records) AS athlete_count
+FROM games_summary
+GROUP BY sport
+ORDER BY athlete_count DESC, sport
+""",
+    "medals_per_country_year": MEDALS_PER_COUNTRY_YEAR.replace("FROM medals", "FROM games_summary"),
+    "medalists_count_desc": """
+SELECT country, year, sport, medal_rows AS athlete_count
+FROM games_summary
+WHERE medal_rows >= 1
+ORDER BY country, year, athlete_count DESC, sport
+""",
+    "medalists_per_sport": """
+SELECT sport, sum(medal_rows) AS athlete_count
+FROM games_summary
+WHERE medal_rows >= 1
+GROUP BY sport
+ORDER BY sport
+""",
+    "top_country_in_sport_year": TOP_COUNTRY_IN_SPORT_YEAR.replace("FROM medals", "FROM games_summary"),
+}
+
 DEFAULT_PARAMS = {"under": 20, "sport": "wrestling", "year": 2012}
 
 
@@ -108,9 +142,14 @@ def run_sql(spark: SparkSession, text: str, params: dict | None = None) -> DataF
     return spark.sql(text, args=used) if used else spark.sql(text)
 
 
-def sql_kpis(spark: SparkSession, params: dict | None = None) -> dict[str, DataFrame]:
-    """Every KPI's SQL reading over the registered view, by name."""
-    return {name: run_sql(spark, text, params) for name, text in SQL_KPIS.items()}
+def sql_kpis(spark: SparkSession, params: dict | None = None, summarized: bool = False) -> dict[str, DataFrame]:
+    """Every KPI's SQL reading over the registered view, by name.
+
+    ``summarized`` says that the rows of ``GAMES_SUMMARY`` are registered as
+    ``games_summary``; KPIs that it answers then don't read the records again.
+    """
+    texts = SQL_KPIS | (SUMMARY_SQL_KPIS if summarized else {})
+    return {name: run_sql(spark, text, params) for name, text in texts.items()}
 
 
 def sql_over_view(spark: SparkSession, records: DataFrame, text: str, params: dict | None = None, view: str = VIEW) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.operators import cleaning
-from podium.plans import kpis, lines, reports
+from podium.plans import kpis, lines, reports, sql_report
 from podium.plans.precleaned import load_precleaned
 from tests.frames import GOLDEN_LINES, lines_frame
 
@@ -84,6 +84,31 @@ def test_sql_report_outputs(spark, delivered, scratch):
     assert table(spark, outputs["row_count_audit"]) == [(20, 16, 14)]
 
 
+def test_sql_kpis_of_the_summary_do_not_read_the_records(spark, delivered, scratch):
+    """Five KPIs equal their readings of the records, also with no records and with counts below zero."""
+    records = cleaning.clean_records(delivered, keep=[])
+    # Records made up for the test: a total below zero and one sport in two cases.
+    odd = records.withColumn("total", F.col("total") - 1).union(records.withColumn("sport", F.lower("sport")))
+    for i, m in enumerate((odd, records.where("false"))):
+        sql_report.register_view(m)
+        sql_report.run_sql(spark, sql_report.GAMES_SUMMARY).write.parquet(os.path.join(scratch, str(i)))
+        sql_report.register_view(spark.read.parquet(os.path.join(scratch, str(i))), sql_report.SUMMARY_VIEW)
+        direct, summarized = sql_report.sql_kpis(spark), sql_report.sql_kpis(spark, summarized=True)
+        assert list(summarized) == list(direct)
+        for name, df in summarized.items():
+            assert df.dtypes == direct[name].dtypes and df.collect() == direct[name].collect(), name
+
+
+def test_sql_report_reads_the_records_four_times(spark, delivered, scratch, monkeypatch):
+    """Once for the summary, and once for each KPI that needs athletes or ages."""
+    plans = []
+    write_all = reports._write_all
+    monkeypatch.setattr(reports, "_write_all", lambda results, out: plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in results.values()) or write_all(results, out))
+    _, outputs = reports.medal_report_sql(spark, delivered, scratch)
+    assert sum("ingest/checked" in p for p in plans) == 3
+    assert sum("games_summary" in p for p in plans) == 5 and os.path.isdir(outputs["games_summary"])
+
+
 def test_precleaned_report_outputs(spark, scratch):
     pre = lines_frame(spark, [v.replace(" ", "") for v in GOLDEN_LINES[:14]]).select("line_no", "value")
     records, outputs = reports.medal_report_precleaned(spark, pre, scratch)
