@@ -14,7 +14,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,9 @@ PRECLEANED_KPIS = {
 CLEAN = "clean"
 REJECTED = "rejected"
 
+# Columns of an ingest's counts table.
+COUNTS = ("lines_read", "nonblank_rows", "lines_kept", "lines_rejected")
+
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Every delivered line with its outcome, shaped for one partitioned write.
@@ -69,15 +72,27 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_checked(checked: DataFrame, path: str) -> None:
+def write_checked(checked: DataFrame, path: str, counts: Observation | None = None) -> None:
     """Write checked lines partitioned by outcome and year.
 
     The rows are first rebalanced on the partition columns, so each output
     folder gets a few well-sized files rather than one small file from every
     input task; adaptive execution splits a year that holds a large share
     of the rows across several tasks.
+
+    ``counts`` receives how many lines were read, non-blank, kept and rejected.
+    They are counted in the tasks that write them, where a repeated task counts once.
     """
     balanced = checked.hint("rebalance", "outcome", "year")
+    if counts is not None:
+        kept = F.col("outcome") == CLEAN
+        balanced = balanced.observe(
+            counts,
+            F.count(F.lit(1)).alias("lines_read"),
+            F.count_if(kept | (F.col("reason") == REASON_BAD_INTEGER)).alias("nonblank_rows"),
+            F.count_if(kept).alias("lines_kept"),
+            F.count_if(~kept).alias("lines_rejected"),
+        )
     balanced.write.mode("overwrite").partitionBy("outcome", "year").parquet(path)
 
 
@@ -103,21 +118,14 @@ def ingest_medal_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> d
     clean-records table (partitioned by year), its ``outcome=rejected``
     partition the quarantine (file_name, line_no, value, reason); read them
     with :func:`read_clean_records` and :func:`read_quarantine`. The counts
-    of lines read, non-blank, kept and rejected are then taken from the
-    written table, which reads only its small reason column.
+    of lines read, non-blank, kept and rejected are taken while the lines are
+    written, so the table isn't read again for them.
     """
-    checked = os.path.join(out_dir, "checked")
-    write_checked(checked_lines(lines), checked)
-    paths = {"checked": checked, "counts": os.path.join(out_dir, "counts")}
-    written = read_checked(spark, checked).select("outcome", "reason")
-    kept = F.col("outcome") == CLEAN
-    counts = written.agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(kept | (F.col("reason") == REASON_BAD_INTEGER)).alias("nonblank_rows"),
-        F.count_if(kept).alias("lines_kept"),
-        F.count_if(~kept).alias("lines_rejected"),
-    )
-    counts.coalesce(1).write.mode("overwrite").parquet(paths["counts"])
+    paths = {"checked": os.path.join(out_dir, "checked"), "counts": os.path.join(out_dir, "counts")}
+    counts = Observation()
+    write_checked(checked_lines(lines), paths["checked"], counts)
+    row = [F.lit(counts.get[c]).cast("long").alias(c) for c in COUNTS]
+    spark.range(1, numPartitions=1).select(*row).write.mode("overwrite").parquet(paths["counts"])
     return paths
 
 

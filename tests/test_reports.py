@@ -41,6 +41,13 @@ def test_ingest_writes_clean_quarantine_and_counts(spark, delivered, scratch):
     assert os.path.isdir(os.path.join(paths["checked"], "outcome=clean", "year=2008"))
 
 
+def test_ingest_counts_lines_while_writing_them(spark, delivered, scratch, monkeypatch):
+    """The written table isn't read for the counts; lines may lie in several partitions and come twice."""
+    monkeypatch.setattr(reports, "read_checked", None)
+    paths = reports.ingest_medal_lines(spark, delivered.union(delivered).repartition(3), scratch)
+    assert table(spark, paths["counts"]) == [(40, 32, 28, 12)]
+
+
 def test_ingest_with_no_rejects_or_no_lines(spark, scratch):
     all_clean = reports.ingest_medal_lines(spark, lines_frame(spark, GOLDEN_LINES[:3]), os.path.join(scratch, "a"))
     assert reports.read_quarantine(spark, all_clean["checked"]).count() == 0
